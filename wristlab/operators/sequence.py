@@ -17,7 +17,7 @@ split each subject into bounded chunks instead:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -27,11 +27,15 @@ DEFAULT_CHUNK_ROWS = 1 << 20
 
 
 def with_position(df: DataFrame, key: str = "id", order: str = "step", out: str = "pos",
-                  chunk_steps: int = DEFAULT_CHUNK_STEPS) -> DataFrame:
-    """Add `out` = 0-based rank of each row within `key` by `order` (unique per key)."""
+                  chunk_steps: int = DEFAULT_CHUNK_STEPS, tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Add `out` = 0-based rank of each row within `key` by (`order`, *`tiebreak`).
+
+    `order` is an integer column; a chunk covers `chunk_steps` consecutive
+    values of it, so it is bounded when (`key`, `order`) is unique.
+    """
     chunked = df.withColumn("_sc", F.floor(F.col(order) / F.lit(chunk_steps)))
     local = chunked.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(key, "_sc").orderBy(order)))
+        "_rn", F.row_number().over(Window.partitionBy(key, "_sc").orderBy(order, *tiebreak)))
     counts = chunked.groupBy(key, "_sc").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.withColumn(
         "_off",

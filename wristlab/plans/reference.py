@@ -19,8 +19,15 @@ HELPER_VIEWS = (
     ("worn_sequence", "worn_sequence.sql"),
     ("subject_threshold", "subject_threshold.sql"),
     ("worn_channels", "worn_channels.sql"),
-    ("labelled", "labelled_participants.sql"),
-    ("stand_in", "stand_in_scores.sql"),
+    ("labelled_doubles", "labelled_doubles.sql"),
+    ("all_doubles", "all_doubles.sql"),
+    ("test_doubles", "test_doubles.sql"),
+    ("labelled_categories", "labelled_categories.sql"),
+    ("test_categories", "test_categories.sql"),
+    ("participant_numbers", "participant_numbers.sql"),
+    ("column_roles", "column_roles.sql"),
+    ("missing_profile", "missing_profile.sql"),
+    ("target_correlation", "target_correlation.sql"),
 )
 
 
