@@ -29,6 +29,9 @@ KEYS = {
     "daily_distance": ["id", "day"],
     "monthly_distance": ["id", "month"],
     "sample_time": ["id", "step"],
+    "duplicate_samples": ["id"],
+    "longest_wear_streak": ["id"],
+    "cohort_activity_summary": ["age_band", "sii"],
 }
 
 
@@ -39,3 +42,64 @@ def test_job_matches_sql(spark, scale, name):
     df = getattr(series_jobs, name)(spark, root)
     names, rows = duck(root, reference_sql(name))
     assert_same_rows(df, names, rows, key=KEYS[name], rel=1e-6)
+
+
+# Single-feature jobs whose columns reappear in the whole feature table.
+PARTS = ["period_stats", "sleep_quality", "intensity_shares", "peaks_per_day", "circadian_rhythm",
+         "quantile_entropy", "weekend_contrast", "light_exposure", "battery_usage", "coverage",
+         "weekday_regularity", "direction_changes", "sustained_activity"]
+
+
+def test_feature_table_agrees_with_single_jobs(spark):
+    root = data_root("odd")
+    whole = {r["id"]: r.asDict() for r in series_jobs.series_features(spark, root).collect()}
+    assert len(whole) > 0
+    for name in PARTS:
+        for r in getattr(series_jobs, name)(spark, root).collect():
+            row = whole[r["id"]]
+            for k, v in r.asDict().items():
+                assert close(v, row[k]), (name, k, v, row[k])
+    shapes = {(r["id"], r["channel"]): r for r in series_jobs.shape_moments(spark, root).collect()}
+    trends = {(r["id"], r["channel"]): r for r in series_jobs.linear_trend(spark, root).collect()}
+    for i, row in whole.items():
+        assert close(row["x_skewness"], shapes[(i, "x")]["skewness"])
+        assert close(row["x_kurtosis"], shapes[(i, "x")]["kurtosis"])
+        assert close(row["x_trend"], trends[(i, "x")]["trend"])
+        assert row["wear_time_ratio"] == 1.0 and row["wear_consistency"] == 1
+
+
+def close(a, b):
+    if a is None or b is None:
+        return a is None and b is None
+    if not isinstance(a, float) and not isinstance(b, float):
+        return a == b
+    return abs(a - b) <= 1e-9 * max(1.0, abs(a), abs(b))
+
+
+def test_small_chunks_give_the_same_sequence_features(spark):
+    """Chunk boundaries (many per subject) must not change ordered features."""
+    from wristlab.operators import series
+    from wristlab.sources.samples import load_worn
+    worn = load_worn(spark, data_root("odd"))
+    tiny = {"chunk_steps": 997, "chunk_rows": 13}
+    for fn in (series.position_changes, series.sustained_activity, series.direction_changes,
+               series.battery_usage):
+        a = sorted(map(tuple, fn(worn).collect()))
+        b = sorted(map(tuple, fn(worn, **tiny).collect()))
+        assert len(a) == len(b)
+        for x, y in zip(a, b):
+            assert all(close(u, v) if isinstance(u, float) else u == v for u, v in zip(x, y)), (fn, x, y)
+    a = sorted(map(tuple, series.longest_wear_streak(worn.drop("m", "hour", "night", "period")).collect()))
+    b = sorted(map(tuple, series.longest_wear_streak(worn.drop("m", "hour", "night", "period"),
+                                                     chunk_steps=997).collect()))
+    assert a == b
+
+
+def test_series_features_saved_as_csv(spark):
+    import os
+    import tempfile
+    out = os.path.join(tempfile.mkdtemp(prefix="features-"), "features")
+    df = series_jobs.series_features(spark, data_root("sf0.001"), out=out)
+    back = spark.read.option("header", True).csv(out)
+    assert back.count() == df.count()
+    assert back.columns == df.columns and len(df.columns) == 50

@@ -299,3 +299,127 @@ def approx_magnitude_quantiles(worn: DataFrame, probs: Sequence[float] = (0.05,
     """Sketch-based quantiles of m per subject, each an observed m value, plus the exact row count."""
     q = approx_quantiles(worn, ["id"], "m", probs, accuracy)
     return q.select("id", "q", "value", F.col("n").alias("n_rows"))
+
+
+# ---------------------------------------------------------------- whole feature table
+
+# The 49 feature columns in their canonical order.
+FEATURE_COLUMNS = (
+    *[f"{p}_{kind}" for p in C.PERIODS
+      for kind in ("activity_mean", "activity_std", "enmo_mean", "enmo_std")],
+    "sleep_movement_mean", "sleep_movement_std", "sleep_disruption_count", "light_exposure_during_sleep",
+    "sleep_position_changes", "good_sleep_cycle",
+    "sedentary_time_ratio", "moderate_activity_ratio", "vigorous_activity_ratio", "activity_peaks_per_day",
+    "circadian_regularity", "peak_activity_hour", "low_activity_hour", "activity_range",
+    "movement_entropy", "direction_changes", "sustained_activity_periods",
+    "weekend_activity_ratio", "weekend_sleep_difference", "wear_time_ratio", "wear_consistency",
+    "screen_time_proxy", "dark_environment_ratio", "light_variation",
+    "battery_drain_rate", "battery_variability", "low_battery_time",
+    "days_monitored", "total_active_hours", "activity_regularity",
+    "x_skewness", "x_kurtosis", "x_trend",
+)
+
+
+def subject_features(worn: DataFrame, **chunks) -> DataFrame:
+    """The whole per-subject feature table (id plus FEATURE_COLUMNS).
+
+    One ordered pass adds position, angle change and the trailing mean; the
+    subject threshold and quantiles are joined on; a single wide aggregate
+    computes most features.  Hourly, weekday and decile-bin features need a
+    second grouping level and are joined by id.  Wear statistics are taken
+    over worn rows, as the feature table has always done (1.0 and 1).
+    """
+    probs = {"m": [*DECILES, 0.95], "light": [0.25, 0.75], "battery": [0.1]}
+    q = subject_quantiles(worn, probs)
+    seq = with_sequence(worn, **chunks)
+    rows = seq.join(subject_threshold(worn).select("id", "threshold"), "id").join(q, "id", "left")
+    m, t, night = F.col("m"), F.col("threshold"), F.col("night")
+    weekend = C.is_weekend("weekday")
+    light, battery = F.col("light"), F.col("battery")
+    n = F.count(F.lit(1))
+    pos = F.col("pos").cast("double")
+    aggs = []
+    for p in C.PERIODS:
+        in_p = F.col("period") == p
+        aggs += [F.avg(F.when(in_p, m)).alias(f"{p}_activity_mean"),
+                 F.stddev_samp(F.when(in_p, m)).alias(f"{p}_activity_std"),
+                 F.avg(F.when(in_p, F.col("enmo"))).alias(f"{p}_enmo_mean"),
+                 F.stddev_samp(F.when(in_p, F.col("enmo"))).alias(f"{p}_enmo_std")]
+    aggs += [
+        F.avg(F.when(night, m)).alias("sleep_movement_mean"),
+        F.stddev_samp(F.when(night, m)).alias("sleep_movement_std"),
+        count_if(night & (m > t)).alias("sleep_disruption_count"),
+        F.avg(F.when(night, light)).alias("light_exposure_during_sleep"),
+        count_if(night & (F.col("delta") > POSITION_CHANGE_DEG)).alias("sleep_position_changes"),
+        (count_if(m < 0.5 * t) / n).alias("sedentary_time_ratio"),
+        (count_if((m >= 0.5 * t) & (m < 1.5 * t)) / n).alias("moderate_activity_ratio"),
+        (count_if(m >= 1.5 * t) / n).alias("vigorous_activity_ratio"),
+        (count_if(m > F.col("m_q95")) / F.count_distinct("relative_day")).alias("activity_peaks_per_day"),
+        (count_if(F.abs(F.col("delta")) > DIRECTION_CHANGE_DEG) / n).alias("direction_changes"),
+        (count_if(F.col("roll_mean") > t) / n).alias("sustained_activity_periods"),
+        F.try_divide(F.avg(F.when(weekend, m)), F.avg(F.when(~weekend, m))).alias("weekend_activity_ratio"),
+        (F.avg(F.when(weekend & night, m)) - F.avg(F.when(~weekend & night, m))).alias("weekend_sleep_difference"),
+        (count_if(F.col("non_wear") == 0) / n).alias("wear_time_ratio"),
+        F.count_distinct("non_wear").alias("wear_consistency"),
+        (count_if(light > F.col("light_q75")) / n).alias("screen_time_proxy"),
+        (count_if(light < F.col("light_q25")) / n).alias("dark_environment_ratio"),
+        F.when(F.avg(light) == 0, F.lit(0.0)).otherwise(F.stddev_samp(light) / F.avg(light)).alias("light_variation"),
+        (-F.regr_slope(battery, pos)).alias("battery_drain_rate"),
+        F.stddev_samp(battery).alias("battery_variability"),
+        (count_if(battery < F.col("battery_q10")) / n).alias("low_battery_time"),
+        F.count_distinct("relative_day").alias("days_monitored"),
+        (count_if(m > 0.5 * t) * C.SECONDS_PER_SAMPLE / 3600.0).alias("total_active_hours"),
+        corrected_skewness("x").alias("x_skewness"),
+        corrected_kurtosis("x").alias("x_kurtosis"),
+        F.regr_slope(F.col("x"), pos).alias("x_trend"),
+    ]
+    main = rows.groupBy("id").agg(*aggs).withColumn(
+        "good_sleep_cycle",
+        F.when(F.col("light_exposure_during_sleep") < DARK_NIGHT_LUX, 1).otherwise(0))
+    edges = q.select("id", F.array_distinct(F.array(*[F.col(quantile_name("m", d)) for d in DECILES])).alias("edges"))
+    entropy = _entropy_from_edges(worn, edges)
+    out = (main.join(circadian_rhythm(worn), "id", "left")
+           .join(weekday_regularity(worn), "id", "left")
+           .join(entropy, "id", "left"))
+    return out.select("id", *FEATURE_COLUMNS)
+
+
+def _entropy_from_edges(worn: DataFrame, edges: DataFrame) -> DataFrame:
+    rows = worn.select("id", "m").join(edges, "id")
+    interior = F.slice(F.col("edges"), 2, F.greatest(F.size("edges") - 2, F.lit(0)))
+    binned = rows.select("id", F.size(F.filter(interior, lambda e: e < F.col("m"))).alias("bin"))
+    counts = binned.groupBy("id", "bin").agg(F.count(F.lit(1)).alias("c"))
+    with_p = counts.withColumn("p", F.col("c") / F.sum("c").over(Window.partitionBy("id")))
+    return with_p.groupBy("id").agg(
+        (F.lit(0.0) - F.sum(F.col("p") * F.ln(F.col("p")))).alias("movement_entropy"))
+
+
+def positional_names(features: DataFrame) -> DataFrame:
+    """The feature table with features renamed stat_0 .. stat_48, id last."""
+    return features.select(*[F.col(c).alias(f"stat_{i}") for i, c in enumerate(FEATURE_COLUMNS)], "id")
+
+
+def longest_wear_streak(distinct: DataFrame, **chunks) -> DataFrame:
+    """Longest run of consecutive worn rows (in step order, gaps ignored); 0 when never worn.
+
+    Runs are found with two positions: a worn row's position among all rows
+    minus its position among worn rows is constant within a run.
+    """
+    chunk_steps = chunks.get("chunk_steps", DEFAULT_CHUNK_STEPS)
+    everyone = with_position(distinct.select("id", "step", "non_wear"), out="pos_all", chunk_steps=chunk_steps)
+    worn = with_position(everyone.where(F.col("non_wear") == 0), order="pos_all", out="pos_worn",
+                         chunk_steps=chunk_steps)
+    runs = (worn.groupBy("id", (F.col("pos_all") - F.col("pos_worn")).alias("run"))
+            .agg(F.count(F.lit(1)).alias("length")))
+    longest = runs.groupBy("id").agg(F.max("length").alias("longest_wear_streak"))
+    ids = distinct.select("id").distinct()
+    return ids.join(longest, "id", "left").select(
+        "id", F.coalesce("longest_wear_streak", F.lit(0)).cast("long").alias("longest_wear_streak"))
+
+
+def duplicate_counts(raw: DataFrame) -> DataFrame:
+    """Delivered rows, distinct rows (every column compared) and repeats per subject."""
+    per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_c"))
+    return per_row.groupBy("id").agg(
+        F.sum("_c").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
+    ).withColumn("n_repeats", F.col("n_rows") - F.col("n_distinct"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wristlab.functions import columns as C
 from wristlab.operators import series
+from wristlab.sources.participants import load_participants
 from wristlab.sources.samples import distinct_samples, load_samples, load_worn
 
 
@@ -137,3 +138,33 @@ def sample_time(spark: SparkSession, root: str) -> DataFrame:
         F.trunc(C.day_from_offset("relative_day"), "month").alias("month"),
         C.hour_of_day().alias("hour"),
     )
+
+
+def series_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The 49-column per-subject feature table; with `out`, also saved as headered CSV."""
+    features = series.subject_features(load_worn(spark, root))
+    if out is not None:
+        features.write.mode("overwrite").option("header", True).csv(out)
+    return features
+
+
+def duplicate_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated deliveries of wrist samples per subject."""
+    return series.duplicate_counts(load_samples(spark, root))
+
+
+def longest_wear_streak(spark: SparkSession, root: str) -> DataFrame:
+    """Longest run of consecutive worn samples per subject, before wear filtering."""
+    return series.longest_wear_streak(distinct_samples(load_samples(spark, root)))
+
+
+def cohort_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Movement and worn days summarised by age band and class over participants with recordings."""
+    per_subject = load_worn(spark, root).groupBy("id").agg(
+        F.avg("m").alias("mean_m"), F.count_distinct("relative_day").alias("days"))
+    people = load_participants(spark, root).select("id", C.age_band("age").alias("age_band"), "sii")
+    joined = per_subject.join(people, "id")
+    return joined.groupBy("age_band", "sii").agg(
+        F.count(F.lit(1)).alias("n_subjects"),
+        F.avg("mean_m").alias("mean_magnitude"),
+        F.avg("days").alias("mean_days"))
