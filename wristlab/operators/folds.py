@@ -21,4 +21,4 @@ def stratified_folds(rows: DataFrame, label: str, k: int = 5, seed: int = 10, ke
     hashed = rows.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
     ranked = with_position(hashed, key=label, order="_h", out="_rank", chunk_steps=HASH_CHUNK,
                            tiebreak=[key])
-    return ranked.withColumn("fold", F.pmod(F.col("_rank"), F.lit(k)).cast("int")).drop("_h", "_rank")
+    return ranked.select(*rows.columns, F.pmod(F.col("_rank"), F.lit(k)).cast("int").alias("fold"))
