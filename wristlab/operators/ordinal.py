@@ -58,6 +58,9 @@ def cut_search(df: DataFrame, truth: str, score: str, grid: Sequence[float], n_c
     """Kappa of every strictly increasing `n_cuts`-subset of `grid` used as cuts.
 
     Returns t1..tk and qwk.  Rows with a NULL truth or score are left out.
+    The distinct truth labels and their counts (one small row per class)
+    are the only values brought to the driver; they turn the kappa of a
+    candidate into plain arithmetic over a few columns.
     """
     grid = [float(g) for g in grid]
     G = len(grid)
@@ -66,60 +69,61 @@ def cut_search(df: DataFrame, truth: str, score: str, grid: Sequence[float], n_c
     rows = df.where(F.col(truth).isNotNull() & F.col(score).isNotNull()).select(
         F.col(truth).cast("long").alias("t"),
         F.size(F.filter(grid_arr, lambda g: g <= F.col(score).cast("double"))).alias("j"))
-    cells = rows.groupBy("t", "j").agg(F.count(F.lit(1)).alias("c"))
-    # Rows of class t at or above grid point i: cells with bucket j > i.
+    cells = rows.groupBy("t", "j").agg(F.count(F.lit(1)).alias("c")).cache()
+    totals = {r["t"]: r["c"] for r in cells.groupBy("t").agg(F.sum("c").alias("c")).collect()}
+    labels = sorted(totals)
+    if not labels:
+        return spark.createDataFrame([], ", ".join(f"t{k} double" for k in range(1, n_cuts + 1)) + ", qwk double")
+    # Rows of class t at or above grid point i: cells with bucket j > i, one column per label.
     above = (cells.where(F.col("j") > 0)
-             .select("t", "c", F.explode(F.sequence(F.lit(0), F.col("j") - 1)).alias("i"))
-             .groupBy("t", "i").agg(F.sum("c").alias("c")))
-    totals = cells.groupBy("t").agg(F.sum("c").alias("c"))
-    labels = totals.agg(F.array_sort(F.collect_list("t")).alias("vals"),
-                        F.transform(F.array_sort(F.collect_list(F.struct("t", "c"))), lambda x: x["c"])
-                        .alias("tot"))
-    dense = (labels.select("vals", "tot", F.explode("vals").alias("t"))
-             .select("vals", "tot", "t", F.explode(F.sequence(F.lit(0), F.lit(G - 1))).alias("i")))
-    cum = (dense.join(above, ["t", "i"], "left")
-           .groupBy("i", "vals", "tot")
-           .agg(F.transform(F.array_sort(F.collect_list(F.struct("t", F.coalesce("c", F.lit(0)).alias("c")))),
-                            lambda x: x["c"].cast("double")).alias("g")))
-    # Candidate cut sets: strictly increasing index tuples.
+             .select("t", "c", F.explode(F.sequence(F.lit(0), F.col("j") - 1)).alias("i")))
+    cum = (spark.range(G).select(F.col("id").cast("int").alias("i"))
+           .join(above.groupBy("i").pivot("t", labels).agg(F.sum("c")), "i", "left")
+           .select("i", *[F.coalesce(F.col(str(v)), F.lit(0)).cast("double").alias(f"c{j}")
+                          for j, v in enumerate(labels)]))
     idx = spark.range(1).select(F.explode(F.sequence(F.lit(0), F.lit(G - 1))).alias("i1"))
     for k in range(2, n_cuts + 1):
         prev = F.col(f"i{k - 1}")
         idx = idx.where(prev < G - 1).select("*", F.explode(F.sequence(prev + 1, F.lit(G - 1))).alias(f"i{k}"))
-    cand = idx
+    # The candidates come from one generator row; spread them over the cluster.
+    cand = idx.repartition(spark.sparkContext.defaultParallelism)
     for k in range(1, n_cuts + 1):
-        part = cum.select(F.col("i").alias(f"i{k}"), F.col("g").alias(f"g{k}"),
-                          *(["vals", F.col("tot").cast("array<double>").alias("tot")] if k == 1 else []))
+        part = cum.select(F.col("i").alias(f"i{k}"), *[F.col(f"c{j}").alias(f"g{k}_{j}")
+                                                       for j in range(len(labels))])
         cand = cand.join(F.broadcast(part), f"i{k}")
-    return cand.select(*[F.element_at(grid_arr, F.col(f"i{k}") + 1).alias(f"t{k}") for k in range(1, n_cuts + 1)],
-                       _kappa_of_cuts(n_cuts).alias("qwk"))
-
-
-def _kappa_of_cuts(n_cuts: int) -> Column:
-    """Kappa from vals (truth values), tot (rows per truth value) and g1..gk
-    (rows per truth value at or above each cut), with label ranks."""
-    T, tot = F.col("vals"), F.col("tot")
-    gs = [F.col(f"g{k}") for k in range(1, n_cuts + 1)]
-    # Rows per truth value in each predicted class.
-    m = [F.zip_with(tot, gs[0], lambda a, b: a - b)]
-    m += [F.zip_with(gs[k], gs[k + 1], lambda a, b: a - b) for k in range(n_cuts - 1)]
-    m += [gs[-1]]
-    P = [_sum(mk, F.lit(0.0)) for mk in m]
-    present = F.filter(F.array(*[F.when(P[k] > 0, F.lit(k).cast("long")) for k in range(n_cuts + 1)]),
-                       lambda x: x.isNotNull())
-    U = F.array_sort(F.array_distinct(F.concat(T, present)))
-
-    def rank(x):
-        return F.size(F.filter(U, lambda u: u < x)).cast("double")
-    rT = F.transform(T, lambda v: rank(v))
-    n = _sum(tot, F.lit(0.0))
-    st, stt = _dot(tot, rT), _dot(tot, F.transform(rT, lambda r: r * r))
-    rk = [rank(F.lit(k).cast("long")) for k in range(n_cuts + 1)]
-    sp = sum((P[k] * rk[k] for k in range(1, n_cuts + 1)), P[0] * rk[0])
-    spp = sum((P[k] * rk[k] * rk[k] for k in range(1, n_cuts + 1)), P[0] * rk[0] * rk[0])
-    stp = sum((rk[k] * _dot(m[k], rT) for k in range(1, n_cuts + 1)), rk[0] * _dot(m[0], rT))
+    cuts = [F.element_at(grid_arr, F.col(f"i{k}") + 1).alias(f"t{k}") for k in range(1, n_cuts + 1)]
+    return cand.select(*cuts, _kappa_of_cuts(labels, [float(totals[v]) for v in labels], n_cuts).alias("qwk"))
+
+
+def _kappa_of_cuts(labels: Sequence[int], tot: Sequence[float], n_cuts: int) -> Column:
+    """Kappa of one candidate from columns g{k}_{j} (rows of label j at or above cut k).
+
+    Ranks follow the values seen as truth or prediction: a predicted class
+    that is no truth label shifts the ranks above it only when it is used.
+    """
+    classes = n_cuts + 1
+    L = range(len(labels))
+    g = [[F.col(f"g{k}_{j}") for j in L] for k in range(1, n_cuts + 1)]
+    m = [[F.lit(tot[j]) - g[0][j] for j in L]]
+    m += [[g[k][j] - g[k + 1][j] for j in L] for k in range(n_cuts - 1)]
+    m += [[g[-1][j] for j in L]]
+    P = [sum(m[k][1:], m[k][0]) for k in range(classes)]
+    extra = [k for k in range(classes) if k not in labels]
+
+    def rank(x: int) -> Column:
+        base = float(sum(1 for u in labels if u < x))
+        used = [F.when(P[k] > 0, 1.0).otherwise(0.0) for k in extra if k < x]
+        return sum(used, F.lit(base))
+    r_truth = [rank(v) for v in labels]
+    r_class = [rank(k) for k in range(classes)]
+    n = float(sum(tot))
+    st = sum(tot[j] * r_truth[j] for j in L)
+    stt = sum(tot[j] * r_truth[j] * r_truth[j] for j in L)
+    sp = sum(P[k] * r_class[k] for k in range(classes))
+    spp = sum(P[k] * r_class[k] * r_class[k] for k in range(classes))
+    stp = sum(r_class[k] * sum(m[k][j] * r_truth[j] for j in L) for k in range(classes))
     wo = stt + spp - 2 * stp
-    we = stt + spp - 2 * st * sp / n
+    we = stt + spp - 2 * st * sp / F.lit(n)
     return F.when(we != 0, 1 - wo / we)
 
 
