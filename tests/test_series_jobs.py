@@ -103,3 +103,18 @@ def test_series_features_saved_as_csv(spark):
     back = spark.read.option("header", True).csv(out)
     assert back.count() == df.count()
     assert back.columns == df.columns and len(df.columns) == 50
+
+
+def test_ranked_quantiles_equal_buffered(spark):
+    """Forcing every group onto the distributed path gives the same quantiles."""
+    from wristlab.operators.quantiles import exact_quantiles
+    from wristlab.sources.samples import load_worn
+    worn = load_worn(spark, data_root("odd")).select("id", "m", "light")
+    long = worn.selectExpr("id", "'m' AS channel", "m AS v").unionByName(
+        worn.selectExpr("id", "'light' AS channel", "light AS v"))
+    probs = [0.0, 0.1, 0.25, 0.5, 0.95, 1.0]
+    a = sorted(map(tuple, exact_quantiles(long, ["id", "channel"], "v", probs).collect()))
+    b = sorted(map(tuple, exact_quantiles(long, ["id", "channel"], "v", probs, buffer_limit=100).collect()))
+    assert len(a) == len(b) > 0
+    for x, y in zip(a, b):
+        assert x[:2] == y[:2] and x[2] == y[2] and x[4] == y[4] and close(x[3], y[3]), (x, y)

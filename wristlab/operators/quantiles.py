@@ -16,6 +16,11 @@ ranks values with a distributed sort instead:
 
 Step 2 tags rows with their partition, so the tagged table is checkpointed
 before it is read twice; this pins the partition ids against recomputation.
+
+Groups with at most `buffer_limit` values take the short path instead:
+Spark's exact `percentile` aggregate, whose buffer is then bounded by that
+limit.  Only groups above it pay for the distributed ranking, and when there
+are none that part of the plan is skipped.
 """
 
 from __future__ import annotations
@@ -28,14 +33,40 @@ from pyspark.sql import functions as F
 from wristlab.session import ensure_checkpoint_dir
 
 
+BUFFER_LIMIT = 1_000_000
+
+
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None, buffer_limit: int = BUFFER_LIMIT) -> DataFrame:
     """Linearly interpolated quantiles of `value` per `keys`.
 
     Returns keys, q (double), value (double) and n (bigint, non-null values).
     Groups without non-null values return no rows.
     """
     keys = list(keys)
+    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    large = sizes.where(F.col("_n") > buffer_limit).select(*keys)
+    if large.limit(1).count() == 0:
+        return _buffered_quantiles(vals, keys, probs)
+    small = _buffered_quantiles(vals.join(large, keys, "left_anti"), keys, probs)
+    return small.unionByName(ranked_quantiles(vals.join(large, keys, "left_semi"), keys, "_v", probs, partitions))
+
+
+def _buffered_quantiles(vals: DataFrame, keys: list[str], probs: Sequence[float]) -> DataFrame:
+    """Spark's exact percentile per group; callers bound the group sizes."""
+    agg = vals.groupBy(*keys).agg(
+        F.percentile("_v", F.array(*[F.lit(float(q)) for q in probs])).alias("_qs"),
+        F.count(F.lit(1)).alias("n"))
+    return agg.select(*keys, F.posexplode("_qs").alias("_i", "value"), "n").select(
+        *keys, F.element_at(F.array(*[F.lit(float(q)) for q in probs]), F.col("_i") + 1).alias("q"),
+        "value", F.col("n").cast("long").alias("n"))
+
+
+def ranked_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
+                     partitions: int | None = None) -> DataFrame:
+    """The distributed path: quantiles from ranks over a range-partitioned sort."""
+    keys = list(keys)
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

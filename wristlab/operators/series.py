@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from wristlab.functions import columns as C
 from wristlab.functions.stats import corrected_kurtosis, corrected_skewness, count_if
 from wristlab.operators.quantiles import approx_quantiles, exact_quantiles
+from wristlab.session import materialize
 from wristlab.operators.sequence import (DEFAULT_CHUNK_ROWS, DEFAULT_CHUNK_STEPS, over_preceding_rows,
                                          with_position)
 
@@ -330,7 +331,8 @@ def subject_features(worn: DataFrame, **chunks) -> DataFrame:
     over worn rows, as the feature table has always done (1.0 and 1).
     """
     probs = {"m": [*DECILES, 0.95], "light": [0.25, 0.75], "battery": [0.1]}
-    q = subject_quantiles(worn, probs)
+    # One small row per subject, read by two branches: written once.
+    q = materialize(subject_quantiles(worn, probs))
     seq = with_sequence(worn, **chunks)
     rows = seq.join(subject_threshold(worn).select("id", "threshold"), "id").join(q, "id", "left")
     m, t, night = F.col("m"), F.col("threshold"), F.col("night")

@@ -28,22 +28,22 @@ def activity_threshold(spark: SparkSession, root: str) -> DataFrame:
 
 def sleep_quality(spark: SparkSession, root: str) -> DataFrame:
     """Night-time movement, disruptions, light and position changes per subject."""
-    return series.sleep_quality(load_worn(spark, root))
+    return series.sleep_quality(load_worn(spark, root, materialize=True))
 
 
 def position_changes(spark: SparkSession, root: str) -> DataFrame:
     """Night-time wrist turns per subject, signed as recorded and in absolute terms."""
-    return series.position_changes(load_worn(spark, root))
+    return series.position_changes(load_worn(spark, root, materialize=True))
 
 
 def intensity_shares(spark: SparkSession, root: str) -> DataFrame:
     """Shares of worn time spent sedentary, moderate and vigorous."""
-    return series.intensity_shares(load_worn(spark, root))
+    return series.intensity_shares(load_worn(spark, root, materialize=True))
 
 
 def peaks_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Activity peaks above the subject's 95th percentile per worn day."""
-    return series.peaks_per_day(load_worn(spark, root))
+    return series.peaks_per_day(load_worn(spark, root, materialize=True))
 
 
 def hourly_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +58,7 @@ def circadian_rhythm(spark: SparkSession, root: str) -> DataFrame:
 
 def quantile_entropy(spark: SparkSession, root: str) -> DataFrame:
     """Entropy of movement over each subject's own decile bins."""
-    return series.quantile_entropy(load_worn(spark, root))
+    return series.quantile_entropy(load_worn(spark, root, materialize=True))
 
 
 def weekend_contrast(spark: SparkSession, root: str) -> DataFrame:
@@ -73,17 +73,17 @@ def wear_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def light_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Bright-light share, darkness share and light variation per subject."""
-    return series.light_exposure(load_worn(spark, root))
+    return series.light_exposure(load_worn(spark, root, materialize=True))
 
 
 def battery_usage(spark: SparkSession, root: str) -> DataFrame:
     """Battery drain rate, variability and low-battery share per subject."""
-    return series.battery_usage(load_worn(spark, root))
+    return series.battery_usage(load_worn(spark, root, materialize=True))
 
 
 def coverage(spark: SparkSession, root: str) -> DataFrame:
     """Worn days and active hours per subject."""
-    return series.coverage(load_worn(spark, root))
+    return series.coverage(load_worn(spark, root, materialize=True))
 
 
 def weekday_regularity(spark: SparkSession, root: str) -> DataFrame:
@@ -98,17 +98,17 @@ def shape_moments(spark: SparkSession, root: str) -> DataFrame:
 
 def linear_trend(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares trend of each channel against sample position per subject."""
-    return series.linear_trend(load_worn(spark, root))
+    return series.linear_trend(load_worn(spark, root, materialize=True))
 
 
 def direction_changes(spark: SparkSession, root: str) -> DataFrame:
     """Share of worn samples with a sharp change in wrist angle."""
-    return series.direction_changes(load_worn(spark, root))
+    return series.direction_changes(load_worn(spark, root, materialize=True))
 
 
 def sustained_activity(spark: SparkSession, root: str) -> DataFrame:
     """Share of worn samples inside a sustained bout of activity."""
-    return series.sustained_activity(load_worn(spark, root))
+    return series.sustained_activity(load_worn(spark, root, materialize=True))
 
 
 def daily_distance(spark: SparkSession, root: str) -> DataFrame:
@@ -142,7 +142,7 @@ def sample_time(spark: SparkSession, root: str) -> DataFrame:
 
 def series_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The 49-column per-subject feature table; with `out`, also saved as headered CSV."""
-    features = series.subject_features(load_worn(spark, root))
+    features = series.subject_features(load_worn(spark, root, materialize=True))
     if out is not None:
         features.write.mode("overwrite").option("header", True).csv(out)
     return features

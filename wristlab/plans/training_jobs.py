@@ -55,7 +55,7 @@ def training_frames(spark: SparkSession, root: str, materialize: bool = False
     sides and every later statistics pass reuse it.
     """
     numeric, categorical = manifest_names(spark, root)
-    features = series.subject_features(load_worn(spark, root))
+    features = series.subject_features(load_worn(spark, root, materialize=materialize))
     if materialize:
         ensure_checkpoint_dir(spark)
         features = features.checkpoint()

@@ -6,7 +6,9 @@ create a session themselves, they use the one their input DataFrame carries.
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +57,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="wristlab-ckpt-"))
         return sc.getCheckpointDir()
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+
+
+def materialize(df):
+    """Write `df` once as Parquet under the checkpoint folder and read it back.
+
+    Used where several branches of one job read the same expensive
+    intermediate (for example de-duplicated samples).  The copy is columnar,
+    so each branch still reads only the columns it needs, and it cuts the
+    lineage that a lost executor would otherwise replay.
+    """
+    spark = df.sparkSession
+    path = os.path.join(ensure_checkpoint_dir(spark), "wristlab-materialized", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

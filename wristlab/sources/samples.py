@@ -49,5 +49,11 @@ def load_samples(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "wrist_samples")
 
 
-def load_worn(spark: SparkSession, root: str) -> DataFrame:
-    return worn_samples(load_samples(spark, root))
+def load_worn(spark: SparkSession, root: str, materialize: bool = False) -> DataFrame:
+    """The worn-sample view of the table under `root`; with `materialize`, written
+    once so that several branches of a job share it."""
+    worn = worn_samples(load_samples(spark, root))
+    if materialize:
+        from wristlab.session import materialize as write_once
+        worn = write_once(worn)
+    return worn
