@@ -45,7 +45,9 @@ def test_clean_samples_matches_sql_and_reruns(spark, scale):
                                             "WHERE non_wear IN (0, 1) AND weekday BETWEEN 1 AND 7 "
                                             "AND quarter BETWEEN 1 AND 4 AND time_of_day >= 0 "
                                             "AND time_of_day < 86400000000000 AND anglez BETWEEN -90 AND 90 "
-                                            "AND isfinite(x) AND isfinite(y) AND isfinite(z)")[1][0][0] == raw
+                                            "AND isfinite(x) AND isfinite(y) AND isfinite(z) "
+                                            "AND lower(CAST(x AS VARCHAR) || CAST(y AS VARCHAR) || CAST(z AS VARCHAR)) "
+                                            "NOT LIKE '%nan%'")[1][0][0] == raw
 
 
 def test_validation_reasons(spark):

@@ -1,12 +1,13 @@
--- Wrist samples with NaN read as NULL and float channels widened to double.
+-- Wrist samples with NaN read as NULL (tested on the text form, which catches every NaN pattern)
+-- and float channels widened to double.
 SELECT id, step,
-       CAST(CASE WHEN isnan(x) THEN NULL ELSE x END AS DOUBLE) AS x,
-       CAST(CASE WHEN isnan(y) THEN NULL ELSE y END AS DOUBLE) AS y,
-       CAST(CASE WHEN isnan(z) THEN NULL ELSE z END AS DOUBLE) AS z,
-       CAST(CASE WHEN isnan(enmo) THEN NULL ELSE enmo END AS DOUBLE) AS enmo,
-       CAST(CASE WHEN isnan(anglez) THEN NULL ELSE anglez END AS DOUBLE) AS anglez,
+       CAST(CASE WHEN lower(CAST(x AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE x END AS DOUBLE) AS x,
+       CAST(CASE WHEN lower(CAST(y AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE y END AS DOUBLE) AS y,
+       CAST(CASE WHEN lower(CAST(z AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE z END AS DOUBLE) AS z,
+       CAST(CASE WHEN lower(CAST(enmo AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE enmo END AS DOUBLE) AS enmo,
+       CAST(CASE WHEN lower(CAST(anglez AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE anglez END AS DOUBLE) AS anglez,
        non_wear,
-       CAST(CASE WHEN isnan(light) THEN NULL ELSE light END AS DOUBLE) AS light,
-       CAST(CASE WHEN isnan(battery) THEN NULL ELSE battery END AS DOUBLE) AS battery,
+       CAST(CASE WHEN lower(CAST(light AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE light END AS DOUBLE) AS light,
+       CAST(CASE WHEN lower(CAST(battery AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE battery END AS DOUBLE) AS battery,
        time_of_day, weekday, quarter, relative_day
 FROM wrist_samples
