@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wristlab.functions import columns as C
-from wristlab.operators import preprocess, profiling, selection
+from wristlab.operators import neighbours, preprocess, profiling, selection
 from wristlab.operators.folds import stratified_folds as assign_folds
 from wristlab.operators.quantiles import approx_quantiles
 from wristlab.sources.participants import (CATEGORICAL_COLUMNS, LABEL, SCORE, double_columns, labelled,
@@ -201,6 +201,13 @@ def robust_scale(spark: SparkSession, root: str) -> DataFrame:
     return preprocess.robust_scale(p, cols, preprocess.robust_stats(labelled(p), cols))
 
 
+def impute_knn(spark: SparkSession, root: str) -> DataFrame:
+    """All participants' missing numbers filled from their five nearest labelled rows."""
+    p = load_participants(spark, root)
+    cols = double_columns(p)
+    return neighbours.knn_impute(p, labelled(p), cols, k=neighbours.NEIGHBOURS)
+
+
 def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
     """Labelled participants dealt to five class-balanced folds (seed 10)."""
     rows = labelled(load_participants(spark, root)).select("id", LABEL)
