@@ -117,3 +117,13 @@ def test_feature_selection_saves_manifest(spark):
     assert sorted(saved[0]["numerical"]) == sorted(r["feature"] for r in rows if r["role"] == "numeric")
     assert sorted(saved[0]["categorical"]) == sorted(r["feature"] for r in rows if r["role"] == "categorical")
     assert "age" not in saved[0]["numerical"] and not any(f.startswith("pciat") for f in saved[0]["numerical"])
+
+
+def test_pair_correlations_edge_cases(spark):
+    from wristlab.operators.profiling import correlation_matrix
+    # Made-up rows: a constant column, pairs sharing one row, none or two rows.
+    df = spark.createDataFrame([(1.0, 0.1, None, 5.0), (2.0, 0.1, None, None), (3.0, 0.1, 7.0, 1.0),
+                                (4.0, 0.1, None, None)], "a double, b double, c double, d double")
+    got = {(r["a"], r["b"]): (r["r"], r["n"]) for r in correlation_matrix(df, ["a", "b", "c", "d"]).collect()}
+    assert got == {("a", "b"): (None, 4), ("a", "c"): (None, 1), ("a", "d"): (-1.0, 2),
+                   ("b", "c"): (None, 1), ("b", "d"): (None, 2), ("c", "d"): (None, 1)}

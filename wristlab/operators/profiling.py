@@ -11,13 +11,16 @@ import math
 from collections.abc import Sequence
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wristlab.functions import columns as C
-from wristlab.functions.stats import pearson
 
 SPARSE_PCT = 60.0
+_ROUNDING = 1e-12
 
 
 def to_long(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = ("id",),
@@ -44,24 +47,63 @@ def missing_profile(rows: DataFrame, columns: Sequence[str], sparse_pct: float =
 def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Pearson r and row count per column pair, each over its own complete rows.
 
-    Rows are exploded into one (a, b, x, y) record per pair and aggregated by
-    pair, with map-side partial aggregation.
+    Every partition reduces its rows to per-pair sums with numpy matrix
+    products (a Gram matrix over the presence masks and values), so a
+    partition emits one small row per pair whatever its row count, and a
+    grouped sum merges the partitions.  Values are first shifted by their
+    column mean, a schema-sized statistic, so the sums keep their precision.
     """
-    recs = F.explode(F.array(*[
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-        for a, b in pairs]))
-    long = df.select(recs.alias("_p")).select("_p.a", "_p.b", "_p.x", "_p.y")
-    return long.groupBy("a", "b").agg(
-        pearson("x", "y").alias("r"),
-        F.regr_count("y", "x").alias("n"),
-    )
+    pairs = list(pairs)
+    cols = sorted({c for pair in pairs for c in pair})
+    index = {c: i for i, c in enumerate(cols)}
+    ia = np.array([index[a] for a, _ in pairs], dtype=np.int64)
+    ib = np.array([index[b] for _, b in pairs], dtype=np.int64)
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
+    shift = np.array([0.0 if means[c] is None else means[c] for c in cols])
+
+    def partial_sums(batches):
+        width = len(cols)
+        n = np.zeros((width, width))
+        sx = np.zeros((width, width))
+        sxx = np.zeros((width, width))
+        sxy = np.zeros((width, width))
+        for batch in batches:
+            x = batch.to_numpy(dtype=float, na_value=np.nan) - shift
+            present = ~np.isnan(x)
+            x0 = np.where(present, x, 0.0)
+            mask = present.astype(float)
+            n += mask.T @ mask
+            sx += x0.T @ mask
+            sxx += (x0 * x0).T @ mask
+            sxy += x0.T @ x0
+        yield pd.DataFrame({"_pair": np.arange(len(pairs), dtype=np.int64), "n": n[ia, ib],
+                            "sx": sx[ia, ib], "sy": sx[ib, ia], "sxx": sxx[ia, ib],
+                            "syy": sxx[ib, ia], "sxy": sxy[ia, ib]})
+
+    sums = (df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+            .mapInPandas(partial_sums, "_pair long, n double, sx double, sy double, sxx double, "
+                                       "syy double, sxy double")
+            .groupBy("_pair").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")]))
+    n, sx, sy = F.col("n"), F.col("sx"), F.col("sy")
+    rows = F.when(n > 0, n)
+    cxx = F.col("sxx") - sx * sx / rows
+    cyy = F.col("syy") - sy * sy / rows
+    cxy = F.col("sxy") - sx * sy / rows
+    # A constant column leaves only rounding in its centred sum; treat that as zero spread.
+    spread = (cxx > _ROUNDING * F.col("sxx")) & (cyy > _ROUNDING * F.col("syy"))
+    names_a = F.array(*[F.lit(a) for a, _ in pairs])
+    names_b = F.array(*[F.lit(b) for _, b in pairs])
+    return sums.select(
+        F.element_at(names_a, F.col("_pair").cast("int") + 1).alias("a"),
+        F.element_at(names_b, F.col("_pair").cast("int") + 1).alias("b"),
+        F.when((n > 1) & spread, cxy / F.sqrt(cxx * cyy)).alias("r"),
+        n.cast("long").alias("n"))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every unordered pair of distinct columns, a before b in name order."""
     pairs = list(combinations(sorted(columns), 2))
-    return pair_correlations(df, pairs).select("a", "b", "r", F.col("n").cast("long"))
+    return pair_correlations(df, pairs)
 
 
 def target_correlation(df: DataFrame, columns: Sequence[str], target: str,
