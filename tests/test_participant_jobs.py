@@ -31,6 +31,7 @@ KEYS = {
     "zero_to_mean": ["id", "column"],
     "impute_mean": ["id", "column"],
     "impute_mode": ["id", "column"],
+    "impute_knn": ["id", "column"],
     "minmax_scale": ["id", "column"],
     "standard_scale": ["id", "column"],
     "robust_scale": ["id", "column"],
