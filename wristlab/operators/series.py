@@ -356,28 +356,32 @@ def subject_features(worn: DataFrame, **chunks) -> DataFrame:
         (count_if(m < 0.5 * t) / n).alias("sedentary_time_ratio"),
         (count_if((m >= 0.5 * t) & (m < 1.5 * t)) / n).alias("moderate_activity_ratio"),
         (count_if(m >= 1.5 * t) / n).alias("vigorous_activity_ratio"),
-        (count_if(m > F.col("m_q95")) / F.count_distinct("relative_day")).alias("activity_peaks_per_day"),
+        count_if(m > F.col("m_q95")).alias("_peaks"),
         (count_if(F.abs(F.col("delta")) > DIRECTION_CHANGE_DEG) / n).alias("direction_changes"),
         (count_if(F.col("roll_mean") > t) / n).alias("sustained_activity_periods"),
         F.try_divide(F.avg(F.when(weekend, m)), F.avg(F.when(~weekend, m))).alias("weekend_activity_ratio"),
         (F.avg(F.when(weekend & night, m)) - F.avg(F.when(~weekend & night, m))).alias("weekend_sleep_difference"),
         (count_if(F.col("non_wear") == 0) / n).alias("wear_time_ratio"),
-        F.count_distinct("non_wear").alias("wear_consistency"),
         (count_if(light > F.col("light_q75")) / n).alias("screen_time_proxy"),
         (count_if(light < F.col("light_q25")) / n).alias("dark_environment_ratio"),
         F.when(F.avg(light) == 0, F.lit(0.0)).otherwise(F.stddev_samp(light) / F.avg(light)).alias("light_variation"),
         (-F.regr_slope(battery, pos)).alias("battery_drain_rate"),
         F.stddev_samp(battery).alias("battery_variability"),
         (count_if(battery < F.col("battery_q10")) / n).alias("low_battery_time"),
-        F.count_distinct("relative_day").alias("days_monitored"),
         (count_if(m > 0.5 * t) * C.SECONDS_PER_SAMPLE / 3600.0).alias("total_active_hours"),
         corrected_skewness("x").alias("x_skewness"),
         corrected_kurtosis("x").alias("x_kurtosis"),
         F.regr_slope(F.col("x"), pos).alias("x_trend"),
     ]
-    main = rows.groupBy("id").agg(*aggs).withColumn(
-        "good_sleep_cycle",
-        F.when(F.col("light_exposure_during_sleep") < DARK_NIGHT_LUX, 1).otherwise(0))
+    # Distinct counts come from their own narrow aggregates: two distinct
+    # columns inside the wide aggregate would make Spark copy every wide row
+    # once per distinct column before the shuffle.
+    main = (rows.groupBy("id").agg(*aggs)
+            .join(distinct_count(worn, "relative_day", "days_monitored"), "id", "left")
+            .join(distinct_count(worn, "non_wear", "wear_consistency"), "id", "left")
+            .withColumn("activity_peaks_per_day", F.col("_peaks") / F.col("days_monitored"))
+            .withColumn("good_sleep_cycle",
+                        F.when(F.col("light_exposure_during_sleep") < DARK_NIGHT_LUX, 1).otherwise(0)))
     edges = q.select("id", F.array_distinct(F.array(*[F.col(quantile_name("m", d)) for d in DECILES])).alias("edges"))
     entropy = _entropy_from_edges(worn, edges)
     out = (main.join(circadian_rhythm(worn), "id", "left")
@@ -386,6 +390,12 @@ def subject_features(worn: DataFrame, **chunks) -> DataFrame:
     return out.select("id", *FEATURE_COLUMNS)
 
 
+def distinct_count(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Distinct non-NULL values of `column` per id, as two narrow aggregates."""
+    return (rows.select("id", column).distinct()
+            .groupBy("id").agg(F.coalesce(F.count(column), F.lit(0)).alias(name)))
+
+
 def _entropy_from_edges(worn: DataFrame, edges: DataFrame) -> DataFrame:
     rows = worn.select("id", "m").join(edges, "id")
     interior = F.slice(F.col("edges"), 2, F.greatest(F.size("edges") - 2, F.lit(0)))
