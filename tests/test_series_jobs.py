@@ -100,9 +100,10 @@ def test_series_features_saved_as_csv(spark):
     import tempfile
     out = os.path.join(tempfile.mkdtemp(prefix="features-"), "features")
     df = series_jobs.series_features(spark, data_root("sf0.001"), out=out)
-    back = spark.read.option("header", True).csv(out)
-    assert back.count() == df.count()
-    assert back.columns == df.columns and len(df.columns) == 50
+    back = series_jobs.saved_series_features(spark, out)
+    assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in df.schema]
+    assert len(df.columns) == 50
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
 
 def test_ranked_quantiles_equal_buffered(spark):

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wristlab.functions import columns as C
 from wristlab.functions.stats import corrected_kurtosis, corrected_skewness, count_if
@@ -320,6 +321,20 @@ FEATURE_COLUMNS = (
     "x_skewness", "x_kurtosis", "x_trend",
 )
 
+# Whole-number features of the table; every other feature is a double.
+COUNT_FEATURES = ("sleep_disruption_count", "sleep_position_changes", "wear_consistency", "days_monitored")
+FLAG_FEATURES = ("good_sleep_cycle", "peak_activity_hour", "low_activity_hour")
+
+
+def feature_schema() -> T.StructType:
+    """Schema of the feature table (id first), for reading a saved copy back."""
+    def kind(name: str) -> T.DataType:
+        if name in COUNT_FEATURES:
+            return T.LongType()
+        return T.IntegerType() if name in FLAG_FEATURES else T.DoubleType()
+    return T.StructType([T.StructField("id", T.StringType()),
+                         *[T.StructField(c, kind(c)) for c in FEATURE_COLUMNS]])
+
 
 def subject_features(worn: DataFrame, **chunks) -> DataFrame:
     """The whole per-subject feature table (id plus FEATURE_COLUMNS).

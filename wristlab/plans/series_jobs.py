@@ -14,6 +14,7 @@ from wristlab.functions import columns as C
 from wristlab.operators import series
 from wristlab.sources.participants import load_participants
 from wristlab.sources.samples import distinct_samples, load_samples, load_worn
+from wristlab.sources.tables import read_csv
 
 
 def period_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -148,6 +149,11 @@ def series_features(spark: SparkSession, root: str, out: str | None = None) -> D
     return features
 
 
+def saved_series_features(spark: SparkSession, path: str) -> DataFrame:
+    """Read back a feature table saved by `series_features(out=...)`."""
+    return read_csv(spark, path, series.feature_schema())
+
+
 def duplicate_samples(spark: SparkSession, root: str) -> DataFrame:
     """Repeated deliveries of wrist samples per subject."""
     return series.duplicate_counts(load_samples(spark, root))

@@ -94,3 +94,12 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table from `root/<name>.parquet` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a headered CSV folder written by a job, with its declared schema.
+
+    Types are never inferred, so an id like "00115b9f" stays text and an
+    empty cell reads as NULL.
+    """
+    return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
