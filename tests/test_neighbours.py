@@ -107,3 +107,16 @@ def test_job_fills_every_gap_a_donor_can_fill(spark):
     assert not fillable & {r["column"] for r in gaps}
     present = to_long(p, cols).where("value IS NOT NULL")
     assert present.join(got, ["id", "column", "value"], "left_anti").count() == 0
+
+
+def test_many_small_tiles_equal_one_tile(spark):
+    p = load_participants(spark, data_root("sf0.01"))
+    cols = double_columns(p)
+    one = knn_impute(p, labelled(p), cols, tile_rows=4096)
+    many = knn_impute(p, labelled(p), cols, tile_rows=3)
+    a = {(r["id"], r["column"]): r["value"] for r in one.collect()}
+    b = {(r["id"], r["column"]): r["value"] for r in many.collect()}
+    assert a.keys() == b.keys()
+    for key, v in a.items():
+        w = b[key]
+        assert (v is None and w is None) or math.isclose(v, w, rel_tol=1e-9, abs_tol=1e-9), (key, v, w)
