@@ -120,3 +120,17 @@ def test_many_small_tiles_equal_one_tile(spark):
     for key, v in a.items():
         w = b[key]
         assert (v is None and w is None) or math.isclose(v, w, rel_tol=1e-9, abs_tol=1e-9), (key, v, w)
+
+
+def test_partial_selection_matches_stable_sort():
+    import numpy as np
+    from wristlab.operators.neighbours import _smallest
+    rng = np.random.default_rng(3)
+    for take in (1, 3, 5, 12):
+        # Small integers force ties across the cut; some cells are unreachable.
+        sub = rng.integers(0, 6, size=(200, 12)).astype(float)
+        sub[rng.random(sub.shape) < 0.2] = np.inf
+        want = np.argsort(sub, axis=1, kind="stable")[:, :take]
+        got = _smallest(sub, take)
+        finite = np.isfinite(np.take_along_axis(sub, want, axis=1))
+        assert (np.where(finite, got, -1) == np.where(finite, want, -1)).all()

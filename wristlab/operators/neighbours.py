@@ -44,6 +44,25 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
     return np.array([np.asarray(v, dtype=float) for v in vectors], dtype=float).reshape(len(vectors), width)
 
 
+def _smallest(sub: np.ndarray, take: int) -> np.ndarray:
+    """Column positions of the `take` smallest values of each row, in order.
+
+    Equal values keep their column order, as a stable sort would, but only
+    rows with a tie across the cut are fully sorted; the rest use a linear
+    partial selection.
+    """
+    if take >= sub.shape[1]:
+        return np.argsort(sub, axis=1, kind="stable")
+    part = np.argpartition(sub, take - 1, axis=1)[:, :take]
+    vals = np.take_along_axis(sub, part, axis=1)
+    best = np.take_along_axis(part, np.lexsort((part, vals), axis=1), axis=1)
+    cut = np.take_along_axis(sub, best[:, -1:], axis=1)
+    tied = np.flatnonzero(np.isfinite(cut[:, 0]) & ((sub <= cut).sum(axis=1) > take))
+    if len(tied):
+        best[tied] = np.argsort(sub[tied], axis=1, kind="stable")[:, :take]
+    return best
+
+
 def tile_candidates(queries: pd.DataFrame, donors: pd.DataFrame, width: int, k: int) -> pd.DataFrame:
     """The `k` nearest donors in one tile for every missing cell of every query.
 
@@ -75,7 +94,7 @@ def tile_candidates(queries: pd.DataFrame, donors: pd.DataFrame, width: int, k:
             continue
         sub = dist[np.ix_(receivers, holders)]
         take = min(k, len(holders))
-        best = np.argsort(sub, axis=1, kind="stable")[:, :take]
+        best = _smallest(sub, take)
         best_dist = np.take_along_axis(sub, best, axis=1)
         keep = np.isfinite(best_dist)
         if not keep.any():
