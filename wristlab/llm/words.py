@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def ascii_words(text: str | None) -> list[bytes]:
@@ -51,16 +53,29 @@ class Growing:
         return self._data[:self._size]
 
 
-def text_blocks(texts, max_chars: int = 2_000_000):
-    """Split a sequence of texts into (start, stop) ranges of about `max_chars` characters, whole texts only."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text or "") > max_chars:
-            yield start, i
-            start, size = i, 0
-        size += len(text or "")
-    if start < len(texts):
-        yield start, len(texts)
+def number_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Split texts at ASCII white space and number their distinct words.
+
+    Returns the word numbers of all texts one after the other, the number of
+    words of each text (none for null) and the distinct words.  A-Z are
+    lower-cased if `lower`.
+    """
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
+    sizes, coded = pc.list_value_length(split).to_numpy(zero_copy_only=False), split.flatten().dictionary_encode()
+    numbers, words = coded.indices.to_numpy(zero_copy_only=False), coded.dictionary
+    blank = pc.index(words, pa.scalar("", pa.large_string())).as_py()
+    if blank >= 0:  # white space at either end of a text leaves an empty word
+        full = numbers != blank
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        numbers, sizes = numbers[full], np.bincount(owner[full], minlength=len(sizes))
+    return numbers, sizes.astype(np.int64), words
+
+
+def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of all ranges start .. start + size, one range after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
 
 
 def segment_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
