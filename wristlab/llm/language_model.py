@@ -241,16 +241,17 @@ def score_texts(docs: DataFrame, word_counts: DataFrame, counts: Counts, model:
     score = F.arrow_udf(lambda texts: _scored(texts, *shared.value), SCORED)
     kept = [c for c in docs.columns if c not in ("text", *added)]
     # the row numbers must be the same in both branches, also after an executor is lost
-    rows = docs.select(*kept, score("text").alias("__found"), F.monotonically_increasing_id().alias("__row")).checkpoint()
-    rare = rows.select("__row", F.explode("__found.rare").alias("r")).select("__row", "r.word", F.col("r.n").alias("times"))
-    sums = rare.join(word_counts, "word").groupBy("__row").agg(
-        F.sum("times").alias("__known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("__logs"))
-    logs, n_tokens = F.coalesce("__logs", F.lit(0.0)), F.col("__found.n_tokens")
-    return rows.join(sums, "__row", "left").select(
-        *kept, n_tokens, (F.col("__found.known") + F.coalesce("__known", F.lit(0))).alias("n_known"),
+    rows = docs.select(F.struct(*kept).alias("doc"), score("text").alias("found"),
+                       F.monotonically_increasing_id().alias("row")).checkpoint()
+    rare = rows.select("row", F.explode("found.rare").alias("r")).select("row", "r.word", F.col("r.n").alias("times"))
+    sums = rare.join(word_counts, "word").groupBy("row").agg(
+        F.sum("times").alias("known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("logs"))
+    logs, n_tokens = F.coalesce("logs", F.lit(0.0)), F.col("found.n_tokens")
+    return rows.join(sums, "row", "left").select(
+        "doc.*", n_tokens, (F.col("found.known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(counts.tokens).cast("long").alias("train_tokens"),
-        (F.col("__found.base") + logs - n_tokens * float(np.log10(counts.tokens + counts.distinct + 1))).alias("base_score"),
-        (F.col("__found.model") + logs).alias("score"))
+        (F.col("found.base") + logs - n_tokens * float(np.log10(counts.tokens + counts.distinct + 1))).alias("base_score"),
+        (F.col("found.model") + logs).alias("score"))
 
 
 def learn_and_score(docs: DataFrame, training: DataFrame) -> DataFrame:

@@ -88,14 +88,14 @@ def learn_languages(docs: DataFrame, docs_per_language: int = 1000) -> LanguageM
     words = F.split(F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}]+", " "), " ")
     counts = rows.select("lang", F.explode(words).alias("word")).where("word != ''").groupBy("lang", "word").count()
     table = counts.toPandas().pivot_table(index="word", columns="lang", values="count", fill_value=0, aggfunc="sum")
-    languages, seen = list(map(str, table.columns)), table.to_numpy(np.float64).reshape(len(table), -1)
+    languages, seen = list(map(str, table.columns)), table.to_numpy(np.float64).reshape(len(table), table.shape[1])
     names = pa.array(table.index.astype(str).tolist(), pa.large_string())
     ngrams = {}
     for n in ORDERS:
         keys, sizes = ngram_keys(names, n)
         kinds, inverse = np.unique(keys, return_inverse=True)
         weights = np.repeat(seen, sizes, axis=0)
-        sums = np.stack([np.bincount(inverse, w, len(kinds)) for w in weights.T], axis=1) if languages else np.zeros((0, 0))
+        sums = np.stack([np.bincount(inverse, w, len(kinds)) for w in weights.T], axis=1) if languages else np.zeros((len(kinds), 0))
         ngrams[n] = kinds, _log_shares(sums)
     often = seen.sum(axis=1) > 1
     return LanguageModel(languages, names.filter(pa.array(often)), _log_shares(seen)[often], ngrams)
@@ -123,4 +123,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pd.DataFrame({"lang_pred": np.where(sizes > 0, np.array(m.languages, object)[best], UNDETERMINED),
                              "score": np.where(sizes > 0, 1 / shares.sum(axis=1), 0.0)})
 
-    return docs.withColumn("__found", predict("text")).select(*kept, "__found.lang_pred", "__found.score")
+    return docs.select(F.struct(*kept).alias("doc"), predict("text").alias("found")).select(
+        "doc.*", "found.lang_pred", "found.score")

@@ -97,7 +97,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, per_label: int = 1000, max
     owner = np.repeat(np.arange(len(sizes)), sizes)
     held = np.bincount(np.unique(owner * max(len(words), 1) + numbers) % max(len(words), 1), minlength=len(words))
     top = np.sort(np.argsort(-held, kind="stable")[:max_terms])
-    model = QualityModel(words.take(pa.array(top)), np.append(np.log(1 + len(rows) / held[top]), 1).astype(np.float32),
+    model = QualityModel(words.take(pa.array(top)), np.append(np.log(1 + len(rows) / np.maximum(held[top], 1)), 1).astype(np.float32),
                          np.zeros((len(top) + 1, DIMENSIONS), np.float32), np.zeros((0, DIMENSIONS), np.float32),
                          marks, float(marks.mean()) if len(marks) else 0.5)
     if len(rows):
