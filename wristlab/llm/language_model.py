@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wristlab.llm.words import number_words
+from wristlab.llm.words import number_words, text_blocks
 
 TOP_WORDS, CLASSES = 200, 55
 END = TOP_WORDS + CLASSES
@@ -163,8 +163,8 @@ def train(docs: DataFrame, counts: Counts) -> dict[str, np.ndarray]:
 
     def trained(batches):
         trainer, seen = Trainer(shares, seed=2), 0
-        for batch in batches:
-            numbers, sizes, words = number_words(batch.column(0))
+        for texts in (b.column(0)[i:j] for b in batches for i, j in text_blocks(b.column(0))):
+            numbers, sizes, words = number_words(texts)
             tokens = contexts(shared.value.symbols(words)[0][numbers], sizes)
             trainer.learn(*tokens)
             seen += len(tokens[0])
@@ -238,7 +238,8 @@ def score_texts(docs: DataFrame, word_counts: DataFrame, counts: Counts, model:
     """
     added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     shared = docs.sparkSession.sparkContext.broadcast((counts, model))
-    score = F.arrow_udf(lambda texts: _scored(texts, *shared.value), SCORED)
+    score = F.arrow_udf(lambda texts: pa.concat_arrays(
+        [_scored(texts[a:b], *shared.value) for a, b in text_blocks(texts) or [(0, 0)]]), SCORED)
     kept = [c for c in docs.columns if c not in ("text", *added)]
     # the row numbers must be the same in both branches, also after an executor is lost
     rows = docs.select(F.struct(*kept).alias("doc"), score("text").alias("found"),

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wristlab.llm.words import ragged
+from wristlab.llm.words import ragged, text_blocks
 
 SPACE = 0xFF  # stands for the space before a word; no UTF-8 text has this byte
 LONGEST = 32  # longer words are cut into stretches of so many bytes
@@ -143,11 +143,9 @@ class Pieces:
         return ids, np.bincount(owner, counts, len(sizes)).astype(np.int64)
 
     def encode_all(self, texts: pa.Array, keys: np.ndarray) -> pa.Array:
-        chars = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False))
-        cuts = np.unique(np.searchsorted(chars, np.arange(0, chars[-1] if len(chars) else 0, BLOCK_CHARS)))
         ids, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-        for a, b in zip(np.append(0, cuts[cuts > 0]), np.append(cuts[cuts > 0], len(texts))):
-            found = self.encode(texts[int(a):int(b)], keys[a:b])
+        for a, b in text_blocks(texts, BLOCK_CHARS):
+            found = self.encode(texts[a:b], keys[a:b])
             ids.append(found[0])
             sizes.append(found[1])
         ends = np.append(0, np.cumsum(np.concatenate(sizes)))

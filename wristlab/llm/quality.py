@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wristlab.llm.samples import about
-from wristlab.llm.words import number_words
+from wristlab.llm.words import number_words, text_blocks
 
 DIMENSIONS = 32
 BLOCK = 512
@@ -121,6 +121,7 @@ def score_quality(docs: DataFrame, model: QualityModel, k: int = 15) -> DataFram
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.scores(pa.array(texts, pa.large_string(), from_pandas=True), k))
+        column = pa.array(texts, pa.large_string(), from_pandas=True)
+        return pd.Series(np.concatenate([np.empty(0), *(shared.value.scores(column[a:b], k) for a, b in text_blocks(column))]))
 
     return docs.withColumn("quality_score", score("text"))

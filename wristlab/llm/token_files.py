@@ -22,11 +22,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wristlab.llm.words import Growing, WordNumbers, number_words, ragged, segment_sums
+from wristlab.llm.words import Growing, WordNumbers, number_words, ragged, segment_sums, text_blocks
 
 END_ID = 1
-SHARD_TOKENS = 1 << 21
-CACHED_WORDS = 500_000
+SHARD_TOKENS = 1 << 20
+CACHED_WORDS = 400_000
+MIX = np.int64(0x1E3779B97F4A7C15)  # spreads pairs over the slots in which they are counted
+SLOTS = 1 << 20
+PLAIN = re.compile(r"([a-z]+)([!#$%&*+,./:;=?@|-]*)")
 
 SHARD_SCHEMA = ("part int, shard int, n_tokens long, doc_ids array<long>, doc_tokens array<long>, doc_symbols array<long>, "
                 "first_rule int, rules binary, rule_lengths binary, symbols binary")
@@ -49,9 +52,17 @@ class WordEncoder:
     def _reset(self):
         self.words, self.ids, self.sizes = WordNumbers(), Growing(np.uint32), Growing(np.int64)
 
+    @lru_cache(maxsize=20_000)
+    def _marks(self, marks: str) -> list[int]:
+        return self.tokenizer.encode(marks, add_special_tokens=False).ids
+
     def _learn_fresh(self):
         fresh, self.words.fresh = self.words.fresh, []
-        ids = [e.ids for e in self.tokenizer.encode_batch(fresh, add_special_tokens=False)]
+        split, pieces = [PLAIN.fullmatch(w) for w in fresh], self.tokenizer.model.tokenize
+        other = iter(self.tokenizer.encode_batch([w for w, m in zip(fresh, split) if not m], add_special_tokens=False))
+        # lower-case letters are in the vocabulary's own form, and marks after them are tokens of their own
+        ids = [next(other).ids if not m else [t.id for t in pieces(m[1])] + (self._marks(m[2]) if m[2] else [])
+               for m in split]
         self.sizes.extend([len(x) for x in ids])
         self.ids.extend([i for x in ids for i in x])
 
@@ -78,11 +89,11 @@ def word_encoder(tokenizer_path: str) -> WordEncoder:
     return WordEncoder(tokenizer_path)
 
 
-def build_grammar(ids: np.ndarray, last: np.ndarray, min_count: int = 64):
+def build_grammar(ids: np.ndarray, last: np.ndarray, min_count: int = 32):
     """Replace frequent pairs by new symbols until no pair occurs `min_count` times.
 
     `last` marks the final id of each document; no pair reaches across it.
-    Every pass takes all pairs at least a quarter as frequent as the most
+    Every pass takes all pairs at least an eighth as frequent as the most
     frequent one.  Returns (symbols, last, first_rule, rules): symbol
     first_rule + i stands for the two symbols of rules[i].
     """
@@ -90,17 +101,19 @@ def build_grammar(ids: np.ndarray, last: np.ndarray, min_count: int = 64):
     rules, top = np.empty((0, 2), np.int64), first_rule
     while len(symbols) > 1:
         pairs = (symbols[:-1] << 32) | symbols[1:]
-        pairs[last[:-1]] = -1
         # a pair is rare if its slot is rare, which spares most pairs the sort
-        slots = (pairs * 0x9E3779B97F4A7C1 >> 20) & 0x3FFFFF
-        often = (np.bincount(slots)[slots] >= min_count) & ~last[:-1]
-        kinds, counts = np.unique(pairs[often], return_counts=True)
+        slots = (pairs * MIX >> 40) & (SLOTS - 1)
+        at = np.flatnonzero((np.bincount(slots[~last[:-1]], minlength=SLOTS) >= min_count)[slots] & ~last[:-1])
+        kinds, counts = np.unique(pairs[at], return_counts=True)
         if not len(kinds) or counts.max() < min_count:
             break
-        kinds = kinds[counts >= max(min_count, counts.max() // 4)]
-        at = np.flatnonzero(often)
-        place = np.minimum(np.searchsorted(kinds, pairs[at]), len(kinds) - 1)
-        hit = kinds[place] == pairs[at]
+        kinds = kinds[counts >= max(min_count, counts.max() // 8)]
+        # of pairs that share a slot one is replaced now, the others in a later pass
+        kinds = kinds[np.unique((kinds * MIX >> 40) & (SLOTS - 1), return_index=True)[1]]
+        holder = np.full(SLOTS, -1, np.int32)
+        holder[(kinds * MIX >> 40) & (SLOTS - 1)] = np.arange(len(kinds))
+        place = holder[slots[at]]
+        hit = (place >= 0) & (kinds[place] == pairs[at])
         at, place = at[hit], place[hit]
         # of overlapping pairs every second one is replaced, from the left
         begins = np.diff(at, prepend=-2) != 1
@@ -174,8 +187,8 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_path: str, shard_to
 
     def shards(batches):
         encoder, part, shard, doc_ids, ids, size = word_encoder(tokenizer_path), TaskContext.get().partitionId(), 0, [], [], 0
-        for batch in batches:
-            for doc_id, x in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
+        for rows in (b[i:j] for b in batches for i, j in text_blocks(b.column("text"))):
+            for doc_id, x in zip(rows.column("doc_id").to_pylist(), encoder.encode(rows.column("text"))):
                 doc_ids.append(doc_id)
                 ids.append(np.append(x, np.uint32(END_ID)))
                 size += len(x) + 1

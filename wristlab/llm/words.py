@@ -61,6 +61,7 @@ def number_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nd
     lower-cased if `lower`.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    texts = pa.concat_arrays([texts, pa.array([""], texts.type)])[:-1]  # a copy, as ascii_lower misreads slices
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     sizes, coded = pc.list_value_length(split).to_numpy(zero_copy_only=False), split.flatten().dictionary_encode()
     numbers, words = coded.indices.to_numpy(zero_copy_only=False), coded.dictionary
@@ -72,6 +73,14 @@ def number_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nd
     return numbers, sizes.astype(np.int64), words
 
 
+def text_blocks(texts: pa.Array, chars: int = 4_000_000) -> list[tuple[int, int]]:
+    """Ranges of whole texts that hold about `chars` characters each, which bounds the memory of work on them."""
+    ends = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False))
+    cuts = np.searchsorted(ends, np.arange(chars, ends[-1] if len(ends) else 0, chars), "right")
+    cuts = np.unique([0, *cuts, len(texts)]).tolist()
+    return list(zip(cuts, cuts[1:]))
+
+
 def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The positions of all ranges start .. start + size, one range after the other."""
     ends = np.cumsum(sizes)
