@@ -82,7 +82,7 @@ def test_latest_files_any_batch_order(spark):
     table = fresh("current_files")
     for i in (1, 0, 2):
         landing.upsert_current_files(spark, parts[i], table)
-    assert sorted(map(tuple, spark.read.parquet(table).select(*landing.CURRENT_FILE_COLUMNS, "n_uploads")
+    assert sorted(map(tuple, spark.read.parquet(table).select(*landing.CURRENT_FILE_COLUMNS, "n_uploads", landing.UPLOAD_IDS)
                       .collect())) == whole
 
 
@@ -101,3 +101,29 @@ def test_feature_refresh_equals_full_build(spark):
     assert len(a) == len(b)
     for x, y in zip(a, b):
         assert all((u is None and v is None) or u == v or abs(u - v) < 1e-9 for u, v in zip(x, y))
+
+
+def test_merging_a_listing_again_changes_nothing(spark, tmp_path):
+    from wristlab.plans.landing_jobs import latest_series_files
+    table = str(tmp_path / "current")
+    first = sorted(map(str, latest_series_files(spark, data_root("sf0.001"), table).collect()))
+    assert sorted(map(str, latest_series_files(spark, data_root("sf0.001"), table).collect())) == first
+
+
+def test_refresh_keeps_a_table_with_other_columns(spark, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+    from wristlab.plans.landing_jobs import subject_feature_refresh
+    table = str(tmp_path / "features")
+    spark.createDataFrame([("a", 1), ("b", 2)], "id string, other int").write.parquet(table)
+    with pytest.raises(AnalysisException):
+        subject_feature_refresh(spark, data_root("sf0.001"), table)
+    assert spark.read.parquet(table).count() == 2
+
+
+def test_schema_alignment_reads_the_files(spark, tmp_path):
+    from wristlab.plans.participant_jobs import align_schemas
+    for name, columns in (("participants", "id string, new_item int, sii int"), ("participants_test", "id string")):
+        spark.createDataFrame([], columns).write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = {r["column"]: r["kept"] for r in align_schemas(spark, str(tmp_path)).collect()}
+    assert found == {"id": True, "new_item": False, "sii": True}

@@ -1,6 +1,7 @@
 """Series jobs against their plain-SQL statements on the sample tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_root, duck
 from wristlab.plans import series_jobs
@@ -107,7 +108,7 @@ def test_series_features_saved_as_csv(spark):
 
 
 def test_ranked_quantiles_equal_buffered(spark):
-    """Forcing every group onto the distributed path gives the same quantiles."""
+    """Ranks over a distributed sort give the quantiles of Spark's exact percentile, which buffers each group."""
     from wristlab.operators.quantiles import exact_quantiles
     from wristlab.sources.samples import load_worn
     worn = load_worn(spark, data_root("odd")).select("id", "m", "light")
@@ -115,7 +116,8 @@ def test_ranked_quantiles_equal_buffered(spark):
         worn.selectExpr("id", "'light' AS channel", "light AS v"))
     probs = [0.0, 0.1, 0.25, 0.5, 0.95, 1.0]
     a = sorted(map(tuple, exact_quantiles(long, ["id", "channel"], "v", probs).collect()))
-    b = sorted(map(tuple, exact_quantiles(long, ["id", "channel"], "v", probs, buffer_limit=100).collect()))
+    buffered = long.groupBy("id", "channel").agg(F.percentile("v", F.array(*map(F.lit, probs))).alias("vs"), F.count("v").alias("n"))
+    b = sorted((r["id"], r["channel"], q, v, r["n"]) for r in buffered.where("n > 0").collect() for q, v in zip(probs, r["vs"]))
     assert len(a) == len(b) > 0
     for x, y in zip(a, b):
         assert x[:2] == y[:2] and x[2] == y[2] and x[4] == y[4] and close(x[3], y[3]), (x, y)

@@ -138,5 +138,5 @@ def agreement_band(kappa: str | Column) -> Column:
 
 def season_text(c: str | Column) -> Column:
     """Trim and case-fold season text to 'Spring'; an empty string becomes NULL."""
-    t = F.trim(col(c))
+    t = F.regexp_replace(col(c), r"^\s+|\s+$", "")
     return F.when(F.length(t) > 0, F.initcap(F.lower(t)))

@@ -27,11 +27,10 @@ def names_frame(spark: SparkSession, names: Sequence[str], column: str = "column
     return spark.createDataFrame([(n,) for n in names], f"`{column}` string")
 
 
-def align_schemas(train: DataFrame, test: DataFrame, label: str = LABEL) -> DataFrame:
+def align_schemas(spark: SparkSession, train: Sequence[str], test: Sequence[str], label: str = LABEL) -> DataFrame:
     """Per train column: kept when the test table has it or it is the label."""
-    test_cols = set(test.columns)
-    rows = [(c, c in test_cols or c == label) for c in train.columns]
-    return train.sparkSession.createDataFrame(rows, "column string, kept boolean")
+    rows = [(c, c in test or c == label) for c in train]
+    return spark.createDataFrame(rows, "column string, kept boolean")
 
 
 def dictionary_types(dictionary: DataFrame) -> DataFrame:
@@ -40,21 +39,21 @@ def dictionary_types(dictionary: DataFrame) -> DataFrame:
             .groupBy("field").agg(F.min("type").alias("type")))
 
 
-def column_roles(dictionary: DataFrame, test: DataFrame) -> DataFrame:
+def column_roles(dictionary: DataFrame, test: Sequence[str]) -> DataFrame:
     """numeric for float/int fields and categorical for categorical int, among test columns."""
-    fields = names_frame(test.sparkSession, test.columns, "field")
+    fields = names_frame(dictionary.sparkSession, test, "field")
     typed = dictionary_types(dictionary).join(fields, "field")
     role = (F.when(F.col("type").isin(*NUMERIC_TYPES), F.lit("numeric"))
             .when(F.col("type") == CATEGORICAL_TYPE, F.lit("categorical")))
     return typed.select("field", role.alias("role")).where(F.col("role").isNotNull())
 
 
-def dictionary_check(dictionary: DataFrame, train: DataFrame, test: DataFrame) -> DataFrame:
+def dictionary_check(dictionary: DataFrame, train: Sequence[str], test: Sequence[str]) -> DataFrame:
     """Where each name occurs: dictionary, train table, test table, with its dictionary type."""
     spark = dictionary.sparkSession
     d = dictionary_types(dictionary).withColumn("in_dictionary", F.lit(True)).withColumnRenamed("type", "dict_type")
-    tr = names_frame(spark, train.columns, "field").withColumn("in_train", F.lit(True))
-    te = names_frame(spark, test.columns, "field").withColumn("in_test", F.lit(True))
+    tr = names_frame(spark, train, "field").withColumn("in_train", F.lit(True))
+    te = names_frame(spark, test, "field").withColumn("in_test", F.lit(True))
     both = d.join(tr, "field", "full").join(te, "field", "full")
     return both.select(
         "field",

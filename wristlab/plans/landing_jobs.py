@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from wristlab.operators import series
 from wristlab.session import ensure_checkpoint_dir
 from wristlab.sources import landing
 from wristlab.sources.samples import SAMPLE_COLUMNS, load_samples, worn_samples
-from wristlab.sources.tables import read_table
+from wristlab.sources.tables import read_table, saved_table
 
 
 def clean_samples(spark: SparkSession, root: str, out: str | None = None,
@@ -49,12 +48,10 @@ def series_ids(spark: SparkSession, root: str) -> DataFrame:
 def latest_series_files(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """The current-files table: the latest upload of each path and its upload count.
 
-    With `table`, the listing is merged into that parquet table (upsert).
+    The listing is merged into the parquet table at `table`, or into a new one.
     """
     listing = read_table(spark, root, "series_files")
-    if table is None:
-        return landing.merge_latest_files(None, listing)
-    return landing.upsert_current_files(spark, listing, table)
+    return landing.upsert_current_files(spark, listing, table or landing.scratch_path(spark, "current-files"))
 
 
 def subject_feature_refresh(spark: SparkSession, root: str, table: str | None = None,
@@ -63,22 +60,18 @@ def subject_feature_refresh(spark: SparkSession, root: str, table: str | None =
 
     Subjects with an upload later than `since` (or every listed subject when
     `since` is None) are recomputed from their samples; rows of other subjects
-    are kept from the feature table at `table`.  With `table`, the refreshed
-    table is written back there.
+    are kept from the feature table at `table`, to which the refreshed table is
+    written back; without `table` a new one is made.  An upload without a time
+    counts as new.  A saved table with other columns is an error.
     """
     listing = read_table(spark, root, "series_files")
-    fresh = listing if since is None else listing.where(F.col("uploaded_at") > F.lit(since))
+    fresh = listing if since is None else listing.where(F.col("uploaded_at").isNull() | (F.col("uploaded_at") > F.lit(since)))
     changed = fresh.select("id").distinct()
     samples = load_samples(spark, root).join(changed, "id", "left_semi")
     recomputed = series.subject_features(worn_samples(samples))
-    if table is None:
-        return recomputed
-    try:
-        current = spark.read.parquet(table)
-        kept = current.join(changed, "id", "left_anti")
-        merged = kept.unionByName(recomputed)
-    except AnalysisException:
-        merged = recomputed
+    table = table or landing.scratch_path(spark, "subject-features")
+    current = saved_table(spark, table)
+    merged = recomputed if current is None else current.join(changed, "id", "left_anti").unionByName(recomputed)
     ensure_checkpoint_dir(spark)
     merged = merged.checkpoint()
     merged.write.mode("overwrite").parquet(table)

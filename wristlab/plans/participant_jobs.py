@@ -17,7 +17,8 @@ from wristlab.operators.quantiles import approx_quantiles
 from wristlab.sources.participants import (CATEGORICAL_COLUMNS, LABEL, SCORE, double_columns, labelled,
                                            load_combined, load_participants, load_participants_test,
                                            numeric_columns)
-from wristlab.sources.tables import SEASON_COLUMNS, read_table
+from wristlab.sources.landing import scratch_path
+from wristlab.sources.tables import SEASON_COLUMNS, column_names, read_table
 
 
 def _both(spark: SparkSession, root: str) -> DataFrame:
@@ -29,13 +30,12 @@ def _both(spark: SparkSession, root: str) -> DataFrame:
 def participant_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Both participant tables as one typed table with a split column and clean season text.
 
-    With `out`, the whole combined table is written there (overwriting, so a
-    rerun never duplicates rows) and the result is read back from it.
+    The whole combined table is written to `out`, or to a fresh folder, and
+    read back; it overwrites, so a rerun never duplicates rows.
     """
-    combined = load_combined(spark, root)
-    if out is not None:
-        combined.write.mode("overwrite").partitionBy("split").parquet(out)
-        combined = spark.read.parquet(out)
+    combined, out = load_combined(spark, root), out or scratch_path(spark, "participants")
+    combined.write.mode("overwrite").partitionBy("split").parquet(out)
+    combined = spark.read.parquet(out)
     return combined.select("id", "split", *SEASON_COLUMNS)
 
 
@@ -69,18 +69,18 @@ def score_band(spark: SparkSession, root: str) -> DataFrame:
 
 def align_schemas(spark: SparkSession, root: str) -> DataFrame:
     """Which training columns survive alignment to the test schema."""
-    return selection.align_schemas(load_participants(spark, root), load_participants_test(spark, root))
+    return selection.align_schemas(spark, column_names(spark, root, "participants"), column_names(spark, root, "participants_test"))
 
 
 def column_roles(spark: SparkSession, root: str) -> DataFrame:
     """Numeric or categorical role of each described test column."""
-    return selection.column_roles(read_table(spark, root, "data_dictionary"), load_participants_test(spark, root))
+    return selection.column_roles(read_table(spark, root, "data_dictionary"), column_names(spark, root, "participants_test"))
 
 
 def data_dictionary_check(spark: SparkSession, root: str) -> DataFrame:
     """Every name of the dictionary or the participant tables, and where it occurs."""
     return selection.dictionary_check(read_table(spark, root, "data_dictionary"),
-                                      load_participants(spark, root), load_participants_test(spark, root))
+                                      column_names(spark, root, "participants"), column_names(spark, root, "participants_test"))
 
 
 def missing_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -217,14 +217,13 @@ def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
 def feature_selection(spark: SparkSession, root: str, manifest_path: str | None = None) -> DataFrame:
     """The feature manifest: dictionary roles screened for sparsity and weak correlation.
 
-    With `manifest_path`, the manifest is also saved as JSON lists of numeric
-    and categorical names.
+    The manifest is also saved as JSON lists of numeric and categorical names,
+    at `manifest_path` or in a fresh folder.
     """
     train, test = load_participants(spark, root), load_participants_test(spark, root)
-    roles = selection.column_roles(read_table(spark, root, "data_dictionary"), test)
+    roles = selection.column_roles(read_table(spark, root, "data_dictionary"), test.columns)
     missing = profiling.missing_profile(labelled(train), [c for c in train.columns if c != "id"])
     corr = profiling.target_correlation(train, numeric_columns(train), LABEL, exclude_prefix="pciat")
     manifest = selection.select_features(roles, missing, corr)
-    if manifest_path is not None:
-        selection.write_manifest(manifest, manifest_path)
+    selection.write_manifest(manifest, manifest_path or scratch_path(spark, "manifest"))
     return manifest

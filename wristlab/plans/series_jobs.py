@@ -14,6 +14,7 @@ from wristlab.functions import columns as C
 from wristlab.operators import series
 from wristlab.sources.participants import load_participants
 from wristlab.sources.samples import distinct_samples, load_samples, load_worn
+from wristlab.sources.landing import scratch_path
 from wristlab.sources.tables import read_csv
 
 
@@ -142,11 +143,10 @@ def sample_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def series_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The 49-column per-subject feature table; with `out`, also saved as headered CSV."""
-    features = series.subject_features(load_worn(spark, root, materialize=True))
-    if out is not None:
-        features.write.mode("overwrite").option("header", True).csv(out)
-    return features
+    """The 49-column per-subject feature table, saved as headered CSV at `out` or in a fresh folder and read back."""
+    features, out = series.subject_features(load_worn(spark, root, materialize=True)), out or scratch_path(spark, "series-features")
+    features.write.mode("overwrite").option("header", True).csv(out)
+    return saved_series_features(spark, out)
 
 
 def saved_series_features(spark: SparkSession, path: str) -> DataFrame:

@@ -25,7 +25,8 @@ from wristlab.plans.participant_jobs import feature_selection, ratio_columns
 from wristlab.session import ensure_checkpoint_dir
 from wristlab.sources.participants import LABEL, labelled, load_participants, load_participants_test
 from wristlab.sources.samples import load_worn
-from wristlab.sources.tables import TRAIN_ONLY_COLUMNS
+from wristlab.sources.landing import scratch_path
+from wristlab.sources.tables import TRAIN_ONLY_COLUMNS, read_csv
 
 SEED = 10
 FOLDS = 5
@@ -142,7 +143,8 @@ def cross_validation_report(spark: SparkSession, root: str) -> DataFrame:
 def test_predictions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Class of every test participant: fold ensembles averaged, tuned cuts applied.
 
-    With `out`, the predictions are written there as a headered CSV (id, sii).
+    The predictions are written as headered CSV (id, sii) to `out` or a fresh
+    folder, and read back.
     """
     rows, test, numeric, categorical = _prepared(spark, root)
     cv = models.cross_validate(rows, test, numeric, categorical, folds=FOLDS)
@@ -150,9 +152,9 @@ def test_predictions(spark: SparkSession, root: str, out: str | None = None) ->
     ids = test.select("id")
     preds = ids.join(mean, "id", "left").select(
         "id", ordinal.classes_with_cuts("score", cv.cuts).alias("sii"))
-    if out is not None:
-        preds.coalesce(1).write.mode("overwrite").option("header", True).csv(out)
-    return preds
+    out = out or scratch_path(spark, "predictions")
+    preds.write.mode("overwrite").option("header", True).csv(out)
+    return read_csv(spark, out, preds.schema)
 
 
 def boosted_regression(spark: SparkSession, root: str, preset: models.Preset = models.ENSEMBLE[0]) -> DataFrame:

@@ -12,12 +12,12 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wristlab.session import ensure_checkpoint_dir
 from wristlab.sources.samples import typed_samples
+from wristlab.sources.tables import saved_table
 
 NS_PER_DAY = 86_400_000_000_000
 
@@ -82,6 +82,7 @@ def subject_ids_from_paths(listing: DataFrame) -> DataFrame:
             .groupBy("id").agg(F.count_distinct("path").alias("n_paths")))
 
 
+UPLOAD_IDS = "upload_ids"
 CURRENT_FILE_COLUMNS = ("path", "file_id", "id", "split", "uploaded_at", "size_bytes", "checksum")
 
 
@@ -89,16 +90,18 @@ def merge_latest_files(current: DataFrame | None, uploads: DataFrame) -> DataFra
     """Merge a batch of uploads into the current-files table.
 
     Per path the latest upload wins (a NULL time ranks below every time, ties
-    go to the larger file_id) and n_uploads adds up, so merging batches in any
-    split or order gives the same table.
+    go to the larger file_id).  upload_ids lists the uploads seen and n_uploads
+    counts them, so merging batches in any split or order, or a batch once
+    more, gives the same table.
     """
-    batch = uploads.select(*CURRENT_FILE_COLUMNS, F.lit(1).cast("long").alias("n_uploads"))
-    both = batch if current is None else current.select(*CURRENT_FILE_COLUMNS, "n_uploads").unionByName(batch)
+    batch = uploads.select(*CURRENT_FILE_COLUMNS, F.array("file_id").alias(UPLOAD_IDS))
+    both = batch if current is None else current.select(*CURRENT_FILE_COLUMNS, UPLOAD_IDS).unionByName(batch)
     rank = F.struct(F.col("uploaded_at").isNotNull(), F.col("uploaded_at"), F.col("file_id"))
     latest = both.groupBy("path").agg(
         F.max_by(F.struct(*CURRENT_FILE_COLUMNS[1:]), rank).alias("r"),
-        F.sum("n_uploads").alias("n_uploads"))
-    return latest.select("path", *[F.col(f"r.{c}").alias(c) for c in CURRENT_FILE_COLUMNS[1:]], "n_uploads")
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list(UPLOAD_IDS)))).alias(UPLOAD_IDS))
+    return latest.select("path", *[F.col(f"r.{c}").alias(c) for c in CURRENT_FILE_COLUMNS[1:]],
+                         F.size(UPLOAD_IDS).cast("long").alias("n_uploads"), UPLOAD_IDS)
 
 
 def upsert_current_files(spark: SparkSession, uploads: DataFrame, table: str) -> DataFrame:
@@ -108,10 +111,6 @@ def upsert_current_files(spark: SparkSession, uploads: DataFrame, table: str) ->
     longer reads the files it replaces.
     """
     ensure_checkpoint_dir(spark)
-    try:
-        current = spark.read.parquet(table)
-    except AnalysisException:
-        current = None
-    merged = merge_latest_files(current, uploads).checkpoint()
+    merged = merge_latest_files(saved_table(spark, table), uploads).checkpoint()
     merged.write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+    return spark.read.parquet(table).drop(UPLOAD_IDS)

@@ -96,6 +96,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def column_names(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The columns that the file of a table really has, declared or not."""
+    return spark.read.parquet(table_path(root, name)).columns
+
+
+def saved_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None if nothing is there; an unreadable table is an error."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    there = place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+    return spark.read.parquet(path) if there else None
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headered CSV folder written by a job, with its declared schema.
 

@@ -18,14 +18,13 @@ checkpoint resumes where the last committed batch ended.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wristlab.functions import columns as C
 from wristlab.sources.landing import split_samples
 from wristlab.sources.samples import SAMPLE_COLUMNS, typed_samples
-from wristlab.sources.tables import WRIST_SAMPLES_SCHEMA
+from wristlab.sources.tables import WRIST_SAMPLES_SCHEMA, saved_table
 
 CLEAN_SCHEMA = (
     "step bigint, x double, y double, z double, enmo double, anglez double, non_wear int, light double, "
@@ -42,10 +41,10 @@ def sample_stream(spark: SparkSession, source: str, files_per_batch: int | None
 
 def read_clean_table(spark: SparkSession, table: str) -> DataFrame:
     """The clean sample table (id as text), empty when it does not exist yet."""
-    try:
-        df = spark.read.option("basePath", table).schema(CLEAN_SCHEMA).parquet(table)
-    except AnalysisException:
+    if saved_table(spark, table) is None:
         df = spark.createDataFrame([], CLEAN_SCHEMA)
+    else:
+        df = spark.read.option("basePath", table).schema(CLEAN_SCHEMA).parquet(table)
     return df.select(*SAMPLE_COLUMNS)
 
 
