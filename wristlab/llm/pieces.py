@@ -21,7 +21,7 @@ from wristlab.llm.words import ragged, text_blocks
 
 SPACE = 0xFF  # stands for the space before a word; no UTF-8 text has this byte
 LONGEST = 32  # longer words are cut into stretches of so many bytes
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 400_000
 SLOTS = 22
 
 
