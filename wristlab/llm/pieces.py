@@ -77,30 +77,37 @@ class Pieces:
             h = ((h + b + 1) * 0x9E3779B97F4A7C15) & 0xFFFFFFFFFFFFFFFF
         return h
 
-    def lattice(self, flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def lattice(self, flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each byte and length: the piece that ends there, and the running sum of the weights of the ways through it.
 
-        `offsets` are the bytes' places within their stretch.
+        `offsets` are the bytes' places within their stretch.  The sums are
+        infinite for lengths that reach out of the stretch; the last result
+        is each byte's whole sum.
         """
         n, longest = len(flat), min(self.longest, LONGEST)
-        pieces, ways = np.full((n, longest), -1, np.int32), np.zeros((n, longest))
-        hashes = np.zeros(n, np.uint64)
-        for k in range(longest):  # hashes of the k + 1 bytes from each place on
-            hashes = (hashes[:n - k] + flat[k:].astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-            at = np.flatnonzero(self.seen[hashes >> np.uint64(64 - SLOTS)] & (offsets[k:] >= k))
+        pieces, ways = np.full((n, longest), -1, np.int32), np.full((n, longest), np.inf)
+        begins, hashes = np.arange(n), np.zeros(n, np.uint64)
+        for k in range(longest):  # hashes of the k + 1 bytes from each place on, as long as they stay in its stretch
+            inside = begins < n - k
+            inside[inside] = offsets[begins[inside] + k] >= k
+            begins = begins[inside]
+            hashes = (hashes[inside] + flat[begins + k].astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+            at = np.flatnonzero(self.seen[hashes >> np.uint64(64 - SLOTS)])
             place = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
             hit = self.hashes[place] == hashes[at]
-            pieces[at[hit] + k, k] = place[hit]
+            pieces[begins[at[hit]] + k, k] = place[hit]
         order = np.argsort(offsets, kind="stable")
         total = np.ones(n + 1)  # the last entry is the start of every stretch
         for at in np.split(order, np.cumsum(np.bincount(offsets))[:-1]) if n else []:
+            sums = np.zeros(len(at))
             for k in range(min(int(offsets[at[0]]) + 1, longest)):
-                start = at - k - 1 if k < offsets[at[0]] else np.full(len(at), n)
                 piece = pieces[at, k]
-                ways[at, k] = np.where(piece >= 0, total[start] * self.weights[piece], 0)
-            np.cumsum(ways[at], axis=1, out=(sums := np.empty((len(at), longest))))
-            ways[at], total[at] = sums, sums[:, -1]
-        return pieces, ways
+                found = np.flatnonzero(piece >= 0)
+                start = at[found] - k - 1 if k < offsets[at[0]] else n
+                sums[found] += total[start] * self.weights[piece[found]]
+                ways[at, k] = sums
+            total[at] = sums
+        return pieces, ways, total
 
     def encode(self, texts: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The piece ids of all texts, one after the other, and their number for each text."""
@@ -118,7 +125,7 @@ class Pieces:
         parts = -(-lengths // LONGEST)
         part_ends = np.minimum(ragged(np.zeros(len(parts), np.int64), parts) * LONGEST + LONGEST,
                                np.repeat(lengths, parts)) + np.repeat(begins, parts) - 1
-        pieces, ways = self.lattice(flat, within % LONGEST)
+        pieces, ways, total = self.lattice(flat, within % LONGEST)
         # one draw per stretch, place in the text and piece
         which = ragged((np.cumsum(parts) - parts)[numbers], parts[numbers])
         owner = np.repeat(owner, parts[numbers])
@@ -127,10 +134,9 @@ class Pieces:
         seeds = _mix(keys[owner] + _mix(place.astype(np.uint64)))
         at, left, active, steps = part_ends[which], (within % LONGEST)[part_ends[which]], np.arange(len(which)), []
         while len(active):
-            sums = ways[at]
             seeds = _mix(seeds + np.uint64(0x9E3779B97F4A7C15))
-            drawn = (seeds >> np.uint64(11)) / float(1 << 53) * sums[:, -1]
-            k = (sums <= drawn[:, None]).sum(axis=1)
+            drawn = (seeds >> np.uint64(11)) / float(1 << 53) * total[at]
+            k = (ways[at] <= drawn[:, None]).sum(axis=1)
             steps.append((active, self.ids[pieces[at, k]]))
             more = left > k
             at, left, active, seeds = (at - k - 1)[more], (left - k - 1)[more], active[more], seeds[more]
@@ -177,8 +183,10 @@ def encode_pieces(model_path: str, text: str = "text", key: str = "doc_id", alph
     Rows with the same text and key get the same pieces; rows without a key
     share one.  A word is a run without spaces: no piece spans two of them.
     """
-    return F.arrow_udf(lambda t, k: _pieces(model_path, alpha).encode_all(
-        t, k.to_numpy(zero_copy_only=False).astype(np.uint64)), "array<int>")(F.col(text), F.xxhash64(key))
+    encode = F.arrow_udf(lambda t, k: _pieces(model_path, alpha).encode_all(
+        t, k.to_numpy(zero_copy_only=False).astype(np.uint64)), "array<int>")
+    # so marked, Spark doesn't encode once more for every use of the column
+    return encode.asNondeterministic()(F.col(text), F.xxhash64(key))
 
 
 def decode_pieces(model_path: str, ids: str = "pieces") -> Column:
