@@ -13,6 +13,7 @@ import os
 import re
 import zlib
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,7 @@ SHARD_TOKENS = 1 << 20
 CACHED_WORDS = 400_000
 MIX = np.int64(0x1E3779B97F4A7C15)  # spreads pairs over the slots in which they are counted
 SLOTS = 1 << 20
-PLAIN = re.compile(r"([a-z]+)([!#$%&*+,./:;=?@|-]*)")
+PLAIN = re.compile(r"([^\W\d_]+)([!#$%&*+,./:;=?@|-]*)")
 
 SHARD_SCHEMA = ("part int, shard int, n_tokens long, doc_ids array<long>, doc_tokens array<long>, doc_symbols array<long>, "
                 "first_rule int, rules binary, rule_lengths binary, symbols binary")
@@ -58,13 +59,26 @@ class WordEncoder:
 
     def _learn_fresh(self):
         fresh, self.words.fresh = self.words.fresh, []
-        split, pieces = [PLAIN.fullmatch(w) for w in fresh], self.tokenizer.model.tokenize
-        other = iter(self.tokenizer.encode_batch([w for w, m in zip(fresh, split) if not m], add_special_tokens=False))
-        # lower-case letters are in the vocabulary's own form, and marks after them are tokens of their own
-        ids = [next(other).ids if not m else [t.id for t in pieces(m[1])] + (self._marks(m[2]) if m[2] else [])
-               for m in split]
-        self.sizes.extend([len(x) for x in ids])
-        self.ids.extend([i for x in ids for i in x])
+        written, pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
+        sizes, ids, other = np.zeros(len(fresh), np.int64), [], []
+        for i, word in enumerate(fresh):
+            plain = PLAIN.fullmatch(word)
+            # a lower-case word needs no normalising, and marks after it are tokens of their own
+            if plain and (word.isascii() or (word == word.lower() and is_normalized("NFC", word) and plain[1].isalpha())):
+                letters, before = plain[1], len(ids)
+                ids += [t.id for t in pieces(letters if letters.isascii() else written(letters)[0][0])]
+                if plain[2]:
+                    ids += self._marks(plain[2])
+                sizes[i] = len(ids) - before
+            else:
+                other.append(i)
+        if other:
+            coded = [x.ids for x in self.tokenizer.encode_batch_fast([fresh[i] for i in other], add_special_tokens=False)]
+            begins = np.repeat((np.cumsum(sizes))[other], [len(x) for x in coded])
+            ids = np.insert(np.array(ids, np.uint32), begins, [i for x in coded for i in x])
+            sizes[other] = [len(x) for x in coded]
+        self.sizes.extend(sizes)
+        self.ids.extend(ids)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of every text; none for null."""
@@ -93,21 +107,26 @@ def build_grammar(ids: np.ndarray, last: np.ndarray, min_count: int = 32):
     """Replace frequent pairs by new symbols until no pair occurs `min_count` times.
 
     `last` marks the final id of each document; no pair reaches across it.
-    Every pass takes all pairs at least an eighth as frequent as the most
-    frequent one.  Returns (symbols, last, first_rule, rules): symbol
+    Every pass takes all pairs about a sixteenth as frequent as the most
+    frequent one, or more.  Returns (symbols, last, first_rule, rules): symbol
     first_rule + i stands for the two symbols of rules[i].
     """
     symbols, first_rule = ids.astype(np.int64), int(ids.max()) + 1 if len(ids) else 0
-    rules, top = np.empty((0, 2), np.int64), first_rule
+    rules, top, floor = np.empty((0, 2), np.int64), first_rule, len(ids)
     while len(symbols) > 1:
         pairs = (symbols[:-1] << 32) | symbols[1:]
         # a pair is rare if its slot is rare, which spares most pairs the sort
         slots = (pairs * MIX >> 40) & (SLOTS - 1)
-        at = np.flatnonzero((np.bincount(slots[~last[:-1]], minlength=SLOTS) >= min_count)[slots] & ~last[:-1])
+        in_slot = np.bincount(slots[~last[:-1]], minlength=SLOTS)
+        floor = max(min_count, min(floor, int(in_slot.max()) // 16))
+        at = np.flatnonzero((in_slot >= floor)[slots] & ~last[:-1])
         kinds, counts = np.unique(pairs[at], return_counts=True)
-        if not len(kinds) or counts.max() < min_count:
-            break
-        kinds = kinds[counts >= max(min_count, counts.max() // 8)]
+        kinds = kinds[counts >= floor]
+        if not len(kinds):
+            if floor == min_count:
+                break
+            floor //= 16  # only slots that rare pairs share were so frequent
+            continue
         # of pairs that share a slot one is replaced now, the others in a later pass
         kinds = kinds[np.unique((kinds * MIX >> 40) & (SLOTS - 1), return_index=True)[1]]
         holder = np.full(SLOTS, -1, np.int32)
@@ -153,6 +172,13 @@ def expand(symbols: np.ndarray, first_rule: int, rules: np.ndarray) -> np.ndarra
     return symbols
 
 
+def expand_shard(symbols: np.ndarray, first_rule: int, rules: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All ids of a shard: every rule is expanded once, then copied to where its symbol stands."""
+    ids = np.concatenate([np.arange(first_rule), expand(first_rule + np.arange(len(rules)), first_rule, rules)])
+    sizes = np.concatenate([np.ones(first_rule, np.int64), lengths])
+    return ids[ragged((np.cumsum(sizes) - sizes)[symbols], sizes[symbols])]
+
+
 def decode_stretch(symbols, first_rule: int, rules, lengths, start: int, stop: int) -> np.ndarray:
     """Ids start .. stop of a document, expanding only the symbols that hold them."""
     sizes = np.where(symbols < first_rule, 1, lengths[np.maximum(symbols.astype(np.int64) - first_rule, 0)]
@@ -225,7 +251,7 @@ def read_token_documents(spark: SparkSession, path: str) -> DataFrame:
         for frame in frames:
             for s in frame.itertuples():
                 symbols, rules = np.frombuffer(s.symbols, "<u4"), np.frombuffer(s.rules, "<u4").reshape(-1, 2)
-                ids = expand(symbols, s.first_rule, rules).astype("<u4")
+                ids = expand_shard(symbols, s.first_rule, rules, np.frombuffer(s.rule_lengths, "<u4")).astype("<u4")
                 ends = np.cumsum(s.doc_tokens)
                 yield pd.DataFrame({
                     "doc_id": pd.array([None if pd.isna(i) else int(i) for i in s.doc_ids], "Int64"),
