@@ -22,6 +22,7 @@ from wristlab.llm.words import ragged, text_blocks
 SPACE = 0xFF  # stands for the space before a word; no UTF-8 text has this byte
 LONGEST = 32  # longer words are cut into stretches of so many bytes
 BLOCK_CHARS = 400_000
+BLOCK_PIECES = 200_000
 SLOTS = 22
 
 
@@ -78,14 +79,17 @@ class Pieces:
         return h
 
     def lattice(self, flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each byte and length: the piece that ends there, and the running sum of the weights of the ways through it.
+        """The pieces that may end at each byte and how likely they are.
 
-        `offsets` are the bytes' places within their stretch.  The sums are
-        infinite for lengths that reach out of the stretch; the last result
-        is each byte's whole sum.
+        `offsets` are the bytes' places within their stretch.  Returns
+        (rows, pieces, ways): entry rows[i] + k is for the piece of k + 1 bytes
+        that ends at byte i.  `ways` is i plus the share of all ways to
+        byte i that end in a piece up to so long, so it grows over all entries.
         """
         n, longest = len(flat), min(self.longest, LONGEST)
-        pieces, ways = np.full((n, longest), -1, np.int32), np.full((n, longest), np.inf)
+        widths = np.minimum(offsets + 1, longest)
+        rows = np.cumsum(widths) - widths
+        pieces, ways = np.full(widths.sum(), -1, np.int32), np.empty(widths.sum())
         begins, hashes = np.arange(n), np.zeros(n, np.uint64)
         for k in range(longest):  # hashes of the k + 1 bytes from each place on, as long as they stay in its stretch
             inside = begins < n - k
@@ -95,19 +99,21 @@ class Pieces:
             at = np.flatnonzero(self.seen[hashes >> np.uint64(64 - SLOTS)])
             place = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
             hit = self.hashes[place] == hashes[at]
-            pieces[begins[at[hit]] + k, k] = place[hit]
+            pieces[rows[begins[at[hit]] + k] + k] = place[hit]
         order = np.argsort(offsets, kind="stable")
         total = np.ones(n + 1)  # the last entry is the start of every stretch
         for at in np.split(order, np.cumsum(np.bincount(offsets))[:-1]) if n else []:
             sums = np.zeros(len(at))
-            for k in range(min(int(offsets[at[0]]) + 1, longest)):
-                piece = pieces[at, k]
+            for k in range(widths[at[0]]):
+                piece = pieces[rows[at] + k]
                 found = np.flatnonzero(piece >= 0)
                 start = at[found] - k - 1 if k < offsets[at[0]] else n
                 sums[found] += total[start] * self.weights[piece[found]]
-                ways[at, k] = sums
+                ways[rows[at] + k] = sums
             total[at] = sums
-        return pieces, ways, total
+        ways /= np.repeat(total[:n], widths)
+        ways += np.repeat(np.arange(n), widths)
+        return rows, pieces, ways
 
     def encode(self, texts: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The piece ids of all texts, one after the other, and their number for each text."""
@@ -125,7 +131,7 @@ class Pieces:
         parts = -(-lengths // LONGEST)
         part_ends = np.minimum(ragged(np.zeros(len(parts), np.int64), parts) * LONGEST + LONGEST,
                                np.repeat(lengths, parts)) + np.repeat(begins, parts) - 1
-        pieces, ways, total = self.lattice(flat, within % LONGEST)
+        rows, pieces, ways = self.lattice(flat, within % LONGEST)
         # one draw per stretch, place in the text and piece
         which = ragged((np.cumsum(parts) - parts)[numbers], parts[numbers])
         owner = np.repeat(owner, parts[numbers])
@@ -135,9 +141,9 @@ class Pieces:
         at, left, active, steps = part_ends[which], (within % LONGEST)[part_ends[which]], np.arange(len(which)), []
         while len(active):
             seeds = _mix(seeds + np.uint64(0x9E3779B97F4A7C15))
-            drawn = (seeds >> np.uint64(11)) / float(1 << 53) * total[at]
-            k = (ways[at] <= drawn[:, None]).sum(axis=1)
-            steps.append((active, self.ids[pieces[at, k]]))
+            entry = np.searchsorted(ways, at + (seeds >> np.uint64(34)) / float(1 << 30), "right")
+            k = entry - rows[at]
+            steps.append((active, self.ids[pieces[entry]]))
             more = left > k
             at, left, active, seeds = (at - k - 1)[more], (left - k - 1)[more], active[more], seeds[more]
         counts = np.zeros(len(which), np.int64)
@@ -157,6 +163,12 @@ class Pieces:
         ends = np.append(0, np.cumsum(np.concatenate(sizes)))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)), mask=texts.is_null())
 
+    def decode_all(self, ids: pa.Array) -> pa.Array:
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))
+        cuts = np.searchsorted(ends, np.arange(BLOCK_PIECES, ends[-1] if len(ends) else 0, BLOCK_PIECES), "right")
+        cuts = np.unique([0, *cuts, len(ids)])
+        return pa.chunked_array([self.decode(ids[a:b]) for a, b in zip(cuts, cuts[1:])], pa.string()).combine_chunks()
+
     def decode(self, ids: pa.Array) -> pa.Array:
         flat = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False).astype(np.int64)
         pieces = ids.flatten().to_numpy(zero_copy_only=False)
@@ -191,7 +203,7 @@ def encode_pieces(model_path: str, text: str = "text", key: str = "doc_id", alph
 
 def decode_pieces(model_path: str, ids: str = "pieces") -> Column:
     """The exact text that the ids were drawn for; null for null."""
-    return F.arrow_udf(lambda x: _pieces(model_path, 0.5).decode(x), "string")(F.col(ids))
+    return F.arrow_udf(lambda x: _pieces(model_path, 0.5).decode_all(x), "string")(F.col(ids))
 
 
 def with_pieces(docs: DataFrame, model_path: str) -> DataFrame:
