@@ -9,6 +9,8 @@ split each subject into bounded chunks instead:
   holds at most `chunk_steps` rows.  Chunk row counts are aggregated, turned
   into running offsets over the (small) per-chunk table and added to a
   row number inside the chunk.
+* `with_key_values` adds per-subject values, such as thresholds, to a subject's
+  rows chunk by chunk.
 * `over_preceding_rows` evaluates window expressions that look back a fixed
   number of rows (lag, trailing means).  Rows are cut into position chunks and
   the last `lookback` rows of each chunk are copied into the next one as
@@ -27,11 +29,13 @@ DEFAULT_CHUNK_ROWS = 1 << 20
 
 
 def with_position(df: DataFrame, key: str = "id", order: str = "step", out: str = "pos",
-                  chunk_steps: int = DEFAULT_CHUNK_STEPS, tiebreak: Sequence[str] = ()) -> DataFrame:
+                  chunk_steps: int = DEFAULT_CHUNK_STEPS, tiebreak: Sequence[str] = (),
+                  per_key: DataFrame | None = None) -> DataFrame:
     """Add `out` = 0-based rank of each row within `key` by (`order`, *`tiebreak`).
 
     `order` is an integer column; a chunk covers `chunk_steps` consecutive
-    values of it, so it is bounded when (`key`, `order`) is unique.
+    values of it, so it is bounded when (`key`, `order`) is unique.  The
+    columns of `per_key`, which has at most one row per key, are added too.
     """
     chunked = df.withColumn("_sc", F.floor(F.col(order) / F.lit(chunk_steps)))
     local = chunked.withColumn(
@@ -43,11 +47,25 @@ def with_position(df: DataFrame, key: str = "id", order: str = "step", out: str
             Window.partitionBy(key).orderBy("_sc").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0)),
     ).drop("_cnt")
+    if per_key is not None:
+        offsets = offsets.join(per_key, key, "left")
     return (local.join(offsets, [key, "_sc"])
             .withColumn(out, (F.col("_off") + F.col("_rn") - 1).cast("long"))
             .drop("_sc", "_rn", "_off"))
 
 
+def with_key_values(df: DataFrame, per_key: DataFrame, key: str = "id", order: str = "step",
+                    chunk_steps: int = DEFAULT_CHUNK_STEPS) -> DataFrame:
+    """Add the columns of `per_key`, which has at most one row per key, to all rows.
+
+    The values are first copied to the key's chunks, so that the rows are
+    joined, and read by later groupings, in chunks and never by key alone.
+    """
+    chunked = df.withColumn("_sc", F.floor(F.col(order) / F.lit(chunk_steps)))
+    chunks = chunked.select(key, "_sc").distinct().join(per_key, key, "left")
+    return chunked.join(chunks, [key, "_sc"]).drop("_sc")
+
+
 def over_preceding_rows(df: DataFrame, exprs: Mapping[str, Callable[[WindowSpec], Column]],
                         lookback: int, key: str = "id", pos: str = "pos",
                         chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:

@@ -6,8 +6,8 @@ period) and returns one row per subject (`id`), or per subject and a second
 key.
 
 Per-subject statistics are computed with `groupBy` (partial aggregation on the
-map side) and joined back to the rows where a row-level comparison needs them;
-adaptive execution broadcasts that small side or splits a skewed subject.
+map side) and joined back, chunk by chunk, to the rows where a row-level
+comparison needs them, so a long recording is never in one task.
 Order-dependent features use the chunked operators of
 `wristlab.operators.sequence`, and quantiles use the distributed
 `wristlab.operators.quantiles.exact_quantiles`.
@@ -15,18 +15,18 @@ Order-dependent features use the chunked operators of
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wristlab.functions import columns as C
 from wristlab.functions.stats import corrected_kurtosis, corrected_skewness, count_if
 from wristlab.operators.quantiles import approx_quantiles, exact_quantiles
-from wristlab.session import materialize
+from wristlab.session import ensure_checkpoint_dir
 from wristlab.operators.sequence import (DEFAULT_CHUNK_ROWS, DEFAULT_CHUNK_STEPS, over_preceding_rows,
-                                         with_position)
+                                         with_key_values, with_position)
 
 CHANNELS = ("x", "y", "z", "enmo", "anglez")
 ROLLING_ROWS = 12
@@ -47,15 +47,15 @@ def subject_threshold(worn: DataFrame) -> DataFrame:
 
 
 def with_threshold(worn: DataFrame) -> DataFrame:
-    return worn.join(subject_threshold(worn).select("id", "threshold"), "id")
+    return with_key_values(worn, subject_threshold(worn).select("id", "threshold"))
 
 
 def with_sequence(worn: DataFrame, chunk_steps: int = DEFAULT_CHUNK_STEPS,
-                  chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                  chunk_rows: int = DEFAULT_CHUNK_ROWS, per_subject: DataFrame | None = None) -> DataFrame:
     """Add pos (row position in step order), delta (anglez change since the
     previous worn row) and roll_mean (mean m over the row and its 11
-    predecessors, NULL for the first 11 rows)."""
-    positioned = with_position(worn, chunk_steps=chunk_steps)
+    predecessors, NULL for the first 11 rows), and the columns of `per_subject`."""
+    positioned = with_position(worn, chunk_steps=chunk_steps, per_key=per_subject)
     lookback = ROLLING_ROWS - 1
     return over_preceding_rows(positioned, {
         "delta": lambda w: F.col("anglez") - F.lag("anglez").over(w),
@@ -115,8 +115,7 @@ def position_changes(worn: DataFrame, **chunks) -> DataFrame:
 
 def sleep_quality(worn: DataFrame, **chunks) -> DataFrame:
     """Night movement, disruptions above the subject threshold, night light and turns."""
-    seq = with_sequence(worn, **chunks)
-    rows = seq.join(subject_threshold(worn).select("id", "threshold"), "id")
+    rows = with_sequence(worn, per_subject=subject_threshold(worn).select("id", "threshold"), **chunks)
     night = F.col("night")
     out = rows.groupBy("id").agg(
         F.avg(F.when(night, F.col("m"))).alias("sleep_movement_mean"),
@@ -147,7 +146,7 @@ def intensity_shares(worn: DataFrame) -> DataFrame:
 def peaks_per_day(worn: DataFrame) -> DataFrame:
     """Rows above the subject's exact 0.95 quantile of m, per distinct worn day."""
     q = subject_quantiles(worn, {"m": [0.95]})
-    rows = worn.join(q, "id")
+    rows = with_key_values(worn, q)
     return rows.groupBy("id").agg(
         (count_if(F.col("m") > F.col("m_q95")) / F.count_distinct("relative_day"))
         .alias("activity_peaks_per_day"))
@@ -176,15 +175,7 @@ def quantile_entropy(worn: DataFrame) -> DataFrame:
     q = subject_quantiles(worn, {"m": DECILES})
     edges = q.select("id", F.array_distinct(F.array(*[F.col(quantile_name("m", d)) for d in DECILES]))
                      .alias("edges"))
-    rows = worn.select("id", "m").join(edges, "id")
-    interior = F.slice(F.col("edges"), 2, F.greatest(F.size("edges") - 2, F.lit(0)))
-    binned = rows.select("id", F.size(F.filter(interior, lambda e: e < F.col("m"))).alias("bin"))
-    counts = binned.groupBy("id", "bin").agg(F.count(F.lit(1)).alias("c"))
-    # At most ten bins per subject, so this window is small.
-    with_p = counts.withColumn("p", F.col("c") / F.sum("c").over(Window.partitionBy("id")))
-    # Adding 0.0 turns the -0.0 of a single bin into 0.0.
-    return with_p.groupBy("id").agg(
-        (F.lit(0.0) - F.sum(F.col("p") * F.ln(F.col("p")))).alias("movement_entropy"))
+    return _entropy_from_edges(worn, edges)
 
 
 def weekend_contrast(worn: DataFrame) -> DataFrame:
@@ -208,7 +199,7 @@ def wear_stats(distinct: DataFrame) -> DataFrame:
 def light_exposure(worn: DataFrame) -> DataFrame:
     """Bright share (> q0.75), dark share (< q0.25) and light std / mean."""
     q = subject_quantiles(worn, {"light": [0.25, 0.75]})
-    rows = worn.join(q, "id", "left")
+    rows = with_key_values(worn, q)
     light = F.col("light")
     n = F.count(F.lit(1))
     mean, std = F.avg(light), F.stddev_samp(light)
@@ -222,9 +213,8 @@ def light_exposure(worn: DataFrame) -> DataFrame:
 def battery_usage(worn: DataFrame, **chunks) -> DataFrame:
     """Negated battery slope against row position, its std, and share below q0.1."""
     chunk_steps = chunks.get("chunk_steps", DEFAULT_CHUNK_STEPS)
-    rows = with_position(worn, chunk_steps=chunk_steps)
     q = subject_quantiles(worn, {"battery": [0.1]})
-    rows = rows.join(q, "id", "left")
+    rows = with_position(worn, chunk_steps=chunk_steps, per_key=q)
     b = F.col("battery")
     return rows.groupBy("id").agg(
         (-F.regr_slope(b, F.col("pos").cast("double"))).alias("battery_drain_rate"),
@@ -247,27 +237,24 @@ def weekday_regularity(worn: DataFrame) -> DataFrame:
     return per_day.groupBy("id").agg(F.stddev_samp("u").alias("activity_regularity"))
 
 
-def _channels_long(worn: DataFrame, channels: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
-    return worn.select("id", *extra, F.explode(F.array(*[
-        F.struct(F.lit(c).alias("channel"), F.col(c).cast("double").alias("v")) for c in channels
-    ])).alias("_s")).select("id", *extra, "_s.channel", "_s.v")
+def _per_channel(rows: DataFrame, channels: Sequence[str], measures: dict[str, Callable[[str], Column]]) -> DataFrame:
+    """One row per (id, channel): all channels are aggregated side by side, then turned into rows."""
+    wide = rows.groupBy("id").agg(*[
+        F.struct(F.lit(c).alias("channel"), *[f(c).alias(name) for name, f in measures.items()]).alias(f"_{c}")
+        for c in channels])
+    return wide.select("id", F.inline(F.array(*[F.col(f"_{c}") for c in channels])))
 
 
 def shape_moments(worn: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
     """Bias-corrected skewness and excess kurtosis per (id, channel)."""
-    long = _channels_long(worn, channels)
-    return long.groupBy("id", "channel").agg(
-        corrected_skewness("v").alias("skewness"),
-        corrected_kurtosis("v").alias("kurtosis"),
-    )
+    return _per_channel(worn, channels, {"skewness": corrected_skewness, "kurtosis": corrected_kurtosis})
 
 
 def linear_trend(worn: DataFrame, channels: Sequence[str] = CHANNELS, **chunks) -> DataFrame:
     """Least-squares slope of each channel against the worn-row position."""
     rows = with_position(worn, chunk_steps=chunks.get("chunk_steps", DEFAULT_CHUNK_STEPS))
-    long = _channels_long(rows, channels, extra=["pos"])
-    return long.groupBy("id", "channel").agg(
-        F.regr_slope(F.col("v"), F.col("pos").cast("double")).alias("trend"))
+    return _per_channel(rows, channels, {
+        "trend": lambda c: F.regr_slope(F.col(c).cast("double"), F.col("pos").cast("double"))})
 
 
 def direction_changes(worn: DataFrame, **chunks) -> DataFrame:
@@ -279,8 +266,7 @@ def direction_changes(worn: DataFrame, **chunks) -> DataFrame:
 
 def sustained_activity(worn: DataFrame, **chunks) -> DataFrame:
     """Share of rows whose trailing 12-row mean of m exceeds the subject threshold."""
-    seq = with_sequence(worn, **chunks)
-    rows = seq.join(subject_threshold(worn).select("id", "threshold"), "id")
+    rows = with_sequence(worn, per_subject=subject_threshold(worn).select("id", "threshold"), **chunks)
     return rows.groupBy("id").agg(
         (count_if(F.col("roll_mean") > F.col("threshold")) / F.count(F.lit(1)))
         .alias("sustained_activity_periods"))
@@ -321,6 +307,10 @@ FEATURE_COLUMNS = (
     "x_skewness", "x_kurtosis", "x_trend",
 )
 
+# The columns of worn samples that the feature table is made from.
+FEATURE_INPUTS = ("id", "step", "x", "m", "enmo", "anglez", "non_wear", "light", "battery", "weekday", "relative_day",
+                  "hour", "night", "period")
+
 # Whole-number features of the table; every other feature is a double.
 COUNT_FEATURES = ("sleep_disruption_count", "sleep_position_changes", "wear_consistency", "days_monitored")
 FLAG_FEATURES = ("good_sleep_cycle", "peak_activity_hour", "low_activity_hour")
@@ -347,9 +337,10 @@ def subject_features(worn: DataFrame, **chunks) -> DataFrame:
     """
     probs = {"m": [*DECILES, 0.95], "light": [0.25, 0.75], "battery": [0.1]}
     # One small row per subject, read by two branches: written once.
-    q = materialize(subject_quantiles(worn, probs))
-    seq = with_sequence(worn, **chunks)
-    rows = seq.join(subject_threshold(worn).select("id", "threshold"), "id").join(q, "id", "left")
+    ensure_checkpoint_dir(worn.sparkSession)
+    q = subject_quantiles(worn, probs).checkpoint()
+    per_subject = subject_threshold(worn).select("id", "threshold").join(q, "id", "left")
+    rows = with_sequence(worn, per_subject=per_subject, **chunks)
     m, t, night = F.col("m"), F.col("threshold"), F.col("night")
     weekend = C.is_weekend("weekday")
     light, battery = F.col("light"), F.col("battery")
@@ -412,11 +403,13 @@ def distinct_count(rows: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def _entropy_from_edges(worn: DataFrame, edges: DataFrame) -> DataFrame:
-    rows = worn.select("id", "m").join(edges, "id")
+    rows = with_key_values(worn.select("id", "step", "m"), edges)
     interior = F.slice(F.col("edges"), 2, F.greatest(F.size("edges") - 2, F.lit(0)))
     binned = rows.select("id", F.size(F.filter(interior, lambda e: e < F.col("m"))).alias("bin"))
     counts = binned.groupBy("id", "bin").agg(F.count(F.lit(1)).alias("c"))
+    # At most ten bins per subject, so this window is small.
     with_p = counts.withColumn("p", F.col("c") / F.sum("c").over(Window.partitionBy("id")))
+    # Adding 0.0 turns the -0.0 of a single bin into 0.0.
     return with_p.groupBy("id").agg(
         (F.lit(0.0) - F.sum(F.col("p") * F.ln(F.col("p")))).alias("movement_entropy"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wristlab.operators import series
-from wristlab.session import ensure_checkpoint_dir
+from wristlab.session import ensure_checkpoint_dir, shared_copy
 from wristlab.sources import landing
 from wristlab.sources.samples import SAMPLE_COLUMNS, load_samples, worn_samples
 from wristlab.sources.tables import read_table, saved_table
@@ -68,11 +68,13 @@ def subject_feature_refresh(spark: SparkSession, root: str, table: str | None =
     fresh = listing if since is None else listing.where(F.col("uploaded_at").isNull() | (F.col("uploaded_at") > F.lit(since)))
     changed = fresh.select("id").distinct()
     samples = load_samples(spark, root).join(changed, "id", "left_semi")
-    recomputed = series.subject_features(worn_samples(samples))
     table = table or landing.scratch_path(spark, "subject-features")
     current = saved_table(spark, table)
-    merged = recomputed if current is None else current.join(changed, "id", "left_anti").unionByName(recomputed)
     ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint()
+    with shared_copy(worn_samples(samples).select(*series.FEATURE_INPUTS)) as worn:
+        merged = series.subject_features(worn)
+        if current is not None:
+            merged = current.join(changed, "id", "left_anti").unionByName(merged)
+        merged = merged.checkpoint()
     merged.write.mode("overwrite").parquet(table)
     return spark.read.parquet(table)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wristlab.functions import columns as C
 from wristlab.operators import series
+from wristlab.session import shared_copy
 from wristlab.sources.participants import load_participants
 from wristlab.sources.samples import distinct_samples, load_samples, load_worn
 from wristlab.sources.landing import scratch_path
@@ -30,22 +31,22 @@ def activity_threshold(spark: SparkSession, root: str) -> DataFrame:
 
 def sleep_quality(spark: SparkSession, root: str) -> DataFrame:
     """Night-time movement, disruptions, light and position changes per subject."""
-    return series.sleep_quality(load_worn(spark, root, materialize=True))
+    return series.sleep_quality(load_worn(spark, root))
 
 
 def position_changes(spark: SparkSession, root: str) -> DataFrame:
     """Night-time wrist turns per subject, signed as recorded and in absolute terms."""
-    return series.position_changes(load_worn(spark, root, materialize=True))
+    return series.position_changes(load_worn(spark, root))
 
 
 def intensity_shares(spark: SparkSession, root: str) -> DataFrame:
     """Shares of worn time spent sedentary, moderate and vigorous."""
-    return series.intensity_shares(load_worn(spark, root, materialize=True))
+    return series.intensity_shares(load_worn(spark, root))
 
 
 def peaks_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Activity peaks above the subject's 95th percentile per worn day."""
-    return series.peaks_per_day(load_worn(spark, root, materialize=True))
+    return series.peaks_per_day(load_worn(spark, root))
 
 
 def hourly_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +61,7 @@ def circadian_rhythm(spark: SparkSession, root: str) -> DataFrame:
 
 def quantile_entropy(spark: SparkSession, root: str) -> DataFrame:
     """Entropy of movement over each subject's own decile bins."""
-    return series.quantile_entropy(load_worn(spark, root, materialize=True))
+    return series.quantile_entropy(load_worn(spark, root))
 
 
 def weekend_contrast(spark: SparkSession, root: str) -> DataFrame:
@@ -75,17 +76,17 @@ def wear_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def light_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Bright-light share, darkness share and light variation per subject."""
-    return series.light_exposure(load_worn(spark, root, materialize=True))
+    return series.light_exposure(load_worn(spark, root))
 
 
 def battery_usage(spark: SparkSession, root: str) -> DataFrame:
     """Battery drain rate, variability and low-battery share per subject."""
-    return series.battery_usage(load_worn(spark, root, materialize=True))
+    return series.battery_usage(load_worn(spark, root))
 
 
 def coverage(spark: SparkSession, root: str) -> DataFrame:
     """Worn days and active hours per subject."""
-    return series.coverage(load_worn(spark, root, materialize=True))
+    return series.coverage(load_worn(spark, root))
 
 
 def weekday_regularity(spark: SparkSession, root: str) -> DataFrame:
@@ -100,17 +101,17 @@ def shape_moments(spark: SparkSession, root: str) -> DataFrame:
 
 def linear_trend(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares trend of each channel against sample position per subject."""
-    return series.linear_trend(load_worn(spark, root, materialize=True))
+    return series.linear_trend(load_worn(spark, root))
 
 
 def direction_changes(spark: SparkSession, root: str) -> DataFrame:
     """Share of worn samples with a sharp change in wrist angle."""
-    return series.direction_changes(load_worn(spark, root, materialize=True))
+    return series.direction_changes(load_worn(spark, root))
 
 
 def sustained_activity(spark: SparkSession, root: str) -> DataFrame:
     """Share of worn samples inside a sustained bout of activity."""
-    return series.sustained_activity(load_worn(spark, root, materialize=True))
+    return series.sustained_activity(load_worn(spark, root))
 
 
 def daily_distance(spark: SparkSession, root: str) -> DataFrame:
@@ -144,8 +145,9 @@ def sample_time(spark: SparkSession, root: str) -> DataFrame:
 
 def series_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The 49-column per-subject feature table, saved as headered CSV at `out` or in a fresh folder and read back."""
-    features, out = series.subject_features(load_worn(spark, root, materialize=True)), out or scratch_path(spark, "series-features")
-    features.write.mode("overwrite").option("header", True).csv(out)
+    out = out or scratch_path(spark, "series-features")
+    with shared_copy(load_worn(spark, root).select(*series.FEATURE_INPUTS)) as worn:
+        series.subject_features(worn).write.mode("overwrite").option("header", True).csv(out)
     return saved_series_features(spark, out)
 
 

@@ -22,9 +22,9 @@ from wristlab.operators.folds import stratified_folds
 from wristlab.operators.profiling import to_long
 from wristlab.operators.quantiles import exact_quantiles
 from wristlab.plans.participant_jobs import feature_selection, ratio_columns
+from wristlab.plans.series_jobs import saved_series_features, series_features
 from wristlab.session import ensure_checkpoint_dir
 from wristlab.sources.participants import LABEL, labelled, load_participants, load_participants_test
-from wristlab.sources.samples import load_worn
 from wristlab.sources.landing import scratch_path
 from wristlab.sources.tables import TRAIN_ONLY_COLUMNS, read_csv
 
@@ -48,18 +48,15 @@ def feature_rows(participants: DataFrame, features: DataFrame, keep_label: bool)
     return joined.drop(*drop).select("*", C.age_band("age").alias("age_band"), *ratio_columns())
 
 
-def training_frames(spark: SparkSession, root: str, materialize: bool = False
+def training_frames(spark: SparkSession, root: str, features: str | None = None
                     ) -> tuple[DataFrame, DataFrame, list[str], list[str]]:
     """(labelled training rows, test rows, numeric names, categorical names), both projected.
 
-    With `materialize`, the feature table is checkpointed once so that both
-    sides and every later statistics pass reuse it.
+    The series features are read from the table saved at `features`, or
+    computed and saved first, so that no later pass computes them again.
     """
     numeric, categorical = manifest_names(spark, root)
-    features = series.subject_features(load_worn(spark, root, materialize=materialize))
-    if materialize:
-        ensure_checkpoint_dir(spark)
-        features = features.checkpoint()
+    features = saved_series_features(spark, features) if features else series_features(spark, root)
     train = feature_rows(labelled(load_participants(spark, root)), features, keep_label=True)
     test = feature_rows(load_participants_test(spark, root), features, keep_label=False)
     cols = [*categorical, *numeric]
@@ -67,9 +64,9 @@ def training_frames(spark: SparkSession, root: str, materialize: bool = False
             test.select("id", *[F.col(c) for c in cols]), numeric, categorical)
 
 
-def training_table(spark: SparkSession, root: str) -> DataFrame:
+def training_table(spark: SparkSession, root: str, features: str | None = None) -> DataFrame:
     """Labelled participants with their series features, projected onto the manifest."""
-    train, _, _, _ = training_frames(spark, root)
+    train, _, _, _ = training_frames(spark, root, features)
     return train
 
 
@@ -111,23 +108,24 @@ def clean(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
          if fill.get(c) is not None else F.col(c)) for c in numeric])
 
 
-def clean_features(spark: SparkSession, root: str) -> DataFrame:
+def clean_features(spark: SparkSession, root: str, features: str | None = None) -> DataFrame:
     """The cleaned training table: categorical block then numeric block."""
-    train, _, numeric, categorical = training_frames(spark, root)
+    train, _, numeric, categorical = training_frames(spark, root, features)
     return clean(train, numeric, categorical)
 
 
-def _prepared(spark: SparkSession, root: str):
+def _prepared(spark: SparkSession, root: str, features: str | None = None):
     """Cleaned, fold-assigned training rows and test rows, checkpointed once."""
-    train, test, numeric, categorical = training_frames(spark, root, materialize=True)
+    ensure_checkpoint_dir(spark)
+    train, test, numeric, categorical = training_frames(spark, root, features)
     cleaned = clean(train.checkpoint(), numeric, categorical)
     with_folds = stratified_folds(cleaned, LABEL, k=FOLDS, seed=SEED).checkpoint()
     return with_folds, test.checkpoint(), numeric, categorical
 
 
-def cross_validated_training(spark: SparkSession, root: str) -> DataFrame:
+def cross_validated_training(spark: SparkSession, root: str, features: str | None = None) -> DataFrame:
     """Out-of-fold ensemble scores and tuned classes for every labelled participant."""
-    rows, test, numeric, categorical = _prepared(spark, root)
+    rows, test, numeric, categorical = _prepared(spark, root, features)
     cv = models.cross_validate(rows, None, numeric, categorical, folds=FOLDS)
     return cv.oof.select("id", "fold", "sii", "oof_score",
                          ordinal.classes_with_cuts("oof_score", cv.cuts).alias("oof_class"))
@@ -140,13 +138,13 @@ def cross_validation_report(spark: SparkSession, root: str) -> DataFrame:
     return models.fold_kappas(cv, FOLDS)
 
 
-def test_predictions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def test_predictions(spark: SparkSession, root: str, out: str | None = None, features: str | None = None) -> DataFrame:
     """Class of every test participant: fold ensembles averaged, tuned cuts applied.
 
     The predictions are written as headered CSV (id, sii) to `out` or a fresh
     folder, and read back.
     """
-    rows, test, numeric, categorical = _prepared(spark, root)
+    rows, test, numeric, categorical = _prepared(spark, root, features)
     cv = models.cross_validate(rows, test, numeric, categorical, folds=FOLDS)
     mean = cv.test_scores.groupBy("id").agg(F.avg("score").alias("score"))
     ids = test.select("id")

@@ -1,6 +1,6 @@
 """Wrist-sample preparation: typed, de-duplicated and worn-only views.
 
-Devices re-deliver some samples; an exactly repeated row counts once.  NaN
+Devices re-deliver some samples; rows with the same id and step are copies and count once.  NaN
 readings are treated as missing, and float channels are widened to double.
 """
 
@@ -23,8 +23,8 @@ def typed_samples(raw: DataFrame) -> DataFrame:
 
 
 def distinct_samples(raw: DataFrame) -> DataFrame:
-    """One row per distinct delivered sample (every column compared, NaN as NULL)."""
-    return typed_samples(raw).distinct()
+    """One row per delivered sample; only columns that are used later are shuffled."""
+    return typed_samples(raw).dropDuplicates(["id", "step"])
 
 
 def worn_samples(raw: DataFrame) -> DataFrame:
@@ -49,11 +49,6 @@ def load_samples(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "wrist_samples")
 
 
-def load_worn(spark: SparkSession, root: str, materialize: bool = False) -> DataFrame:
-    """The worn-sample view of the table under `root`; with `materialize`, written
-    once so that several branches of a job share it."""
-    worn = worn_samples(load_samples(spark, root))
-    if materialize:
-        from wristlab.session import materialize as write_once
-        worn = write_once(worn)
-    return worn
+def load_worn(spark: SparkSession, root: str) -> DataFrame:
+    """The worn-sample view of the table under `root`."""
+    return worn_samples(load_samples(spark, root))
