@@ -106,6 +106,33 @@ def test_parameter_search_saves_best(spark):
     assert best["depth"] == chosen["depth"] and best["rounds"] == chosen["rounds"]
 
 
+def test_cleaning_is_fitted_without_the_own_fold(spark):
+    """Rows made up for the test: changing a fold's rows never changes how that fold is cleaned or scaled."""
+    rows = [(str(i), i % 3, float(i % 7 and 2 ** (i % 7)), float(i % 5), i % 4) for i in range(60)]
+    def prepared(extreme):
+        changed = [(i, f, extreme if f == 0 else v, m, k) for i, f, v, m, k in rows]
+        df = spark.createDataFrame(changed, "id string, fold int, bmi double, peak_activity_hour double, k int")
+        probe = spark.createDataFrame(rows, df.schema)
+        return [{r["id"]: r["features"] for r in f(probe).collect()}
+                for f in models.fold_preprocessing(df, ["bmi", "peak_activity_hour"], ["k"], 3)]
+    a, b = prepared(1.0), prepared(1e6)
+    assert a[0] == b[0] and a[1] != b[1]
+    # zeros are missing measurements, but an hour of 0 is real: hours run from 0 to 4 and keep their lowest value
+    assert min(v[1] for v in a[0].values()) == 0.0
+    assert min(v[0] for i, v in a[0].items() if rows[int(i)][2] == 0) > 0.0
+
+
+def test_clean_clips_and_replaces_zeros(spark):
+    """Twenty-one values made up for the test, 0 to 19 and 1000: the 5th and 95th percentiles are 1 and 19."""
+    values = [*map(float, range(20)), 1000.0]
+    df = spark.createDataFrame([(str(i), 0, 1, v, 0.0 if i % 2 else 10.0) for i, v in enumerate(values)],
+                               "id string, sii int, k int, wide double, even double")
+    got = {r["id"]: r for r in T.clean(df, ["wide", "even"], ["k"]).collect()}
+    assert got["0"]["wide"] == 1.0 and got["20"]["wide"] == 19.0 and got["7"]["wide"] == 7.0
+    mean = 10.0 * 11 / 21
+    assert abs(got["1"]["even"] - mean) < 1e-12 and got["0"]["even"] == 10.0
+
+
 def test_fold_statistics_ignore_own_fold(spark):
     from wristlab.operators.preprocess import fold_statistics
     # Rows made up for the test: fold 0 holds an extreme value that only other folds may see.

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wristlab.operators.profiling import to_long
@@ -173,3 +173,37 @@ def fold_statistics(rows: DataFrame, fold: str, numeric: Sequence[str], categori
                                  "fold int, column string")
     stats = num_stats.select("fold", "column", "mean", "lo", "hi", "mode").unionByName(cat_stats)
     return grid.join(stats, ["fold", "column"], "left").select("fold", "column", "mean", "lo", "hi", "mode")
+
+
+def cleaning_exprs(rows: DataFrame, numeric: Sequence[str], zero_columns: Sequence[str] | None = None,
+                   ratio: float = DISPERSION_RATIO) -> list[Column]:
+    """Expressions that clean the numeric columns as fitted on `rows`.
+
+    Widely spread columns are clipped to their exact 5th and 95th percentiles;
+    zeros of `zero_columns` (all, if None) become the clipped column's mean.
+    Only these per-column numbers reach the driver.
+    """
+    numeric = list(numeric)
+    if not numeric:
+        return []
+    typed = rows.select("id", *[F.col(c).cast("double").alias(c) for c in numeric])
+    spread = typed.agg(*[F.avg(c).alias(f"m_{i}") for i, c in enumerate(numeric)],
+                       *[F.stddev_samp(c).alias(f"s_{i}") for i, c in enumerate(numeric)]).first()
+    flagged = []
+    for i, c in enumerate(numeric):
+        m, s = spread[f"m_{i}"], spread[f"s_{i}"]
+        if m is not None and s is not None and ((m > 0 and s / m >= ratio) or (m == 0 and s > 0)):
+            flagged.append(c)
+    bounds = {r["column"]: (r["lo"], r["hi"]) for r in quantile_bounds(typed, flagged).collect()} if flagged else {}
+
+    def clipped(c: str) -> Column:
+        v = F.col(c).cast("double")
+        if c not in bounds:
+            return v
+        return F.when(v.isNotNull(), F.least(F.greatest(v, F.lit(bounds[c][0])), F.lit(bounds[c][1])))
+
+    zero_columns = numeric if zero_columns is None else [c for c in numeric if c in set(zero_columns)]
+    means = typed.agg(F.count(F.lit(1)), *[F.avg(clipped(c)).alias(c) for c in zero_columns]).first()
+    fill = {c: means[c] for c in zero_columns if means[c] is not None}
+    return [(F.when(clipped(c) == 0, F.lit(fill[c])).otherwise(clipped(c)) if c in fill else clipped(c)).alias(c)
+            for c in numeric]

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from wristlab.functions import columns as C
 from wristlab.operators import models, ordinal, series
 from wristlab.operators.folds import stratified_folds
-from wristlab.operators.profiling import to_long
-from wristlab.operators.quantiles import exact_quantiles
+from wristlab.operators.preprocess import cleaning_exprs
 from wristlab.plans.participant_jobs import feature_selection, ratio_columns
 from wristlab.plans.series_jobs import saved_series_features, series_features
 from wristlab.session import ensure_checkpoint_dir
@@ -70,42 +69,18 @@ def training_table(spark: SparkSession, root: str, features: str | None = None)
     return train
 
 
-def clean(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
-          ratio: float = 1.5, zero_columns: Sequence[str] | None = None) -> DataFrame:
-    """Cast categories to integers, clip widely spread numerics to their exact
-    5th and 95th percentiles, replace zeros by the (clipped) column mean, and
-    return id, label, categorical block, numeric block.
+def typed_features(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+    """id, label if any, the categorical block as whole numbers and the numeric block as doubles."""
+    return rows.select("id", *[c for c in (LABEL,) if c in rows.columns],
+                       *[F.col(c).cast("long").alias(c) for c in categorical],
+                       *[F.col(c).cast("double").alias(c) for c in numeric])
 
-    Spread, bounds and means are statistics of `rows`; only these per-column
-    numbers reach the driver.
-    """
-    numeric, categorical = list(numeric), list(categorical)
-    typed = rows.select("id", LABEL, *[F.col(c).cast("long").alias(c) for c in categorical],
-                        *[F.col(c).cast("double").alias(c) for c in numeric])
-    spread = typed.agg(*[F.avg(c).alias(f"m_{i}") for i, c in enumerate(numeric)],
-                       *[F.stddev_samp(c).alias(f"s_{i}") for i, c in enumerate(numeric)]).first()
-    flagged = []
-    for i, c in enumerate(numeric):
-        m, s = spread[f"m_{i}"], spread[f"s_{i}"]
-        if m is not None and s is not None and ((m > 0 and s / m >= ratio) or (m == 0 and s > 0)):
-            flagged.append(c)
-    bounds = {}
-    if flagged:
-        q = exact_quantiles(to_long(typed, flagged), ["column"], "value", [0.05, 0.95]).collect()
-        for r in q:
-            bounds.setdefault(r["column"], {})[r["q"]] = r["value"]
-    clipped = typed.select("id", LABEL, *categorical, *[
-        (F.when(F.col(c).isNull(), F.lit(None))
-         .otherwise(F.least(F.greatest(F.col(c), F.lit(bounds[c][0.05])), F.lit(bounds[c][0.95]))).alias(c)
-         if c in bounds else F.col(c)) for c in numeric])
-    zero_columns = numeric if zero_columns is None else list(zero_columns)
-    if not zero_columns:
-        return clipped
-    means = clipped.agg(*[F.avg(c).alias(f"m_{i}") for i, c in enumerate(zero_columns)]).first()
-    fill = {c: means[f"m_{i}"] for i, c in enumerate(zero_columns)}
-    return clipped.select("id", LABEL, *categorical, *[
-        (F.when(F.col(c) == 0, F.lit(fill[c])).otherwise(F.col(c)).alias(c)
-         if fill.get(c) is not None else F.col(c)) for c in numeric])
+
+def clean(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+    """Cast categories to integers, clip widely spread numerics, replace zeros by the
+    column mean, and return id, label, categorical block, numeric block."""
+    typed = typed_features(rows, numeric, categorical)
+    return typed.select("id", LABEL, *categorical, *cleaning_exprs(typed, numeric))
 
 
 def clean_features(spark: SparkSession, root: str, features: str | None = None) -> DataFrame:
@@ -115,18 +90,31 @@ def clean_features(spark: SparkSession, root: str, features: str | None = None)
 
 
 def _prepared(spark: SparkSession, root: str, features: str | None = None):
-    """Cleaned, fold-assigned training rows and test rows, checkpointed once."""
+    """Fold-assigned training rows and test rows, checkpointed once, not yet cleaned."""
     ensure_checkpoint_dir(spark)
     train, test, numeric, categorical = training_frames(spark, root, features)
-    cleaned = clean(train.checkpoint(), numeric, categorical)
-    with_folds = stratified_folds(cleaned, LABEL, k=FOLDS, seed=SEED).checkpoint()
-    return with_folds, test.checkpoint(), numeric, categorical
+    with_folds = stratified_folds(typed_features(train, numeric, categorical), LABEL, k=FOLDS, seed=SEED).checkpoint()
+    return with_folds, typed_features(test, numeric, categorical).checkpoint(), numeric, categorical
+
+
+def _on_all_rows(rows: DataFrame, test: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
+                 ) -> tuple[DataFrame, DataFrame]:
+    """(training rows, test rows) as feature vectors, cleaned and scaled as fitted on all training rows."""
+    rows = rows.withColumns({"fold": F.lit(-1), "label": F.col(LABEL).cast("double")})
+    prepare, = models.fold_preprocessing(rows, numeric, categorical, folds=1)
+    return prepare(rows, "label"), prepare(test)
 
 
-def cross_validated_training(spark: SparkSession, root: str, features: str | None = None) -> DataFrame:
-    """Out-of-fold ensemble scores and tuned classes for every labelled participant."""
+def cross_validated_training(spark: SparkSession, root: str, features: str | None = None,
+                             report: str | None = None) -> DataFrame:
+    """Out-of-fold ensemble scores and tuned classes for every labelled participant.
+
+    The training and validation kappa of every fold is written as JSON to
+    `report` or a fresh folder.
+    """
     rows, test, numeric, categorical = _prepared(spark, root, features)
     cv = models.cross_validate(rows, None, numeric, categorical, folds=FOLDS)
+    models.fold_kappas(cv, FOLDS).write.mode("overwrite").json(report or scratch_path(spark, "fold-kappas"))
     return cv.oof.select("id", "fold", "sii", "oof_score",
                          ordinal.classes_with_cuts("oof_score", cv.cuts).alias("oof_class"))
 
@@ -158,29 +146,20 @@ def test_predictions(spark: SparkSession, root: str, out: str | None = None, fea
 def boosted_regression(spark: SparkSession, root: str, preset: models.Preset = models.ENSEMBLE[0]) -> DataFrame:
     """One boosted-tree regressor fitted on all labelled rows; a score for every test row."""
     rows, test, numeric, categorical = _prepared(spark, root)
-    feats = [*numeric, *categorical]
-    everyone = rows.withColumn("fold", F.lit(-1))
-    stats = models.fold_statistics(everyone, "fold", numeric, categorical, 1).collect()
-    exprs = models.preprocessing_exprs([r.asDict() for r in stats], numeric, categorical)
-    train = models.assemble(rows.select("id", F.col(LABEL).cast("double").alias("label"), *exprs),
-                            feats, ["id", "label"])
+    train, test = _on_all_rows(rows, test, numeric, categorical)
     model = models.fit(preset, train)
-    scored = model.transform(models.assemble(test.select("id", *exprs), feats, ["id"]))
-    return scored.select("id", F.col("prediction").alias("score"))
+    return model.transform(test).select("id", F.col("prediction").alias("score"))
 
 
 def training_curve(spark: SparkSession, root: str, rounds: int = 339) -> DataFrame:
     """Training RMSE after each round of one boosted fit on all labelled rows."""
-    rows, _, numeric, categorical = _prepared(spark, root)
-    feats = [*numeric, *categorical]
-    everyone = rows.withColumn("fold", F.lit(-1))
-    stats = models.fold_statistics(everyone, "fold", numeric, categorical, 1).collect()
-    exprs = models.preprocessing_exprs([r.asDict() for r in stats], numeric, categorical)
-    train = models.assemble(rows.select("id", F.col(LABEL).cast("double").alias("label"), *exprs),
-                            feats, ["id", "label"]).cache()
+    rows, test, numeric, categorical = _prepared(spark, root)
+    train, _ = _on_all_rows(rows, test, numeric, categorical)
+    train = train.cache()
     preset = models.Preset("curve", rounds=rounds, depth=4, learning_rate=0.03, row_share=0.77)
     model = models.fit(preset, train)
     curve = models.training_curve(model, train)
+    train.unpersist()
     return spark.createDataFrame(curve, "round int, rmse double")
 
 
@@ -209,7 +188,8 @@ def sample_trials(spark: SparkSession, n_trials: int, seed: int = SEED) -> DataF
 
 def parameter_search(spark: SparkSession, root: str, n_trials: int = 4, folds: int = 3,
                      out: str | None = None) -> DataFrame:
-    """Score seeded random settings by cross-validated kappa; save the best as JSON.
+    """Score seeded random settings by cross-validated kappa; save the best
+    as JSON to `out` or a fresh folder.
 
     Each trial cross-validates a single boosted model with tuned cuts; the
     result lists every trial with its kappa and marks the best one.
@@ -228,8 +208,7 @@ def parameter_search(spark: SparkSession, root: str, n_trials: int = 4, folds: i
     table = spark.createDataFrame(results, "trial int, rounds int, depth int, learning_rate double, "
                                            "row_share double, qwk double")
     best = max(results, key=lambda r: (r[5] if r[5] is not None else -math.inf, -r[0]))
-    if out is not None:
-        keys = ["rounds", "depth", "learning_rate", "row_share"]
-        spark.createDataFrame([(json.dumps(dict(zip(keys, best[1:5]))),)], "value string") \
-            .coalesce(1).write.mode("overwrite").text(out)
+    keys = ["rounds", "depth", "learning_rate", "row_share"]
+    spark.createDataFrame([(json.dumps(dict(zip(keys, best[1:5]))),)], "value string") \
+        .coalesce(1).write.mode("overwrite").text(out or scratch_path(spark, "best-settings"))
     return table.withColumn("best", F.col("trial") == F.lit(best[0]))
