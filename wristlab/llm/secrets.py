@@ -14,8 +14,9 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 STRING = "[A-Za-z0-9+/_=-]"
 CANDIDATE = f"(?<!{STRING}){STRING}{{20,}}+"
-#: Character classes in order of trial: the strings they hold and the bits a character from which a window is a secret.
-CLASSES = ((r"^[0-9]+$", math.inf), (r"^[0-9A-Fa-f]+$", 3.0), (r"^[A-Za-z/_=-]+$", math.inf), (r"^.+$", 3.7))
+#: Character classes in order of trial: their characters and the bits a character from which a window of them is a secret.
+#: Letters alone need more than mixed characters, as long names in programs come close to random ones.
+CLASSES = (("[0-9]", 2.8), ("[0-9A-Fa-f]", 3.0), ("[A-Za-z/_=-]", 3.8), (".", 3.7))
 #: Strings known to be harmless: placeholders and published checksums.
 ALLOWED = (r"(?i)example|sample|placeholder|dummy|changeme", r"^sha(256|384|512)-", r"(.)\1{7,}")
 
@@ -40,33 +41,38 @@ def _weight(count: Column) -> Column:
     return count * F.log2(F.greatest(count, F.lit(1)))
 
 
-def _dense_stretch(string: Column, least: Column, window: int) -> Column:
-    """(first, last) positions of the windows with at least `least` bits a character, nulls if there are none.
+def _dense_stretch(string: Column, window: int) -> Column:
+    """(first, last) positions of the windows as dense as their character class asks, nulls if there are none.
 
     The window moves one character at a time.  Its character counts and the
     sum of count * log2(count) change only for the character that leaves and
-    the one that enters.
+    the one that enters.  A window is of the first class that had no other
+    character since the window's begin.
     """
-    codes = F.transform(F.split(string, ""), F.ascii)
     none = F.lit(None).cast("int")
     start = F.struct(F.transform(F.sequence(F.lit(0), F.lit(127)), lambda _: F.lit(0)).alias("counts"),
-                     F.lit(0.0).alias("sum"), none.alias("first"), none.alias("last"))
+                     F.lit(0.0).alias("sum"), F.array(*[F.lit(-1) for _ in CLASSES]).alias("others"),
+                     none.alias("first"), none.alias("last"))
 
     def step(state: Column, x: Column) -> Column:
-        counts, gone, come = state["counts"], x["gone"], x["come"]
+        counts, gone, come, char = state["counts"], x["gone"], x["come"], F.char(x["come"])
         held = F.coalesce(F.get(counts, gone), F.lit(0))
         after = F.get(counts, come) - (gone == come).cast("int")
         total = state["sum"] - _weight(held) + _weight(F.greatest(held - 1, F.lit(0))) - _weight(after) + _weight(after + 1)
-        dense = (x["at"] >= window - 1) & (F.lit(math.log2(window)) - total / window >= least)
         begin = x["at"] - (window - 1)
+        others = [F.when(char.rlike(c), state["others"][i]).otherwise(x["at"]) for i, (c, _) in enumerate(CLASSES)]
+        least = F.coalesce(*[F.when(o < begin, F.lit(bits)) for o, (_, bits) in zip(others, CLASSES)])
+        dense = (begin >= 0) & (F.lit(math.log2(window)) - total / window >= least)
         return F.struct(
             F.transform(counts, lambda c, i: c + (i == come).cast("int") - (i == gone).cast("int")).alias("counts"),
-            total.alias("sum"),
+            total.alias("sum"), F.array(*others).alias("others"),
             F.when(dense, F.coalesce(state["first"], begin)).otherwise(state["first"]).alias("first"),
             F.when(dense, begin).otherwise(state["last"]).alias("last"))
 
-    moves = F.transform(codes, lambda c, i: F.struct(
-        c.alias("come"), F.when(i >= window, F.get(codes, i - window)).otherwise(-1).alias("gone"), i.alias("at")))
+    codes = F.transform(F.split(string, ""), F.ascii)
+    leaving = F.slice(F.concat(F.array_repeat(F.lit(-1), window), codes), 1, F.char_length(string))
+    moves = F.transform(F.arrays_zip(codes.alias("come"), leaving.alias("gone")), lambda m, i: F.struct(
+        m["come"].alias("come"), m["gone"].alias("gone"), i.alias("at")))
     return F.aggregate(moves, start, step, lambda s: F.struct(
         s["first"].alias("first"), s["last"].alias("last")))
 
@@ -74,28 +80,27 @@ def _dense_stretch(string: Column, least: Column, window: int) -> Column:
 def _entropy_spans(found: Column, window: int) -> Column:
     allowed = lambda s: F.lit(False) if not ALLOWED else F.greatest(*[s.rlike(a) for a in ALLOWED], F.lit(False))
 
-    def least(s: Column) -> Column:
-        out = F.lit(math.inf)
-        for pattern, bits in reversed(CLASSES):
-            out = F.when(s.rlike(pattern), F.lit(bits)).otherwise(out)
-        return out
-
     def span(x: Column) -> Column:
-        dense = _dense_stretch(x["match"], least(x["match"]), window)
-        return F.transform(F.array(dense), lambda d: F.struct(
-            (x["start"] + d["first"]).alias("start"), (x["start"] + d["last"] + window).alias("end")))[0]
+        def whole(d: Column) -> Column:
+            """The dense stretch with the rest of its key: back to the last equals sign, on to the next or over those at the end."""
+            before = F.substring_index(F.substring(x["match"], F.lit(1), d["first"]), "=", -1)
+            after = F.substring(x["match"], d["last"] + window + 1, F.char_length(x["match"]))
+            rest = F.regexp_extract(after, "^[^=]*+(?:=++$)?", 0)
+            return F.struct((x["start"] + d["first"] - F.char_length(before)).alias("start"),
+                            (x["start"] + d["last"] + window + F.char_length(rest)).alias("end"))
+
+        return F.transform(F.array(_dense_stretch(x["match"], window)), whole)[0]
 
-    return F.filter(F.transform(F.filter(found, lambda x: ~allowed(x["match"]) & (least(x["match"]) < math.inf)), span),
-                    lambda s: s["start"].isNotNull())
+    return F.filter(F.transform(F.filter(found, lambda x: ~allowed(x["match"])), span), lambda s: s["start"].isNotNull())
 
 
 def find_secrets(docs: DataFrame, text_column: str = "text", window: int = 20) -> DataFrame:
     """Add column secret_spans: an array of (start, kind, end) in code points, the end exclusive.
 
     Kinds are numbered as in KINDS.  The first three are matches of fixed
-    patterns.  The fourth covers the windows of `window` characters whose
-    Shannon entropy reaches the bound of their string's character class,
-    unless the string is on the allow-list or a pattern has found the stretch
+    patterns.  The fourth covers the keys that hold a window of `window`
+    characters whose Shannon entropy reaches the bound of its character class,
+    unless the string is on the allow-list or a pattern has found the key
     already.  Spans are ordered by start, then kind.  Null and empty texts
     have none.
     """
