@@ -17,8 +17,12 @@ CANDIDATE = f"(?<!{STRING}){STRING}{{20,}}+"
 #: Character classes in order of trial: their characters and the bits a character from which a window of them is a secret.
 #: Letters alone need more than mixed characters, as long names in programs come close to random ones.
 CLASSES = (("[0-9]", 2.8), ("[0-9A-Fa-f]", 3.0), ("[A-Za-z/_=-]", 3.8), (".", 3.7))
-#: Strings known to be harmless: placeholders and published checksums.
-ALLOWED = (r"(?i)example|sample|placeholder|dummy|changeme", r"^sha(256|384|512)-", r"(.)\1{7,}")
+#: Whole strings known to be harmless: placeholders made of nothing but such words, alphabets, and published checksums.
+ALLOWED = (
+    r"(?i)^(?:(?:access|api|auth|client|here|id|insert|key|my|password|private|public|replace|secret|string|test|the|this|token|"
+    r"user|value|with|your|example|sample|placeholder|dummy|changeme)[/_=-]*+){1,40}[0-9]{0,4}$",
+    r"^(?:abcdefghijklmnopqrstuvwxyz|ABCDEFGHIJKLMNOPQRSTUVWXYZ|0123456789|1234567890|[+/_=-]){1,40}$",
+    r"^(?:sha256-[A-Za-z0-9+/]{43}=|sha384-[A-Za-z0-9+/]{64}|sha512-[A-Za-z0-9+/]{86}==)$")
 
 
 def _found(text: Column, pattern: str) -> Column:
