@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wristlab.llm.words import ragged, text_blocks
 
 SPACE = 0xFF  # stands for the space before a word; no UTF-8 text has this byte
-LONGEST = 32  # longer words are cut into stretches of so many bytes
+RESCALE = 16  # bytes after which the sums of a long stretch are scaled back to about one
 BLOCK_CHARS = 400_000
 BLOCK_PIECES = 200_000
 SLOTS = 22
@@ -78,42 +78,53 @@ class Pieces:
             h = ((h + b + 1) * 0x9E3779B97F4A7C15) & 0xFFFFFFFFFFFFFFFF
         return h
 
-    def lattice(self, flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def lattice(self, flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The pieces that may end at each byte and how likely they are.
 
-        `offsets` are the bytes' places within their stretch.  Returns
-        (rows, pieces, ways): entry rows[i] + k is for the piece of k + 1 bytes
-        that ends at byte i.  `ways` is i plus the share of all ways to
+        `offsets` are the bytes' places within their word.  Returns (begins,
+        pieces, sizes, ways).  Words fall into stretches at the places that no
+        piece crosses, so each can be drawn alone; `begins` are their first
+        bytes.  The other three have an entry for each piece found, by its
+        last byte i and size.  `ways` is i plus the share of all ways to
         byte i that end in a piece up to so long, so it grows over all entries.
         """
-        n, longest = len(flat), min(self.longest, LONGEST)
-        widths = np.minimum(offsets + 1, longest)
-        rows = np.cumsum(widths) - widths
-        pieces, ways = np.full(widths.sum(), -1, np.int32), np.empty(widths.sum())
-        begins, hashes = np.arange(n), np.zeros(n, np.uint64)
-        for k in range(longest):  # hashes of the k + 1 bytes from each place on, as long as they stay in its stretch
-            inside = begins < n - k
-            inside[inside] = offsets[begins[inside] + k] >= k
-            begins = begins[inside]
-            hashes = (hashes[inside] + flat[begins + k].astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        n, found = len(flat), []
+        firsts, hashes = np.arange(n), np.zeros(n, np.uint64)
+        for k in range(self.longest):  # hashes of the k + 1 bytes from each place on, as long as they stay in its word
+            inside = firsts < n - k
+            inside[inside] = offsets[firsts[inside] + k] >= k
+            firsts = firsts[inside]
+            hashes = (hashes[inside] + flat[firsts + k].astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
             at = np.flatnonzero(self.seen[hashes >> np.uint64(64 - SLOTS)])
             place = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
             hit = self.hashes[place] == hashes[at]
-            pieces[rows[begins[at[hit]] + k] + k] = place[hit]
-        order = np.argsort(offsets, kind="stable")
-        total = np.ones(n + 1)  # the last entry is the start of every stretch
-        for at in np.split(order, np.cumsum(np.bincount(offsets))[:-1]) if n else []:
-            sums = np.zeros(len(at))
-            for k in range(widths[at[0]]):
-                piece = pieces[rows[at] + k]
-                found = np.flatnonzero(piece >= 0)
-                start = at[found] - k - 1 if k < offsets[at[0]] else n
-                sums[found] += total[start] * self.weights[piece[found]]
-                ways[rows[at] + k] = sums
-            total[at] = sums
-        ways /= np.repeat(total[:n], widths)
-        ways += np.repeat(np.arange(n), widths)
-        return rows, pieces, ways
+            found.append((firsts[at[hit]] + k, place[hit].astype(np.int32), np.full(hit.sum(), k + 1, np.int32)))
+        ends, pieces, sizes = map(np.concatenate, zip(*found))
+        order = np.argsort(ends, kind="stable")
+        ends, pieces, sizes = ends[order], pieces[order], sizes[order]
+        crossed = np.cumsum(np.bincount(ends - sizes + 2, minlength=n + 1) - np.bincount(ends + 1, minlength=n + 1))
+        begins = np.flatnonzero(crossed[:n] == 0)
+        lengths = np.diff(np.append(begins, n))
+        # the sums of all ways to each byte, after one entry for the start of the stretch
+        stretch = np.repeat(np.arange(len(begins)), lengths)
+        starts, total, shares = begins + np.arange(len(begins)), np.zeros(n + len(begins)), np.empty(len(ends))
+        total[starts] = 1
+        to, depth = ends + stretch[ends] + 1, ends - begins[stretch[ends]]
+        weights, order, live = self.weights[pieces], np.argsort(depth, kind="stable"), np.arange(len(begins))
+        for i, at in enumerate(np.split(order, np.cumsum(np.bincount(depth))[:-1])):
+            shares[at] = total[to[at] - sizes[at]] * weights[at]
+            np.add.at(total, to[at], shares[at])
+            if i % RESCALE == RESCALE - 1:
+                live = live[lengths[live] > i + 1]
+                last = starts[live] + i + 1
+                total[last[:, None] - np.arange(min(self.longest, i + 2))] /= total[last][:, None]
+        first = np.searchsorted(ends, np.arange(n))
+        counts = np.diff(np.append(first, len(ends)))
+        shares /= np.repeat(np.add.reduceat(shares, first), counts)
+        ways = np.cumsum(shares)
+        ways = np.minimum(ways - np.repeat(ways[first] - shares[first], counts), 1) + ends
+        ways[first + counts - 1] = np.arange(1, n + 1)
+        return begins, pieces, sizes, ways
 
     def encode(self, texts: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The piece ids of all texts, one after the other, and their number for each text."""
@@ -123,29 +134,30 @@ class Pieces:
         words, numbers = coded.dictionary, coded.indices.to_numpy(zero_copy_only=False)
         owner = np.repeat(np.arange(len(sizes)), sizes)
         numbers, owner, sizes = numbers[~empty[owner]], owner[~empty[owner]], np.where(empty, 0, sizes)
-        # the bytes of all distinct words, each after its space, in stretches of bounded length
+        # the bytes of all distinct words, each after its space
         flat = np.frombuffer(b"\xff" + b"\xff".join(words.cast(pa.large_binary()).to_pylist()), np.uint8)
-        begins = np.flatnonzero(flat == SPACE)[:len(words)]
-        lengths = np.diff(np.append(begins, len(flat)))
-        within = np.arange(len(flat)) - np.repeat(begins, lengths)
-        parts = -(-lengths // LONGEST)
-        part_ends = np.minimum(ragged(np.zeros(len(parts), np.int64), parts) * LONGEST + LONGEST,
-                               np.repeat(lengths, parts)) + np.repeat(begins, parts) - 1
-        rows, pieces, ways = self.lattice(flat, within % LONGEST)
+        spaces = np.flatnonzero(flat == SPACE)[:len(words)]
+        if not len(spaces):
+            return np.empty(0, np.int32), sizes
+        begins, pieces, lengths, ways = self.lattice(flat, np.arange(len(flat)) - np.repeat(
+            spaces, np.diff(np.append(spaces, len(flat)))))
+        part_ends = np.append(begins[1:], len(flat)) - 1
+        first_parts = np.searchsorted(begins, spaces)
+        parts = np.diff(np.append(first_parts, len(begins)))
         # one draw per stretch, place in the text and piece
-        which = ragged((np.cumsum(parts) - parts)[numbers], parts[numbers])
+        which = ragged(first_parts[numbers], parts[numbers])
         owner = np.repeat(owner, parts[numbers])
         per_text = np.bincount(owner, minlength=len(sizes))
         place = np.arange(len(which)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
         seeds = _mix(keys[owner] + _mix(place.astype(np.uint64)))
-        at, left, active, steps = part_ends[which], (within % LONGEST)[part_ends[which]], np.arange(len(which)), []
+        at, left, active, steps = part_ends[which], (part_ends - begins + 1)[which], np.arange(len(which)), []
         while len(active):
             seeds = _mix(seeds + np.uint64(0x9E3779B97F4A7C15))
             entry = np.searchsorted(ways, at + (seeds >> np.uint64(34)) / float(1 << 30), "right")
-            k = entry - rows[at]
+            size = lengths[entry]
             steps.append((active, self.ids[pieces[entry]]))
-            more = left > k
-            at, left, active, seeds = (at - k - 1)[more], (left - k - 1)[more], active[more], seeds[more]
+            more = left > size
+            at, left, active, seeds = (at - size)[more], (left - size)[more], active[more], seeds[more]
         counts = np.zeros(len(which), np.int64)
         for drawn_by, _ in steps:
             counts[drawn_by] += 1
