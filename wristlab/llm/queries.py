@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wristlab.llm.decontamination import benchmark_leaks
 from wristlab.llm.language_model import learn_and_score
 from wristlab.llm.languages import identify_languages, learn_languages
+from wristlab.llm.mixing import mix_sources, word_count
 from wristlab.llm.pieces import decode_pieces, encode_pieces
 from wristlab.llm.quality import learn_quality, score_quality
 from wristlab.llm.samples import bucket
@@ -18,9 +19,11 @@ from wristlab.llm.secrets import find_secrets, spans_text
 from wristlab.llm.simhash import near_duplicate_groups
 from wristlab.llm.token_files import read_token_documents, write_token_shards
 from wristlab.llm.web_pages import extract_main_text
+from wristlab.llm.whitening import whiten
 from wristlab.session import ensure_checkpoint_dir
 
 KEPT_QUALITY = 0.3
+LONG_DOCUMENT = 1000
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -98,3 +101,26 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = F.filter("secret_spans", lambda s: s["kind"] < 3)
     return found.select("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
                         F.sha2(spans_text(base), 256).alias("base_sha256"), spans_text(F.col("secret_spans")).alias("spans"))
+
+
+def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words that a mix of all sources takes of every document.
+
+    Documents over 1,000 words are drawn less often, by the root of their
+    length, so that a few long texts don't fill a source's share.
+    """
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    preference = F.sqrt(LONG_DOCUMENT / F.greatest("size", F.lit(LONG_DOCUMENT)))
+    return mix_sources(docs, "source", "size", "doc_id", preference).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding, taken on a grid of 1/1024 so that equal ones can be grouped."""
+    on_grid = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    usable = F.forall("embedding", lambda c: c.isNotNull() & (F.abs(c) < float("inf")))
+    rows = _table(spark, tables_dir, "embeddings").where(usable).select("vec_id", on_grid.alias("x"))
+    return whiten(rows, "x", 8).select(
+        "vec_id", F.posexplode("whitened"), "n", "deviation", "explained", "identity_error").select(
+        "vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", F.col("col").alias("whitened"),
+        F.get("explained", F.col("pos")).alias("explained"), "identity_error")
