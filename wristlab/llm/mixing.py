@@ -17,7 +17,7 @@ from wristlab.session import ensure_checkpoint_dir
 
 MAX_COPIES = 3
 PARTS = 64            # parts of a source, so that none is joined or summed in one task
-STEPS = 1 << 16       # steps of the ranking over which running sums are started
+STEPS = 1 << 12       # steps of a source's ranking, at each of which its running sum starts anew
 
 
 def word_count(text: Column) -> Column:
