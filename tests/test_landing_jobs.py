@@ -2,14 +2,16 @@
 
 import os
 import tempfile
+from datetime import timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_root, duck
+from wristlab.operators.reconciliation import reconcile_subjects
 from wristlab.plans import landing_jobs, series_jobs
 from wristlab.plans.reference import reference_sql
-from wristlab.sources import landing
+from wristlab.sources import landing, snapshots
 from wristlab.sources.tables import read_table
 
 
@@ -82,7 +84,7 @@ def test_latest_files_any_batch_order(spark):
     table = fresh("current_files")
     for i in (1, 0, 2):
         landing.upsert_current_files(spark, parts[i], table)
-    assert sorted(map(tuple, spark.read.parquet(table).select(*landing.CURRENT_FILE_COLUMNS, "n_uploads", landing.UPLOAD_IDS)
+    assert sorted(map(tuple, snapshots.current(spark, table).select(*landing.CURRENT_FILE_COLUMNS, "n_uploads", landing.UPLOAD_IDS)
                       .collect())) == whole
 
 
@@ -115,10 +117,10 @@ def test_refresh_keeps_a_table_with_other_columns(spark, tmp_path):
     from pyspark.errors import AnalysisException
     from wristlab.plans.landing_jobs import subject_feature_refresh
     table = str(tmp_path / "features")
-    spark.createDataFrame([("a", 1), ("b", 2)], "id string, other int").write.parquet(table)
+    snapshots.publish(spark.createDataFrame([("a", 1), ("b", 2)], "id string, other int"), table)
     with pytest.raises(AnalysisException):
         subject_feature_refresh(spark, data_root("sf0.001"), table)
-    assert spark.read.parquet(table).count() == 2
+    assert snapshots.current(spark, table).count() == 2
 
 
 def test_schema_alignment_reads_the_files(spark, tmp_path):
@@ -127,3 +129,54 @@ def test_schema_alignment_reads_the_files(spark, tmp_path):
         spark.createDataFrame([], columns).write.parquet(str(tmp_path / f"{name}.parquet"))
     found = {r["column"]: r["kept"] for r in align_schemas(spark, str(tmp_path)).collect()}
     assert found == {"id": True, "new_item": False, "sii": True}
+
+
+def test_a_stopped_write_leaves_the_table_whole(spark, tmp_path):
+    """A new version made from the old one, whose write fails in the middle, changes nothing for readers."""
+    table = str(tmp_path / "table")
+    assert snapshots.current(spark, table) is None
+    first = snapshots.publish(spark.range(10), table)
+    broken = first.repartition(4).select(F.when(F.col("id") == 7, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        snapshots.publish(broken, table)
+    assert snapshots.current(spark, table).count() == 10
+    snapshots.publish(snapshots.current(spark, table).where("id < 3"), table)
+    assert snapshots.current(spark, table).count() == 3 and first.count() == 10
+
+
+def test_refreshed_rows_are_those_uploaded_since(spark, tmp_path):
+    root, table = data_root("sf0.001"), str(tmp_path / "features")
+    uploads = duck(root, "SELECT id, max(coalesce(uploaded_at, TIMESTAMP '9999-01-01')) AS at FROM series_files GROUP BY id")[1]
+    latest = sorted(at.replace(tzinfo=timezone.utc) for _, at in uploads if at.year < 9999)
+    everyone = {r["id"]: r for r in landing_jobs.subject_feature_refresh(spark, root, table).collect()}
+    cutoff = latest[len(latest) // 2]   # the time of an upload, which counts as new
+    fresh_ids = {i for i, at in uploads if at.replace(tzinfo=timezone.utc) >= cutoff}
+    found = {r["id"]: r for r in landing_jobs.subject_feature_refresh_since(spark, root, table, cutoff).collect()}
+    assert set(found) == fresh_ids & set(everyone) and 0 < len(found) < len(everyone)
+    saved = {r["id"]: r for r in snapshots.current(spark, table).collect()}
+    assert set(saved) == set(everyone)
+    assert all(saved[i] == everyone[i] for i in set(everyone) - fresh_ids)
+    assert all(r["wear_time_ratio"] == 1 and r["wear_consistency"] == 1 for r in found.values())
+
+
+def test_subjects_are_traced_through_all_tables(spark):
+    # Subjects made up for the test, one for every status.
+    frame = spark.createDataFrame
+    train, test = frame([("a",), ("b",), ("c",), ("d",), ("e",)], "id string"), frame([("f",), ("a",)], "id string")
+    files = frame([("a", "p1", "train"), ("a", "p1", "train"), ("a", "p2", "test"), ("c", "p3", "test"), ("e", "p4", "train"), ("g", "p5", "train")],
+                  "id string, path string, split string")
+    samples = frame([("a", 1, 0), ("a", 1, 0), ("a", 2, 1), ("d", 1, 0), ("e", 5, 1), ("A", 1, 0)], "id string, step long, non_wear int")
+    assert sorted(map(tuple, reconcile_subjects(train, test, files, samples).collect())) == [
+        ("A", False, False, 0, 1, 1, False, "unknown"), ("a", True, True, 2, 2, 1, False, "usable"),
+        ("b", True, False, 0, 0, 0, False, "no_recording"), ("c", True, False, 1, 0, 0, True, "not_delivered"),
+        ("d", True, False, 0, 1, 1, False, "not_listed"), ("e", True, False, 1, 1, 0, False, "never_worn"),
+        ("f", False, True, 0, 0, 0, False, "no_recording"), ("g", False, False, 1, 0, 0, True, "unknown")]
+
+
+def test_every_subject_is_traced_once(spark):
+    root = data_root("odd")
+    found = landing_jobs.subject_reconciliation(spark, root).collect()
+    ids = duck(root, "SELECT id FROM participants UNION SELECT id FROM participants_test UNION SELECT id FROM series_files "
+                     "UNION SELECT id FROM wrist_samples")[1]
+    assert sorted(r["id"] for r in found) == sorted(i for i, in ids)
+    assert sum(r["n_samples"] for r in found) == duck(root, "SELECT count(*) FROM (SELECT DISTINCT id, step FROM wrist_samples)")[1][0][0]

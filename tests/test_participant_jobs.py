@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_root, duck
+from wristlab.operators.codebook import codebook_counts
+from wristlab.operators.label_audit import audit_labels
 from wristlab.plans import participant_jobs
 from wristlab.plans.reference import reference_sql
 
@@ -128,3 +130,42 @@ def test_pair_correlations_edge_cases(spark):
     got = {(r["a"], r["b"]): (r["r"], r["n"]) for r in correlation_matrix(df, ["a", "b", "c", "d"]).collect()}
     assert got == {("a", "b"): (None, 4), ("a", "c"): (None, 1), ("a", "d"): (-1.0, 2),
                    ("b", "c"): (None, 1), ("b", "d"): (None, 2), ("c", "d"): (None, 1)}
+
+
+def test_answers_are_decoded_and_counted(spark):
+    # Answers and a dictionary made up for the test.
+    frame = spark.createDataFrame
+    dictionary = frame([("s", " season ", "Spring, Summer,", None), ("s", "season", "Spring, Summer,", None), ("z", "zone", "0, 1", "0=Needs work, 1 = a=b"),
+                        ("t", "only_train", "1,2", None), ("x", "gone", "0", None), ("n", "free", None, None)],
+                       "instrument string, field string, field_values string, value_labels string")
+    train = frame([(" SPRING", 1.0, 2, 7.0), ("autumn ", 1.5, None, 7.0), ("", None, 9, 7.0), ("summer", 0.0, 1, 7.0)],
+                  "season string, zone double, only_train int, free double")
+    test = frame([("Spring", 1.0), (None, None)], "season string, zone double")
+    assert sorted(map(tuple, codebook_counts(dictionary, train, test).collect())) == [
+        ("only_train", "1", None, True, 1, None), ("only_train", "2", None, True, 1, None), ("only_train", "9", None, False, 1, None),
+        ("season", "Spring", None, True, 1, 1), ("season", "Summer", None, True, 1, 0), ("season", "autumn", None, False, 1, 0),
+        ("zone", "0", "Needs work", True, 1, 0), ("zone", "1", "a=b", True, 1, 1), ("zone", "1.5", None, False, 1, 0)]
+
+
+def test_counted_answers_add_up(spark):
+    root = data_root("odd")
+    totals = {}
+    for r in participant_jobs.codebook_counts(spark, root).collect():
+        totals[r["field"]] = totals.get(r["field"], 0) + r["n_train"]
+    assert len(totals) == 34
+    for field, n in totals.items():
+        assert n == duck(root, f"SELECT count(*) FROM participants WHERE trim(CAST({field} AS VARCHAR)) <> ''")[1][0][0]
+
+
+def test_labels_are_checked_against_answers(spark):
+    # Answers made up for the test: n items of value v, the others missing or outside 0 to 5.
+    def row(name, n, v, sii, total=None, rest=None):
+        return (name, sii, total, *[v] * n, *[rest] * (20 - n))
+    rows = [row("none", 20, 1, None), row("empty", 0, 0, 2, rest=9), row("low", 20, 1, 1), row("total", 20, 1, 0, 21), row("open", 18, 1, 0, 18),
+            row("wide", 14, 2, 1, rest=-1), row("sure", 20, 4, 3, 80)]
+    items = [f"q{i}" for i in range(20)]
+    people = spark.createDataFrame(rows, "id string, sii int, total int, " + ", ".join(f"{i} int" for i in items))
+    assert [tuple(r) for r in audit_labels(people, items, "sii", "total").collect()] == [
+        ("none", None, 0, 20, 20, 0, 0, "unlabelled"), ("empty", 2, 20, 0, 100, 0, 3, "unsupported"), ("low", 1, 0, 20, 20, 0, 0, "contradicted"),
+        ("total", 0, 0, 20, 20, 0, 0, "contradicted"), ("open", 0, 2, 18, 28, 0, 0, "certain"), ("wide", 1, 6, 28, 58, 0, 2, "uncertain"),
+        ("sure", 3, 0, 80, 80, 3, 3, "certain")]

@@ -98,12 +98,66 @@ def test_training_curve_laws(spark):
 
 def test_parameter_search_saves_best(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="params-"), "best")
-    table = T.parameter_search(spark, data_root("sf0.01"), n_trials=2, folds=2, out=out).collect()
-    assert len(table) == 2 and sum(r["best"] for r in table) == 1
+    table = T.parameter_search(spark, data_root("sf0.01"), n_trials=6, folds=2, rungs=((2, 1), (6, 2)), out=out).collect()
+    assert sorted(r["trial"] for r in table) == list(range(6)) and sum(r["best"] for r in table) == 1
     text = "".join(open(os.path.join(out, f)).read() for f in os.listdir(out) if f.startswith("part-"))
     best = json.loads(text)
     chosen = [r for r in table if r["best"]][0]
-    assert best["depth"] == chosen["depth"] and best["rounds"] == chosen["rounds"]
+    assert {name: chosen[name] for name in best} == best
+    assert chosen["fitted_rounds"] == 6 and sorted(r["fitted_rounds"] for r in table) == [2, 2, 2, 2, 6, 6]
+    assert all((r["qwk"] is not None) <= (r["fitted_rounds"] == 6) and 1 <= r["rounds"] <= r["fitted_rounds"] for r in table)
+
+
+def test_trials_are_drawn_within_their_ranges(spark):
+    trials = T.sample_trials(spark, 400).collect()
+    assert trials == T.sample_trials(spark, 400).collect()
+    for name in T.SETTINGS:
+        for family, space in T.SEARCH_SPACE.items():
+            drawn, (low, high) = [t[name] for t in trials if t["family"] == family], space[name]
+            assert low <= min(drawn) and max(drawn) <= high
+            assert low == high or len(set(drawn)) > 3 and max(drawn) > low + 0.6 * (high - low)
+    with pytest.raises(ValueError):
+        T.sample_trials(spark, 3, families=["linear"])
+
+
+@pytest.fixture(scope="module")
+def planted(spark):
+    """A cross-validation on rows made up for the test: `a` decides the class, `b` is noise and `c` always the same."""
+    rows = [(f"{i:03d}", i % 4, i // 4 % 3, float(i % 4), float(i * 7919 % 101), 5.0, i % 2) for i in range(180)]
+    df = spark.createDataFrame(rows, "id string, sii int, fold int, a double, b double, c double, k int")
+    return models.cross_validate(df, None, ["a", "b", "c"], ["k"], folds=3, presets=[models.Preset("small", 6, 3, 0.1)], weights=[1.0])
+
+
+def test_a_model_cut_back_is_an_earlier_stop(spark, planted):
+    data = planted.vectors[0].where("fold <> 0")
+    short = models.fit(models.Preset("small", 3, 3, 0.1), data)
+    cut = models.first_rounds(planted.models[0][0], 3)
+    scores = lambda m: {r["id"]: r["prediction"] for r in m.transform(planted.vectors[0]).collect()}
+    assert cut.getNumTrees == 3 and scores(cut) == pytest.approx(scores(short))
+
+
+def test_importance_follows_the_planted_feature(planted):
+    found = {r["feature"]: r["importance"] for r in models.permuted_kappas(planted, ["a", "b", "c", "k"]).collect()}
+    assert set(found) == {"a", "b", "c", "k"}
+    assert found["a"] > 0.5 and found["c"] == 0 and abs(found["b"]) < 0.2
+
+
+def test_training_from_saved_features(spark, tmp_path):
+    """The saved model scores alone: the same row gets the same score in any batch, nulls and unknown subjects too."""
+    root, folder = data_root("sf0.1"), str(tmp_path)
+    T.save_training_inputs(spark, root, folder)
+    T.train_saved_model(spark, root, folder, [models.Preset(name, 8, 3, 0.1) for name in "abc"])
+    people, saved = T.load_participants(spark, root), T.saved_series_features(spark, f"{folder}/features")
+    score = lambda rows: {r["id"]: (r["score"], r["sii"]) for r in T.score_with_saved_model(rows, saved, f"{folder}/model").collect()}
+    everyone = score(people)
+    assert len(everyone) == people.count() and all(s == s and c in (0, 1, 2, 3) for s, c in everyone.values())
+    some = people.where("id < '4'").select(*[F.lit(None).cast(t).alias(c) if c.startswith("pciat") else F.col(c) for c, t in people.dtypes])
+    assert score(some.repartition(5)) == {i: s for i, s in everyone.items() if i < "4"}
+    nothing = people.limit(1).select(*[F.lit("nobody").alias(c) if c == "id" else F.lit(None).cast(t).alias(c) for c, t in people.dtypes])
+    assert score(nothing)["nobody"][0] is not None
+    labels = [(r["id"], r["sii"]) for r in people.select("id", "sii").where("sii is not null").collect()]
+    mean = sum(y for _, y in labels) / len(labels)
+    assert sum((everyone[i][0] - y) ** 2 for i, y in labels) < sum((mean - y) ** 2 for _, y in labels)
 
 
 def test_cleaning_is_fitted_without_the_own_fold(spark):

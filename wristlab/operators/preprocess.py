@@ -175,9 +175,14 @@ def fold_statistics(rows: DataFrame, fold: str, numeric: Sequence[str], categori
     return grid.join(stats, ["fold", "column"], "left").select("fold", "column", "mean", "lo", "hi", "mode")
 
 
-def cleaning_exprs(rows: DataFrame, numeric: Sequence[str], zero_columns: Sequence[str] | None = None,
-                   ratio: float = DISPERSION_RATIO) -> list[Column]:
-    """Expressions that clean the numeric columns as fitted on `rows`.
+def number_sql(value: float) -> str:
+    """A double as SQL text that reads back as the same number."""
+    return f"{float(value)!r}D"
+
+
+def cleaning_sql(rows: DataFrame, numeric: Sequence[str], zero_columns: Sequence[str] | None = None,
+                 ratio: float = DISPERSION_RATIO) -> dict[str, str]:
+    """SQL text per numeric column that cleans it as fitted on `rows`.
 
     Widely spread columns are clipped to their exact 5th and 95th percentiles;
     zeros of `zero_columns` (all, if None) become the clipped column's mean.
@@ -185,7 +190,7 @@ def cleaning_exprs(rows: DataFrame, numeric: Sequence[str], zero_columns: Sequen
     """
     numeric = list(numeric)
     if not numeric:
-        return []
+        return {}
     typed = rows.select("id", *[F.col(c).cast("double").alias(c) for c in numeric])
     spread = typed.agg(*[F.avg(c).alias(f"m_{i}") for i, c in enumerate(numeric)],
                        *[F.stddev_samp(c).alias(f"s_{i}") for i, c in enumerate(numeric)]).first()
@@ -196,14 +201,20 @@ def cleaning_exprs(rows: DataFrame, numeric: Sequence[str], zero_columns: Sequen
             flagged.append(c)
     bounds = {r["column"]: (r["lo"], r["hi"]) for r in quantile_bounds(typed, flagged).collect()} if flagged else {}
 
-    def clipped(c: str) -> Column:
-        v = F.col(c).cast("double")
+    def clipped(c: str) -> str:
+        v = f"CAST(`{c}` AS DOUBLE)"
         if c not in bounds:
             return v
-        return F.when(v.isNotNull(), F.least(F.greatest(v, F.lit(bounds[c][0])), F.lit(bounds[c][1])))
+        low, high = map(number_sql, bounds[c])
+        return f"CASE WHEN `{c}` IS NOT NULL THEN least(greatest({v}, {low}), {high}) END"
 
     zero_columns = numeric if zero_columns is None else [c for c in numeric if c in set(zero_columns)]
-    means = typed.agg(F.count(F.lit(1)), *[F.avg(clipped(c)).alias(c) for c in zero_columns]).first()
+    means = typed.agg(F.count(F.lit(1)), *[F.avg(F.expr(clipped(c))).alias(c) for c in zero_columns]).first()
     fill = {c: means[c] for c in zero_columns if means[c] is not None}
-    return [(F.when(clipped(c) == 0, F.lit(fill[c])).otherwise(clipped(c)) if c in fill else clipped(c)).alias(c)
-            for c in numeric]
+    return {c: f"CASE WHEN {clipped(c)} = 0 THEN {number_sql(fill[c])} ELSE {clipped(c)} END" if c in fill else clipped(c)
+            for c in numeric}
+
+
+def cleaning_exprs(rows: DataFrame, numeric: Sequence[str], zero_columns: Sequence[str] | None = None) -> list[Column]:
+    """The expressions of `cleaning_sql` as columns."""
+    return [F.expr(text).alias(c) for c, text in cleaning_sql(rows, numeric, zero_columns).items()]

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wristlab.operators import series
-from wristlab.session import ensure_checkpoint_dir, shared_copy
-from wristlab.sources import landing
+from wristlab.operators.reconciliation import reconcile_subjects
+from wristlab.session import shared_copy
+from wristlab.sources import landing, snapshots
 from wristlab.sources.samples import SAMPLE_COLUMNS, load_samples, worn_samples
-from wristlab.sources.tables import read_table, saved_table
+from wristlab.sources.tables import read_table
+
+NEW_SINCE = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 
 def clean_samples(spark: SparkSession, root: str, out: str | None = None,
@@ -48,33 +53,45 @@ def series_ids(spark: SparkSession, root: str) -> DataFrame:
 def latest_series_files(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """The current-files table: the latest upload of each path and its upload count.
 
-    The listing is merged into the parquet table at `table`, or into a new one.
+    The listing is merged into the saved table at `table`, or into a new one.
     """
     listing = read_table(spark, root, "series_files")
     return landing.upsert_current_files(spark, listing, table or landing.scratch_path(spark, "current-files"))
 
 
-def subject_feature_refresh(spark: SparkSession, root: str, table: str | None = None,
-                            since=None) -> DataFrame:
-    """Recompute series features for subjects with uploads after `since` and upsert them.
-
-    Subjects with an upload later than `since` (or every listed subject when
-    `since` is None) are recomputed from their samples; rows of other subjects
-    are kept from the feature table at `table`, to which the refreshed table is
-    written back; without `table` a new one is made.  An upload without a time
-    counts as new.  A saved table with other columns is an error.
-    """
+def _refresh(spark: SparkSession, root: str, table: str | None, since: datetime | None) -> tuple[DataFrame, DataFrame]:
+    """Recompute the features of subjects with new uploads and publish them in `table`: (its new version, the subjects)."""
     listing = read_table(spark, root, "series_files")
-    fresh = listing if since is None else listing.where(F.col("uploaded_at").isNull() | (F.col("uploaded_at") > F.lit(since)))
-    changed = fresh.select("id").distinct()
+    new = F.lit(True) if since is None else F.col("uploaded_at").isNull() | (F.col("uploaded_at") >= F.lit(since))
+    changed = listing.where(new).select("id").distinct()
     samples = load_samples(spark, root).join(changed, "id", "left_semi")
     table = table or landing.scratch_path(spark, "subject-features")
-    current = saved_table(spark, table)
-    ensure_checkpoint_dir(spark)
+    current = snapshots.current(spark, table)
     with shared_copy(worn_samples(samples).select(*series.FEATURE_INPUTS)) as worn:
         merged = series.subject_features(worn)
         if current is not None:
             merged = current.join(changed, "id", "left_anti").unionByName(merged)
-        merged = merged.checkpoint()
-    merged.write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+        return snapshots.publish(merged, table), changed
+
+
+def subject_feature_refresh(spark: SparkSession, root: str, table: str | None = None, since: datetime | None = None) -> DataFrame:
+    """Recompute series features for subjects with uploads at or after `since` and upsert them.
+
+    Subjects with such an upload (or every listed subject when `since` is None)
+    are recomputed from all their samples; rows of other subjects are kept from
+    the feature table at `table`, of which the result is the new version; without
+    `table` a new one is made.  An upload without a time counts as new.  A saved
+    table with other columns is an error.
+    """
+    return _refresh(spark, root, table, since)[0]
+
+
+def subject_feature_refresh_since(spark: SparkSession, root: str, table: str | None = None, since: datetime = NEW_SINCE) -> DataFrame:
+    """The refreshed rows alone: features of the subjects with an upload at or after `since`, upserted into `table`."""
+    saved, changed = _refresh(spark, root, table, since)
+    return saved.join(changed, "id", "left_semi")
+
+
+def subject_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Where each subject is known, and why it has or lacks series features."""
+    return reconcile_subjects(*[read_table(spark, root, name) for name in ("participants", "participants_test", "series_files", "wrist_samples")])

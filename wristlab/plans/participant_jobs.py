@@ -2,7 +2,7 @@
 
 Each job takes a SparkSession and the folder holding the input tables and
 returns a DataFrame.  Jobs that persist a result take the output path as an
-extra argument and write only when it is given.
+extra argument and write to a fresh folder without it.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from wristlab.functions import columns as C
 from wristlab.operators import neighbours, preprocess, profiling, selection
+from wristlab.operators.codebook import codebook_counts as count_codes
 from wristlab.operators.folds import stratified_folds as assign_folds
+from wristlab.operators.label_audit import audit_labels
 from wristlab.operators.quantiles import approx_quantiles
 from wristlab.sources.participants import (CATEGORICAL_COLUMNS, LABEL, SCORE, double_columns, labelled,
                                            load_combined, load_participants, load_participants_test,
@@ -20,6 +22,8 @@ from wristlab.sources.participants import (CATEGORICAL_COLUMNS, LABEL, SCORE, do
 from wristlab.sources.landing import scratch_path
 from wristlab.sources.tables import SEASON_COLUMNS, column_names, read_table
 
+QUESTIONNAIRE = tuple(f"pciat_{i:02d}" for i in range(1, 21))
+
 
 def _both(spark: SparkSession, root: str) -> DataFrame:
     train = load_participants(spark, root).withColumn("split", F.lit("train"))
@@ -227,3 +231,13 @@ def feature_selection(spark: SparkSession, root: str, manifest_path: str | None
     manifest = selection.select_features(roles, missing, corr)
     selection.write_manifest(manifest, manifest_path or scratch_path(spark, "manifest"))
     return manifest
+
+
+def codebook_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Coded participant answers decoded by the data dictionary and counted, values that it doesn't allow included."""
+    return count_codes(read_table(spark, root, "data_dictionary"), load_participants(spark, root), load_participants_test(spark, root))
+
+
+def label_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each participant's impairment class agrees with the questionnaire answers."""
+    return audit_labels(load_participants(spark, root), QUESTIONNAIRE, LABEL, SCORE)

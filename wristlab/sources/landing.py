@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wristlab.session import ensure_checkpoint_dir
+from wristlab.sources import snapshots
 from wristlab.sources.samples import typed_samples
-from wristlab.sources.tables import saved_table
 
 NS_PER_DAY = 86_400_000_000_000
 
@@ -105,12 +105,5 @@ def merge_latest_files(current: DataFrame | None, uploads: DataFrame) -> DataFra
 
 
 def upsert_current_files(spark: SparkSession, uploads: DataFrame, table: str) -> DataFrame:
-    """Merge `uploads` into the parquet table at `table` and rewrite it.
-
-    The merged result is checkpointed before the overwrite, so the rewrite no
-    longer reads the files it replaces.
-    """
-    ensure_checkpoint_dir(spark)
-    merged = merge_latest_files(saved_table(spark, table), uploads).checkpoint()
-    merged.write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table).drop(UPLOAD_IDS)
+    """Merge `uploads` into the saved table at `table` and publish the result as its new version."""
+    return snapshots.publish(merge_latest_files(snapshots.current(spark, table), uploads), table).drop(UPLOAD_IDS)
