@@ -1,5 +1,7 @@
 """Series jobs against their plain-SQL statements on the sample tables."""
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,22 +80,21 @@ def close(a, b):
 
 
 def test_small_chunks_give_the_same_sequence_features(spark):
-    """Chunk boundaries (many per subject) must not change ordered features."""
+    """Chunk boundaries (many per subject, some chunks shorter than the trailing mean) must not change ordered features."""
     from wristlab.operators import series
-    from wristlab.sources.samples import load_worn
+    from wristlab.sources.samples import chunked_samples, load_samples, load_worn
     worn = load_worn(spark, data_root("odd"))
-    tiny = {"chunk_steps": 997, "chunk_rows": 13}
-    for fn in (series.position_changes, series.sustained_activity, series.direction_changes,
-               series.battery_usage):
+    for fn, steps in product((series.position_changes, series.sustained_activity, series.direction_changes,
+                              series.battery_usage), (997, 13, 5)):
         a = sorted(map(tuple, fn(worn).collect()))
-        b = sorted(map(tuple, fn(worn, **tiny).collect()))
+        b = sorted(map(tuple, fn(worn, chunk_steps=steps).collect()))
         assert len(a) == len(b)
         for x, y in zip(a, b):
             assert all(close(u, v) if isinstance(u, float) else u == v for u, v in zip(x, y)), (fn, x, y)
-    a = sorted(map(tuple, series.longest_wear_streak(worn.drop("m", "hour", "night", "period")).collect()))
-    b = sorted(map(tuple, series.longest_wear_streak(worn.drop("m", "hour", "night", "period"),
-                                                     chunk_steps=997).collect()))
-    assert a == b
+    samples = load_samples(spark, data_root("odd"))
+    a, *others = [sorted(map(tuple, series.longest_wear_streak(chunked_samples(samples, steps)).collect()))
+                  for steps in (1 << 20, 997, 13, 5)]
+    assert all(b == a for b in others)
 
 
 def test_series_features_saved_as_csv(spark):

@@ -11,21 +11,19 @@ split each subject into bounded chunks instead:
   row number inside the chunk.
 * `with_key_values` adds per-subject values, such as thresholds, to a subject's
   rows chunk by chunk.
-* `over_preceding_rows` evaluates window expressions that look back a fixed
-  number of rows (lag, trailing means).  Rows are cut into position chunks and
-  the last `lookback` rows of each chunk are copied into the next one as
-  context, so every row sees its predecessors within one bounded partition.
+* `with_chunk_history` hands each chunk the row count and the last few rows of
+  the chunks before it, so that values which look back over a fixed number of
+  rows (lags, trailing means) can be completed at the beginning of a chunk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_STEPS = 1 << 20
-DEFAULT_CHUNK_ROWS = 1 << 20
 
 
 def with_position(df: DataFrame, key: str = "id", order: str = "step", out: str = "pos",
@@ -66,23 +64,24 @@ def with_key_values(df: DataFrame, per_key: DataFrame, key: str = "id", order: s
     return chunked.join(chunks, [key, "_sc"]).drop("_sc")
 
 
-def over_preceding_rows(df: DataFrame, exprs: Mapping[str, Callable[[WindowSpec], Column]],
-                        lookback: int, key: str = "id", pos: str = "pos",
-                        chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Add columns computed by window expressions that see at most `lookback` earlier rows.
+def with_chunk_history(rows: DataFrame, history: Sequence[str], lookback: int, key: str = "id", chunk: str = "chunk",
+                       row: str = "chunk_row", at_end: str = "chunk_end", per_key: DataFrame | None = None) -> DataFrame:
+    """Add what came before a row's chunk: `rows_before` and `last_before`.
 
-    `exprs` maps an output name to a function of the ordered window spec,
-    e.g. `lambda w: F.lag("anglez").over(w)`.  `pos` must be a 0-based,
-    gap-free row position within `key` (see `with_position`).
+    `rows_before` counts the key's rows in earlier chunks.  `last_before` holds
+    the `history` columns of the last `lookback` of them as structs, the nearest first.
+    `row` numbers the rows of a chunk from 0, and `at_end` marks its last
+    `lookback` rows, from which alone each chunk is summed up.  The columns of
+    `per_key`, which has at most one row per key, are added too.
     """
-    if chunk_rows <= lookback:
-        raise ValueError("chunk_rows must exceed lookback")
-    base = df.withColumn("_pc", F.floor(F.col(pos) / F.lit(chunk_rows))).withColumn("_ctx", F.lit(False))
-    context = (base.where(F.pmod(F.col(pos), F.lit(chunk_rows)) >= chunk_rows - lookback)
-               .withColumn("_pc", F.col("_pc") + 1)
-               .withColumn("_ctx", F.lit(True)))
-    w = Window.partitionBy(key, "_pc").orderBy(pos)
-    both = base.unionByName(context)
-    return (both.withColumns({name: fn(w) for name, fn in exprs.items()})
-            .where(~F.col("_ctx"))
-            .drop("_pc", "_ctx"))
+    ends = rows.where(F.col(at_end)).groupBy(key, chunk).agg(
+        (F.max(row) + 1).alias("_rows"), F.sort_array(F.collect_list(F.struct(row, *history))).alias("_last"))
+    order = Window.partitionBy(key).orderBy(chunk)
+    chunks = ends.select(
+        key, chunk,
+        F.coalesce(F.sum("_rows").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("rows_before"),
+        # every chunk has a row, so `lookback` chunks hold enough of them
+        F.slice(F.reverse(F.flatten(F.collect_list("_last").over(order.rowsBetween(-lookback, -1)))), 1, lookback).alias("last_before"))
+    if per_key is not None:
+        chunks = chunks.join(per_key, key, "left")
+    return rows.join(chunks, [key, chunk])

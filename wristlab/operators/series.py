@@ -8,8 +8,8 @@ key.
 Per-subject statistics are computed with `groupBy` (partial aggregation on the
 map side) and joined back, chunk by chunk, to the rows where a row-level
 comparison needs them, so a long recording is never in one task.
-Order-dependent features use the chunked operators of
-`wristlab.operators.sequence`, and quantiles use the distributed
+Order-dependent features work inside chunks of steps and carry the end of each
+chunk over to the next (`wristlab.operators.sequence`), and quantiles use the distributed
 `wristlab.operators.quantiles.exact_quantiles`.
 """
 
@@ -25,8 +25,7 @@ from wristlab.functions import columns as C
 from wristlab.functions.stats import corrected_kurtosis, corrected_skewness, count_if
 from wristlab.operators.quantiles import approx_quantiles, exact_quantiles
 from wristlab.session import ensure_checkpoint_dir
-from wristlab.operators.sequence import (DEFAULT_CHUNK_ROWS, DEFAULT_CHUNK_STEPS, over_preceding_rows,
-                                         with_key_values, with_position)
+from wristlab.operators.sequence import with_chunk_history, with_key_values
 
 CHANNELS = ("x", "y", "z", "enmo", "anglez")
 ROLLING_ROWS = 12
@@ -50,19 +49,45 @@ def with_threshold(worn: DataFrame) -> DataFrame:
     return with_key_values(worn, subject_threshold(worn).select("id", "threshold"))
 
 
-def with_sequence(worn: DataFrame, chunk_steps: int = DEFAULT_CHUNK_STEPS,
-                  chunk_rows: int = DEFAULT_CHUNK_ROWS, per_subject: DataFrame | None = None) -> DataFrame:
+def in_step_order(worn: DataFrame, chunk_steps: int | None = None) -> DataFrame:
+    """Add what the rows of a chunk tell about each other, in step order.
+
+    These are chunk_row (from 0), chunk_end (one of the last 11 rows), delta
+    (anglez change since the previous row), and the sum and count of m over
+    the row and its 11 predecessors.  `with_sequence` completes them across chunks.
+    With `chunk_steps`, chunks of that size replace those of the rows.
+    """
+    if chunk_steps is not None:
+        worn = worn.withColumn("chunk", F.floor(F.col("step") / F.lit(chunk_steps)))
+    w = Window.partitionBy("id", "chunk").orderBy("step")
+    trailing = w.rowsBetween(1 - ROLLING_ROWS, 0)
+    return worn.withColumns({
+        "chunk_row": F.row_number().over(w) - 1,
+        "chunk_end": F.lead("step", ROLLING_ROWS - 1).over(w).isNull(),
+        "delta": F.col("anglez") - F.lag("anglez").over(w),
+        "m_sum": F.sum("m").over(trailing),
+        "m_count": F.count("m").over(trailing)})
+
+
+def with_sequence(worn: DataFrame, chunk_steps: int | None = None, per_subject: DataFrame | None = None) -> DataFrame:
     """Add pos (row position in step order), delta (anglez change since the
     previous worn row) and roll_mean (mean m over the row and its 11
-    predecessors, NULL for the first 11 rows), and the columns of `per_subject`."""
-    positioned = with_position(worn, chunk_steps=chunk_steps, per_key=per_subject)
+    predecessors, NULL for the first 11 rows), and the columns of `per_subject`.
+
+    `worn` may come from `in_step_order` already, best as a saved copy."""
+    rows = worn if "chunk_row" in worn.columns else in_step_order(worn, chunk_steps)
     lookback = ROLLING_ROWS - 1
-    return over_preceding_rows(positioned, {
-        "delta": lambda w: F.col("anglez") - F.lag("anglez").over(w),
-        "roll_mean": lambda w: F.when(
-            F.col("pos") >= lookback,
-            F.avg("m").over(w.rowsBetween(-lookback, 0))),
-    }, lookback=lookback, chunk_rows=chunk_rows)
+    rows = with_chunk_history(rows, ["m", "anglez"], lookback, per_key=per_subject)
+    row, pos = F.col("chunk_row"), F.col("rows_before") + F.col("chunk_row")
+    # the rows of earlier chunks that the trailing mean still covers
+    before = F.filter(F.slice("last_before", F.lit(1), F.greatest(lookback - row, F.lit(0))), lambda r: r["m"].isNotNull())
+    total = F.aggregate(before, F.coalesce("m_sum", F.lit(0.0)), lambda s, r: s + r["m"])
+    return rows.withColumns({
+        "pos": pos.cast("long"),
+        "delta": F.when(row == 0, F.col("anglez") - F.get("last_before", F.lit(0))["anglez"]).otherwise(F.col("delta")),
+        "roll_mean": F.when(row >= lookback, F.try_divide("m_sum", "m_count")).when(
+            pos >= lookback, F.try_divide(total, F.col("m_count") + F.size(before))),
+    }).drop("rows_before", "last_before", "chunk_row", "chunk_end", "m_sum", "m_count")
 
 
 def subject_quantiles(worn: DataFrame, channel_probs: dict[str, Sequence[float]]) -> DataFrame:
@@ -173,9 +198,8 @@ def circadian_rhythm(worn: DataFrame) -> DataFrame:
 def quantile_entropy(worn: DataFrame) -> DataFrame:
     """Entropy of m over the subject's own decile bins (merged where edges coincide)."""
     q = subject_quantiles(worn, {"m": DECILES})
-    edges = q.select("id", F.array_distinct(F.array(*[F.col(quantile_name("m", d)) for d in DECILES]))
-                     .alias("edges"))
-    return _entropy_from_edges(worn, edges)
+    rows = with_key_values(worn.select("id", "step", "m"), q).withColumn("bin", decile_bin())
+    return rows.groupBy("id").agg(bin_entropy("bin").alias("movement_entropy"))
 
 
 def weekend_contrast(worn: DataFrame) -> DataFrame:
@@ -212,9 +236,7 @@ def light_exposure(worn: DataFrame) -> DataFrame:
 
 def battery_usage(worn: DataFrame, **chunks) -> DataFrame:
     """Negated battery slope against row position, its std, and share below q0.1."""
-    chunk_steps = chunks.get("chunk_steps", DEFAULT_CHUNK_STEPS)
-    q = subject_quantiles(worn, {"battery": [0.1]})
-    rows = with_position(worn, chunk_steps=chunk_steps, per_key=q)
+    rows = with_sequence(worn, per_subject=subject_quantiles(worn, {"battery": [0.1]}), **chunks)
     b = F.col("battery")
     return rows.groupBy("id").agg(
         (-F.regr_slope(b, F.col("pos").cast("double"))).alias("battery_drain_rate"),
@@ -252,7 +274,7 @@ def shape_moments(worn: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFr
 
 def linear_trend(worn: DataFrame, channels: Sequence[str] = CHANNELS, **chunks) -> DataFrame:
     """Least-squares slope of each channel against the worn-row position."""
-    rows = with_position(worn, chunk_steps=chunks.get("chunk_steps", DEFAULT_CHUNK_STEPS))
+    rows = with_sequence(worn, **chunks)
     return _per_channel(rows, channels, {
         "trend": lambda c: F.regr_slope(F.col(c).cast("double"), F.col("pos").cast("double"))})
 
@@ -308,7 +330,7 @@ FEATURE_COLUMNS = (
 )
 
 # The columns of worn samples that the feature table is made from.
-FEATURE_INPUTS = ("id", "step", "x", "m", "enmo", "anglez", "non_wear", "light", "battery", "weekday", "relative_day",
+FEATURE_INPUTS = ("id", "chunk", "step", "x", "m", "enmo", "anglez", "non_wear", "light", "battery", "weekday", "relative_day",
                   "hour", "night", "period")
 
 # Whole-number features of the table; every other feature is a double.
@@ -329,10 +351,11 @@ def feature_schema() -> T.StructType:
 def subject_features(worn: DataFrame, **chunks) -> DataFrame:
     """The whole per-subject feature table (id plus FEATURE_COLUMNS).
 
-    One ordered pass adds position, angle change and the trailing mean; the
-    subject threshold and quantiles are joined on; a single wide aggregate
-    computes most features.  Hourly, weekday and decile-bin features need a
-    second grouping level and are joined by id.  Wear statistics are taken
+    `worn` is read several times, so it should be a saved copy, best in step
+    order (`in_step_order`).  The subject threshold, the quantiles and the end
+    of the chunk before are joined to the rows once; a single wide aggregate
+    computes most features.  Hourly and weekday features need a second
+    grouping level and are joined by id.  Wear statistics are taken
     over worn rows, as the feature table has always done (1.0 and 1).
     """
     probs = {"m": [*DECILES, 0.95], "light": [0.25, 0.75], "battery": [0.1]}
@@ -340,7 +363,7 @@ def subject_features(worn: DataFrame, **chunks) -> DataFrame:
     ensure_checkpoint_dir(worn.sparkSession)
     q = subject_quantiles(worn, probs).checkpoint()
     per_subject = subject_threshold(worn).select("id", "threshold").join(q, "id", "left")
-    rows = with_sequence(worn, per_subject=per_subject, **chunks)
+    rows = with_sequence(worn, per_subject=per_subject, **chunks).withColumn("bin", decile_bin())
     m, t, night = F.col("m"), F.col("threshold"), F.col("night")
     weekend = C.is_weekend("weekday")
     light, battery = F.col("light"), F.col("battery")
@@ -378,6 +401,7 @@ def subject_features(worn: DataFrame, **chunks) -> DataFrame:
         corrected_skewness("x").alias("x_skewness"),
         corrected_kurtosis("x").alias("x_kurtosis"),
         F.regr_slope(F.col("x"), pos).alias("x_trend"),
+        bin_entropy("bin").alias("movement_entropy"),
     ]
     # Distinct counts come from their own narrow aggregates: two distinct
     # columns inside the wide aggregate would make Spark copy every wide row
@@ -388,11 +412,8 @@ def subject_features(worn: DataFrame, **chunks) -> DataFrame:
             .withColumn("activity_peaks_per_day", F.col("_peaks") / F.col("days_monitored"))
             .withColumn("good_sleep_cycle",
                         F.when(F.col("light_exposure_during_sleep") < DARK_NIGHT_LUX, 1).otherwise(0)))
-    edges = q.select("id", F.array_distinct(F.array(*[F.col(quantile_name("m", d)) for d in DECILES])).alias("edges"))
-    entropy = _entropy_from_edges(worn, edges)
     out = (main.join(circadian_rhythm(worn), "id", "left")
-           .join(weekday_regularity(worn), "id", "left")
-           .join(entropy, "id", "left"))
+           .join(weekday_regularity(worn), "id", "left"))
     return out.select("id", *FEATURE_COLUMNS)
 
 
@@ -402,16 +423,17 @@ def distinct_count(rows: DataFrame, column: str, name: str) -> DataFrame:
             .groupBy("id").agg(F.coalesce(F.count(column), F.lit(0)).alias(name)))
 
 
-def _entropy_from_edges(worn: DataFrame, edges: DataFrame) -> DataFrame:
-    rows = with_key_values(worn.select("id", "step", "m"), edges)
-    interior = F.slice(F.col("edges"), 2, F.greatest(F.size("edges") - 2, F.lit(0)))
-    binned = rows.select("id", F.size(F.filter(interior, lambda e: e < F.col("m"))).alias("bin"))
-    counts = binned.groupBy("id", "bin").agg(F.count(F.lit(1)).alias("c"))
-    # At most ten bins per subject, so this window is small.
-    with_p = counts.withColumn("p", F.col("c") / F.sum("c").over(Window.partitionBy("id")))
-    # Adding 0.0 turns the -0.0 of a single bin into 0.0.
-    return with_p.groupBy("id").agg(
-        (F.lit(0.0) - F.sum(F.col("p") * F.ln(F.col("p")))).alias("movement_entropy"))
+def decile_bin() -> Column:
+    """The bin of m between the subject's distinct inner deciles, from 0."""
+    edges = F.array_distinct(F.array(*[F.col(quantile_name("m", d)) for d in DECILES]))
+    return F.size(F.filter(F.slice(edges, 2, F.greatest(F.size(edges) - 2, F.lit(0))), lambda e: e < F.col("m")))
+
+
+def bin_entropy(column: str) -> Column:
+    """Entropy of the rows over the bins of `column`, as an aggregate; 0 for a single bin."""
+    counts = F.array(*[count_if(F.col(column) == i) for i in range(len(DECILES) - 1)])
+    share = lambda c: c / F.count(column)
+    return F.aggregate(F.filter(counts, lambda c: c > 0), F.lit(0.0), lambda total, c: total - share(c) * F.ln(share(c)))
 
 
 def positional_names(features: DataFrame) -> DataFrame:
@@ -419,22 +441,31 @@ def positional_names(features: DataFrame) -> DataFrame:
     return features.select(*[F.col(c).alias(f"stat_{i}") for i, c in enumerate(FEATURE_COLUMNS)], "id")
 
 
-def longest_wear_streak(distinct: DataFrame, **chunks) -> DataFrame:
+def longest_wear_streak(distinct: DataFrame) -> DataFrame:
     """Longest run of consecutive worn rows (in step order, gaps ignored); 0 when never worn.
 
-    Runs are found with two positions: a worn row's position among all rows
-    minus its position among worn rows is constant within a run.
+    Takes `wristlab.sources.samples.chunked_samples`.  Each chunk is summed up by its row count, its
+    longest run and the runs open at its two ends; folding these in step order joins runs across chunks.
     """
-    chunk_steps = chunks.get("chunk_steps", DEFAULT_CHUNK_STEPS)
-    everyone = with_position(distinct.select("id", "step", "non_wear"), out="pos_all", chunk_steps=chunk_steps)
-    worn = with_position(everyone.where(F.col("non_wear") == 0), order="pos_all", out="pos_worn",
-                         chunk_steps=chunk_steps)
-    runs = (worn.groupBy("id", (F.col("pos_all") - F.col("pos_worn")).alias("run"))
-            .agg(F.count(F.lit(1)).alias("length")))
-    longest = runs.groupBy("id").agg(F.max("length").alias("longest_wear_streak"))
-    ids = distinct.select("id").distinct()
-    return ids.join(longest, "id", "left").select(
-        "id", F.coalesce("longest_wear_streak", F.lit(0)).cast("long").alias("longest_wear_streak"))
+    w = Window.partitionBy("id", "chunk").orderBy("step")
+    worn = F.coalesce(F.col("non_wear") == 0, F.lit(False))
+    # rows that are not worn count up, so the worn rows of one run share a number
+    rows = distinct.select("id", "chunk", "step", worn.alias("worn")).withColumn("run", F.sum((~F.col("worn")).cast("long")).over(w))
+    runs = rows.groupBy("id", "chunk", "run").agg(F.count(F.lit(1)).alias("rows"), count_if(F.col("worn")).alias("length"))
+    chunks = runs.groupBy("id", "chunk").agg(
+        F.sum("rows").alias("rows"), F.max("length").alias("longest"),
+        F.coalesce(F.max(F.when(F.col("run") == 0, F.col("length"))), F.lit(0)).alias("first"),
+        F.max_by("length", "run").alias("last"))
+    start = F.struct(F.lit(0).cast("long").alias("open"), F.lit(0).cast("long").alias("longest"))
+
+    def extend(state: Column, c: Column) -> Column:
+        joined = state["open"] + c["first"]
+        return F.struct(F.when(c["first"] == c["rows"], joined).otherwise(c["last"]).alias("open"),
+                        F.greatest(state["longest"], joined, c["longest"]).alias("longest"))
+
+    return chunks.groupBy("id").agg(F.aggregate(
+        F.sort_array(F.collect_list(F.struct("chunk", "rows", "longest", "first", "last"))), start, extend,
+        lambda s: s["longest"]).alias("longest_wear_streak"))
 
 
 def duplicate_counts(raw: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def _refresh(spark: SparkSession, root: str, table: str | None, since: datetime
     samples = load_samples(spark, root).join(changed, "id", "left_semi")
     table = table or landing.scratch_path(spark, "subject-features")
     current = snapshots.current(spark, table)
-    with shared_copy(worn_samples(samples).select(*series.FEATURE_INPUTS)) as worn:
+    with shared_copy(series.in_step_order(worn_samples(samples).select(*series.FEATURE_INPUTS))) as worn:
         merged = series.subject_features(worn)
         if current is not None:
             merged = current.join(changed, "id", "left_anti").unionByName(merged)

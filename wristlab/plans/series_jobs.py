@@ -7,6 +7,8 @@ collected.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,23 @@ from wristlab.functions import columns as C
 from wristlab.operators import series
 from wristlab.session import shared_copy
 from wristlab.sources.participants import load_participants
-from wristlab.sources.samples import distinct_samples, load_samples, load_worn
+from wristlab.sources.samples import chunked_samples, distinct_samples, load_samples, load_worn
 from wristlab.sources.landing import scratch_path
 from wristlab.sources.tables import read_csv
 
 
+def _from_copy(worn: DataFrame, feature: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`feature` of a copy of `worn`, so that the samples are read and de-duplicated once however often it needs them."""
+    with shared_copy(worn) as copy:
+        return feature(copy).checkpoint()
+
+
+def _from_ordered_copy(spark: SparkSession, root: str, feature: Callable[[DataFrame], DataFrame], *columns: str) -> DataFrame:
+    """`feature` of the worn samples in step order, with `columns` beside those that tell the order."""
+    worn = load_worn(spark, root).select("id", "chunk", "step", "m", "anglez", *columns)
+    return _from_copy(series.in_step_order(worn), feature)
+
+
 def period_stats(spark: SparkSession, root: str) -> DataFrame:
     """Mean and spread of movement and enmo in each part of the day, per subject."""
     return series.period_stats(load_worn(spark, root))
@@ -31,22 +45,22 @@ def activity_threshold(spark: SparkSession, root: str) -> DataFrame:
 
 def sleep_quality(spark: SparkSession, root: str) -> DataFrame:
     """Night-time movement, disruptions, light and position changes per subject."""
-    return series.sleep_quality(load_worn(spark, root))
+    return _from_ordered_copy(spark, root, series.sleep_quality, "light", "night")
 
 
 def position_changes(spark: SparkSession, root: str) -> DataFrame:
     """Night-time wrist turns per subject, signed as recorded and in absolute terms."""
-    return series.position_changes(load_worn(spark, root))
+    return _from_ordered_copy(spark, root, series.position_changes, "night")
 
 
 def intensity_shares(spark: SparkSession, root: str) -> DataFrame:
     """Shares of worn time spent sedentary, moderate and vigorous."""
-    return series.intensity_shares(load_worn(spark, root))
+    return _from_copy(load_worn(spark, root).select("id", "step", "m"), series.intensity_shares)
 
 
 def peaks_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Activity peaks above the subject's 95th percentile per worn day."""
-    return series.peaks_per_day(load_worn(spark, root))
+    return _from_copy(load_worn(spark, root).select("id", "step", "m", "relative_day"), series.peaks_per_day)
 
 
 def hourly_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +75,7 @@ def circadian_rhythm(spark: SparkSession, root: str) -> DataFrame:
 
 def quantile_entropy(spark: SparkSession, root: str) -> DataFrame:
     """Entropy of movement over each subject's own decile bins."""
-    return series.quantile_entropy(load_worn(spark, root))
+    return _from_copy(load_worn(spark, root).select("id", "step", "m"), series.quantile_entropy)
 
 
 def weekend_contrast(spark: SparkSession, root: str) -> DataFrame:
@@ -76,17 +90,17 @@ def wear_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def light_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Bright-light share, darkness share and light variation per subject."""
-    return series.light_exposure(load_worn(spark, root))
+    return _from_copy(load_worn(spark, root).select("id", "step", "light"), series.light_exposure)
 
 
 def battery_usage(spark: SparkSession, root: str) -> DataFrame:
     """Battery drain rate, variability and low-battery share per subject."""
-    return series.battery_usage(load_worn(spark, root))
+    return _from_ordered_copy(spark, root, series.battery_usage, "battery")
 
 
 def coverage(spark: SparkSession, root: str) -> DataFrame:
     """Worn days and active hours per subject."""
-    return series.coverage(load_worn(spark, root))
+    return _from_copy(load_worn(spark, root).select("id", "step", "m", "relative_day"), series.coverage)
 
 
 def weekday_regularity(spark: SparkSession, root: str) -> DataFrame:
@@ -101,17 +115,17 @@ def shape_moments(spark: SparkSession, root: str) -> DataFrame:
 
 def linear_trend(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares trend of each channel against sample position per subject."""
-    return series.linear_trend(load_worn(spark, root))
+    return _from_ordered_copy(spark, root, series.linear_trend, "x", "y", "z", "enmo")
 
 
 def direction_changes(spark: SparkSession, root: str) -> DataFrame:
     """Share of worn samples with a sharp change in wrist angle."""
-    return series.direction_changes(load_worn(spark, root))
+    return _from_ordered_copy(spark, root, series.direction_changes)
 
 
 def sustained_activity(spark: SparkSession, root: str) -> DataFrame:
     """Share of worn samples inside a sustained bout of activity."""
-    return series.sustained_activity(load_worn(spark, root))
+    return _from_ordered_copy(spark, root, series.sustained_activity)
 
 
 def daily_distance(spark: SparkSession, root: str) -> DataFrame:
@@ -146,7 +160,7 @@ def sample_time(spark: SparkSession, root: str) -> DataFrame:
 def series_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The 49-column per-subject feature table, saved as headered CSV at `out` or in a fresh folder and read back."""
     out = out or scratch_path(spark, "series-features")
-    with shared_copy(load_worn(spark, root).select(*series.FEATURE_INPUTS)) as worn:
+    with shared_copy(series.in_step_order(load_worn(spark, root).select(*series.FEATURE_INPUTS))) as worn:
         series.subject_features(worn).write.mode("overwrite").option("header", True).csv(out)
     return saved_series_features(spark, out)
 
@@ -163,7 +177,7 @@ def duplicate_samples(spark: SparkSession, root: str) -> DataFrame:
 
 def longest_wear_streak(spark: SparkSession, root: str) -> DataFrame:
     """Longest run of consecutive worn samples per subject, before wear filtering."""
-    return series.longest_wear_streak(distinct_samples(load_samples(spark, root)))
+    return series.longest_wear_streak(chunked_samples(load_samples(spark, root)))
 
 
 def cohort_activity_summary(spark: SparkSession, root: str) -> DataFrame:

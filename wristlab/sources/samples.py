@@ -13,6 +13,7 @@ from wristlab.functions import columns as C
 from wristlab.sources.tables import SAMPLE_FLOAT_COLUMNS, WRIST_SAMPLES_SCHEMA, read_table
 
 SAMPLE_COLUMNS = tuple(f.name for f in WRIST_SAMPLES_SCHEMA.fields)
+CHUNK_STEPS = 1 << 20
 
 
 def typed_samples(raw: DataFrame) -> DataFrame:
@@ -27,14 +28,24 @@ def distinct_samples(raw: DataFrame) -> DataFrame:
     return typed_samples(raw).dropDuplicates(["id", "step"])
 
 
+def chunked_samples(raw: DataFrame, chunk_steps: int = CHUNK_STEPS) -> DataFrame:
+    """`distinct_samples` with `chunk`, the block of `chunk_steps` steps a sample lies in.
+
+    The rows are shuffled by (id, chunk), so that windows and groupings by
+    these columns need no further shuffle, and a long recording is spread
+    over many tasks.
+    """
+    rows = typed_samples(raw).withColumn("chunk", F.floor(F.col("step") / F.lit(chunk_steps)))
+    return rows.repartition("id", "chunk").dropDuplicates(["id", "chunk", "step"])
+
+
 def worn_samples(raw: DataFrame) -> DataFrame:
     """Distinct worn samples with the derived per-row columns the features use.
 
-    Adds m (acceleration magnitude), hour, night, period and day.  The wear
-    filter sits above the distinct so Catalyst pushes `non_wear = 0` into the
-    Parquet scan.
+    Adds chunk, m (acceleration magnitude), hour, night and period.  The wear
+    filter comes before the de-duplication, so it is pushed into the Parquet scan.
     """
-    worn = distinct_samples(raw.where(F.col("non_wear") == 0))
+    worn = chunked_samples(raw.where(F.col("non_wear") == 0))
     return worn.select(
         "*",
         C.magnitude().alias("m"),
