@@ -108,17 +108,29 @@ def test_series_features_saved_as_csv(spark):
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
 
-def test_ranked_quantiles_equal_buffered(spark):
-    """Ranks over a distributed sort give the quantiles of Spark's exact percentile, which buffers each group."""
+@pytest.mark.parametrize("accuracy", [2_000, 40])
+def test_selected_quantiles_equal_buffered(spark, accuracy):
+    """Ranks inside brackets, narrow ones too, give the quantiles of Spark's exact percentile, which buffers each group."""
     from wristlab.operators.quantiles import exact_quantiles
     from wristlab.sources.samples import load_worn
     worn = load_worn(spark, data_root("odd")).select("id", "m", "light")
     long = worn.selectExpr("id", "'m' AS channel", "m AS v").unionByName(
         worn.selectExpr("id", "'light' AS channel", "light AS v"))
     probs = [0.0, 0.1, 0.25, 0.5, 0.95, 1.0]
-    a = sorted(map(tuple, exact_quantiles(long, ["id", "channel"], "v", probs).collect()))
+    a = sorted(map(tuple, exact_quantiles(long, ["id", "channel"], "v", probs, accuracy=accuracy).collect()))
     buffered = long.groupBy("id", "channel").agg(F.percentile("v", F.array(*map(F.lit, probs))).alias("vs"), F.count("v").alias("n"))
     b = sorted((r["id"], r["channel"], q, v, r["n"]) for r in buffered.where("n > 0").collect() for q, v in zip(probs, r["vs"]))
     assert len(a) == len(b) > 0
     for x, y in zip(a, b):
         assert x[:2] == y[:2] and x[2] == y[2] and x[4] == y[4] and close(x[3], y[3]), (x, y)
+
+
+def test_quantiles_of_one_large_group_with_ties(spark):
+    """A group far larger than its brackets, half of it one value, spread over blocks."""
+    import numpy as np
+    from wristlab.operators.quantiles import exact_quantiles
+    rows = spark.range(200_000).selectExpr("'a' AS k", "id % 7 AS block", "IF(id % 2 = 0, 0.5D, pmod(xxhash64(id), 1000003) / 1000003D) AS v")
+    probs = [0.0, 0.001, 0.2, 0.25, 0.5, 0.74, 0.75, 0.9, 0.95, 1.0]
+    got = {r["q"]: r["value"] for r in exact_quantiles(rows, ["k"], "v", probs, spread="block").collect()}
+    want = np.quantile([r["v"] for r in rows.collect()], probs)
+    assert sorted(got) == probs and all(close(got[q], float(w)) for q, w in zip(probs, want))

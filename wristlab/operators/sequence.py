@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wristlab.session import materialize
+
 DEFAULT_CHUNK_STEPS = 1 << 20
 
 
@@ -52,16 +54,15 @@ def with_position(df: DataFrame, key: str = "id", order: str = "step", out: str
             .drop("_sc", "_rn", "_off"))
 
 
-def with_key_values(df: DataFrame, per_key: DataFrame, key: str = "id", order: str = "step",
-                    chunk_steps: int = DEFAULT_CHUNK_STEPS) -> DataFrame:
+def with_key_values(df: DataFrame, per_key: DataFrame, key: str = "id", chunk: str = "chunk") -> DataFrame:
     """Add the columns of `per_key`, which has at most one row per key, to all rows.
 
     The values are first copied to the key's chunks, so that the rows are
     joined, and read by later groupings, in chunks and never by key alone.
+    The copies are saved, so their size is known: Spark broadcasts them if
+    they are small and shuffles the rows by chunk if not.
     """
-    chunked = df.withColumn("_sc", F.floor(F.col(order) / F.lit(chunk_steps)))
-    chunks = chunked.select(key, "_sc").distinct().join(per_key, key, "left")
-    return chunked.join(chunks, [key, "_sc"]).drop("_sc")
+    return df.join(materialize(df.select(key, chunk).distinct().join(per_key, key, "left")), [key, chunk])
 
 
 def with_chunk_history(rows: DataFrame, history: Sequence[str], lookback: int, key: str = "id", chunk: str = "chunk",
@@ -70,7 +71,7 @@ def with_chunk_history(rows: DataFrame, history: Sequence[str], lookback: int, k
 
     `rows_before` counts the key's rows in earlier chunks.  `last_before` holds
     the `history` columns of the last `lookback` of them as structs, the nearest first.
-    `row` numbers the rows of a chunk from 0, and `at_end` marks its last
+    Both are saved with one row per chunk, see `with_key_values`.  `row` numbers the rows of a chunk from 0, and `at_end` marks its last
     `lookback` rows, from which alone each chunk is summed up.  The columns of
     `per_key`, which has at most one row per key, are added too.
     """
@@ -84,4 +85,4 @@ def with_chunk_history(rows: DataFrame, history: Sequence[str], lookback: int, k
         F.slice(F.reverse(F.flatten(F.collect_list("_last").over(order.rowsBetween(-lookback, -1)))), 1, lookback).alias("last_before"))
     if per_key is not None:
         chunks = chunks.join(per_key, key, "left")
-    return rows.join(chunks, [key, chunk])
+    return rows.join(materialize(chunks), [key, chunk])

@@ -94,10 +94,10 @@ def subject_quantiles(worn: DataFrame, channel_probs: dict[str, Sequence[float]]
     """Wide table of exact per-subject quantiles, columns `<channel>_q<percent>`."""
     channels = list(channel_probs)
     probs = sorted({float(q) for qs in channel_probs.values() for q in qs})
-    long = worn.select("id", F.explode(F.array(*[
+    long = worn.select("id", "chunk", F.explode(F.array(*[
         F.struct(F.lit(c).alias("channel"), F.col(c).cast("double").alias("v")) for c in channels
-    ])).alias("_s")).select("id", "_s.channel", "_s.v")
-    qs = exact_quantiles(long, ["id", "channel"], "v", probs)
+    ])).alias("_s")).select("id", "chunk", "_s.channel", "_s.v")
+    qs = exact_quantiles(long, ["id", "channel"], "v", probs, spread="chunk")
     return qs.groupBy("id").agg(*[
         F.max(F.when((F.col("channel") == c) & (F.col("q") == F.lit(float(q))), F.col("value")))
          .alias(quantile_name(c, q))
@@ -198,7 +198,7 @@ def circadian_rhythm(worn: DataFrame) -> DataFrame:
 def quantile_entropy(worn: DataFrame) -> DataFrame:
     """Entropy of m over the subject's own decile bins (merged where edges coincide)."""
     q = subject_quantiles(worn, {"m": DECILES})
-    rows = with_key_values(worn.select("id", "step", "m"), q).withColumn("bin", decile_bin())
+    rows = with_key_values(worn.select("id", "chunk", "m"), q).withColumn("bin", decile_bin())
     return rows.groupBy("id").agg(bin_entropy("bin").alias("movement_entropy"))
 
 

@@ -55,12 +55,12 @@ def position_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def intensity_shares(spark: SparkSession, root: str) -> DataFrame:
     """Shares of worn time spent sedentary, moderate and vigorous."""
-    return _from_copy(load_worn(spark, root).select("id", "step", "m"), series.intensity_shares)
+    return _from_copy(load_worn(spark, root).select("id", "chunk", "m"), series.intensity_shares)
 
 
 def peaks_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Activity peaks above the subject's 95th percentile per worn day."""
-    return _from_copy(load_worn(spark, root).select("id", "step", "m", "relative_day"), series.peaks_per_day)
+    return _from_copy(load_worn(spark, root).select("id", "chunk", "m", "relative_day"), series.peaks_per_day)
 
 
 def hourly_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +75,7 @@ def circadian_rhythm(spark: SparkSession, root: str) -> DataFrame:
 
 def quantile_entropy(spark: SparkSession, root: str) -> DataFrame:
     """Entropy of movement over each subject's own decile bins."""
-    return _from_copy(load_worn(spark, root).select("id", "step", "m"), series.quantile_entropy)
+    return _from_copy(load_worn(spark, root).select("id", "chunk", "m"), series.quantile_entropy)
 
 
 def weekend_contrast(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +90,7 @@ def wear_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def light_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Bright-light share, darkness share and light variation per subject."""
-    return _from_copy(load_worn(spark, root).select("id", "step", "light"), series.light_exposure)
+    return _from_copy(load_worn(spark, root).select("id", "chunk", "light"), series.light_exposure)
 
 
 def battery_usage(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +100,7 @@ def battery_usage(spark: SparkSession, root: str) -> DataFrame:
 
 def coverage(spark: SparkSession, root: str) -> DataFrame:
     """Worn days and active hours per subject."""
-    return _from_copy(load_worn(spark, root).select("id", "step", "m", "relative_day"), series.coverage)
+    return _from_copy(load_worn(spark, root).select("id", "chunk", "m", "relative_day"), series.coverage)
 
 
 def weekday_regularity(spark: SparkSession, root: str) -> DataFrame:
