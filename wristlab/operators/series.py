@@ -424,9 +424,10 @@ def distinct_count(rows: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def decile_bin() -> Column:
-    """The bin of m between the subject's distinct inner deciles, from 0."""
-    edges = F.array_distinct(F.array(*[F.col(quantile_name("m", d)) for d in DECILES]))
-    return F.size(F.filter(F.slice(edges, 2, F.greatest(F.size(edges) - 2, F.lit(0))), lambda e: e < F.col("m")))
+    """The bin of m between the subject's distinct inner deciles, from 0 (also for a missing m)."""
+    edges = [F.col(quantile_name("m", d)) for d in DECILES]
+    return sum(F.when((low < edge) & (edge < edges[-1]) & (edge < F.col("m")), 1).otherwise(0)
+               for low, edge in zip(edges, edges[1:-1]))
 
 
 def bin_entropy(column: str) -> Column:
