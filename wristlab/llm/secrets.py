@@ -28,17 +28,13 @@ ALLOWED = (
 def _found(text: Column, pattern: str) -> Column:
     """All leftmost matches as (start, end, match), in code points with the end exclusive."""
     matches, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,match:string>>").alias("out"))
-
-    def step(state: Column, x: Column) -> Column:
-        begin = state["at"] + F.char_length(x["gap"])
-        end = begin + F.char_length(x["match"])
-        one = F.struct(begin.alias("start"), end.alias("end"), x["match"].alias("match"))
-        return F.struct(end.alias("at"), F.concat(state["out"], F.array(one)).alias("out"))
-
-    pairs = F.zip_with(matches, F.slice(gaps, 1, F.size(matches)),
-                       lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, step, lambda s: s["out"]))
+    lengths = F.zip_with(matches, F.slice(gaps, 1, F.size(matches)), lambda m, g: F.char_length(m) + F.char_length(g))
+    # Running sums by doubling: after the step of 2^k, every place holds the sum of the last 2^(k+1) lengths.
+    steps = F.filter(F.array(*[F.lit(1 << k) for k in range(31)]), lambda step: step < F.size(matches))
+    ends = F.aggregate(steps, lengths, lambda sums, step: F.transform(
+        sums, lambda x, i: x + F.coalesce(F.get(sums, i - step), F.lit(0))))
+    return F.when(text.rlike(pattern), F.zip_with(ends, matches, lambda end, m: F.struct(
+        (end - F.char_length(m)).alias("start"), end.alias("end"), m.alias("match"))))
 
 
 def _weight(count: Column) -> Column:
