@@ -82,8 +82,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item that leaks into a document: doc_id, item_id, the share covered and the stretches."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    leaks = benchmark_leaks(docs, _table(spark, tables_dir, "benchmark"))
-    return docs.select("doc_id", F.explode(leaks).alias("leak")).select("doc_id", "leak.*")
+    return benchmark_leaks(docs, _table(spark, tables_dir, "benchmark")).drop("text")
 
 
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
