@@ -26,6 +26,8 @@ SYMBOLS = END + 1
 DIMENSIONS = 16
 NOISE = 4
 BATCH = 8192
+#: Each part of about so many tokens is learned on its own; the mean of all parts is where the next round starts.
+PART_TOKENS, ROUNDS = 1_000_000, 2
 #: Words more frequent than one in so many are looked up in memory; there can't be more of them than that.
 COMMON = 1_000_000
 PARTS = {"words": (SYMBOLS, DIMENSIONS), "first": (DIMENSIONS, DIMENSIONS), "second": (DIMENSIONS, DIMENSIONS),
@@ -113,10 +115,18 @@ def contexts(symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.nda
     return tokens, before, second
 
 
-def start_weights(shares: np.ndarray) -> dict[str, np.ndarray]:
+def start_state(shares: np.ndarray) -> np.ndarray:
+    """The first weights and, after them, the sums of their squared steps, all in one row."""
     draw = np.random.default_rng(1)
-    return {"words": draw.normal(0, 0.3, PARTS["words"]), "first": np.eye(DIMENSIONS), "second": np.eye(DIMENSIONS),
-            "targets": draw.normal(0, 0.05, PARTS["targets"]), "bias": np.log(shares)}
+    weights = {"words": draw.normal(0, 0.3, PARTS["words"]), "first": np.eye(DIMENSIONS), "second": np.eye(DIMENSIONS),
+               "targets": draw.normal(0, 0.05, PARTS["targets"]), "bias": np.log(shares)}
+    flat = np.concatenate([weights[k].ravel() for k in PARTS])
+    return np.concatenate([flat, np.full(len(flat), 1e-8)])
+
+
+def named_parts(flat: np.ndarray) -> dict[str, np.ndarray]:
+    ends = np.cumsum([int(np.prod(shape)) for shape in PARTS.values()])
+    return {k: part.reshape(PARTS[k]) for k, part in zip(PARTS, np.split(flat, ends[:-1]))}
 
 
 def _pair_scores(w: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -126,9 +136,9 @@ def _pair_scores(w: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 class Trainer:
     """Improves the weights on batches of tokens, each told apart from NOISE random symbols."""
 
-    def __init__(self, shares: np.ndarray, seed: int, rate: float = 0.05):
-        self.w, self.rate, self.draw = start_weights(shares), rate, np.random.default_rng(seed)
-        self.squares = {k: np.full(v.shape, 1e-8) for k, v in self.w.items()}
+    def __init__(self, shares: np.ndarray, state: np.ndarray, seed: int, rate: float = 0.05):
+        self.w, self.squares = map(named_parts, np.split(state, 2))
+        self.rate, self.draw = rate, np.random.default_rng(seed)
         self.noise, self.steps = np.log(NOISE * shares), shares.cumsum()
 
     def learn(self, tokens: np.ndarray, before: np.ndarray, second: np.ndarray) -> None:
@@ -137,6 +147,9 @@ class Trainer:
             random = np.minimum(np.searchsorted(self.steps, self.draw.random(NOISE * len(t))), SYMBOLS - 1)
             self._step(np.concatenate([t, random]), np.tile(b, NOISE + 1), np.tile(s, NOISE + 1), len(t))
 
+    def state(self) -> np.ndarray:
+        return np.concatenate([side[k].ravel() for side in (self.w, self.squares) for k in PARTS])
+
     def _step(self, t, b, s, real: int) -> None:
         w = self.w
         one, two = _pair_scores(w)
@@ -153,32 +166,42 @@ class Trainer:
                  "targets": by_first.T @ (w["words"] @ w["first"]) + by_second.T @ (w["words"] @ w["second"]),
                  "bias": np.bincount(t, error, SYMBOLS)}
         for k, g in steps.items():
-            self.squares[k] += g * g
+            self.squares[k] = self.squares[k] + g * g
             w[k] = w[k] + self.rate * g / np.sqrt(self.squares[k])
 
 
-def train(docs: DataFrame, counts: Counts) -> dict[str, np.ndarray]:
-    """Train on every token: each task from the same start on its own texts; the mean of the weights, by tokens, is the model."""
-    shares, shared = counts.symbol_shares(), docs.sparkSession.sparkContext.broadcast(counts)
+def train(docs: DataFrame, counts: Counts, rounds: int = ROUNDS) -> dict[str, np.ndarray]:
+    """Train on every token, in rounds: all parts start from the last mean, and their mean by tokens is the next one.
 
-    def trained(batches):
-        trainer, seen = Trainer(shares, seed=2), 0
-        for texts in (b.column(0)[i:j] for b in batches for i, j in text_blocks(b.column(0))):
-            numbers, sizes, words = number_words(texts)
-            tokens = contexts(shared.value.symbols(words)[0][numbers], sizes)
-            trainer.learn(*tokens)
-            seen += len(tokens[0])
-        if seen:
-            flat = np.concatenate([trainer.w[k].ravel() for k in PARTS])
-            yield pa.record_batch({"at": pa.array(np.arange(len(flat))), "sum": pa.array(flat * seen),
-                                   "seen": pa.array(np.full(len(flat), seen))})
-
-    rows = docs.select("text").mapInArrow(trained, "at long, sum double, seen long")
-    means = rows.groupBy("at").agg((F.sum("sum") / F.sum("seen")).alias("mean")).toPandas().sort_values("at")["mean"].to_numpy()
-    if not len(means):
-        return start_weights(shares)
-    ends = np.cumsum([int(np.prod(shape)) for shape in PARTS.values()])
-    return {k: part.reshape(PARTS[k]) for k, part in zip(PARTS, np.split(means, ends[:-1]))}
+    Small partitions are read together and large ones cut, so that parts are
+    about equally long however the table is stored.
+    """
+    shares, shared = counts.symbol_shares(), docs.sparkSession.sparkContext.broadcast(counts)
+    texts, state = docs.select("text").coalesce(max(counts.tokens // PART_TOKENS, 1)), start_state(shares)
+
+    def learned(start: np.ndarray, seed: int):
+        def parts(batches):
+            trainer, seen, total, tokens_seen = Trainer(shares, start, seed), 0, np.zeros(len(start)), 0
+            for block in (b.column(0)[i:j] for b in batches for i, j in text_blocks(b.column(0))):
+                numbers, sizes, words = number_words(block)
+                tokens = contexts(shared.value.symbols(words)[0][numbers], sizes)
+                trainer.learn(*tokens)
+                seen += len(tokens[0])
+                if seen >= PART_TOKENS:
+                    total, tokens_seen = total + trainer.state() * seen, tokens_seen + seen
+                    trainer, seen = Trainer(shares, start, seed), 0
+            total, tokens_seen = total + trainer.state() * seen, tokens_seen + seen
+            if tokens_seen:
+                yield pa.record_batch({"at": pa.array(np.arange(len(total))), "sum": pa.array(total),
+                                       "seen": pa.array(np.full(len(total), tokens_seen))})
+        return parts
+
+    for turn in range(rounds):
+        sums = texts.mapInArrow(learned(state, turn), "at long, sum double, seen long").groupBy("at").agg(
+            (F.sum("sum") / F.sum("seen")).alias("mean")).toPandas()
+        if len(sums):
+            state = sums.sort_values("at")["mean"].to_numpy()
+    return named_parts(np.split(state, 2)[0])
 
 
 @dataclass
