@@ -27,7 +27,7 @@ DIMENSIONS = 16
 NOISE = 4
 BATCH = 8192
 #: Each part of about so many tokens is learned on its own; the mean of all parts is where the next round starts.
-PART_TOKENS, ROUNDS = 1_000_000, 2
+PART_TOKENS, ROUNDS = 1_000_000, 3
 #: Words more frequent than one in so many are looked up in memory; there can't be more of them than that.
 COMMON = 1_000_000
 PARTS = {"words": (SYMBOLS, DIMENSIONS), "first": (DIMENSIONS, DIMENSIONS), "second": (DIMENSIONS, DIMENSIONS),
