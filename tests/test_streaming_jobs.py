@@ -82,3 +82,22 @@ def test_registered_jobs_match_batch_answers(spark):
         df = getattr(streaming_jobs, name)(spark, root)
         names, rows = duck(root, reference_sql(sql))
         assert_same_rows(df, names, rows, key=key)
+
+
+def test_ingest_writes_few_files_per_subject(spark):
+    """A task writes the subjects of its range alone, not a file for every subject."""
+    rows = spark.range(4000).select(
+        F.concat(F.lit("s"), F.col("id") % 40).alias("id"), F.col("id").alias("step"),
+        *[F.lit(0.5).cast("float").alias(c) for c in ("x", "y", "z", "enmo", "anglez")], F.lit(0).alias("non_wear"),
+        *[F.lit(1.0).cast("float").alias(c) for c in ("light", "battery")], F.lit(0).cast("long").alias("time_of_day"),
+        F.lit(1).alias("weekday"), F.lit(1).alias("quarter"), F.lit(1).alias("relative_day"))
+    source, table = fresh("many"), fresh("clean")
+    rows.write.parquet(source)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stream.ingest_samples(spark, source, table, fresh("quarantine"), fresh("ckpt"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    clean = stream.read_clean_table(spark, table)
+    assert clean.count() == 4000
+    assert len(clean.inputFiles()) <= 40 + int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wristlab.functions import columns as C
-from wristlab.sources.landing import split_samples
+from wristlab.sources.landing import split_samples, write_clean
 from wristlab.sources.samples import SAMPLE_COLUMNS, typed_samples
 from wristlab.sources.tables import WRIST_SAMPLES_SCHEMA, saved_table
 
@@ -66,7 +66,7 @@ def ingest_samples(spark: SparkSession, source: str, table: str, quarantine: str
          .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
         existing = read_clean_table(batch.sparkSession, table).select("id", "step")
         new = clean.join(existing, ["id", "step"], "left_anti")
-        new.write.mode("append").partitionBy("id").parquet(table)
+        write_clean(new, table, mode="append")
 
     writer = (sample_stream(spark, source, files_per_batch).writeStream
               .foreachBatch(merge).option("checkpointLocation", checkpoint))
