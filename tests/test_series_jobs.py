@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_root, duck
+from wristlab import session
 from wristlab.plans import series_jobs
 from wristlab.plans.reference import reference_sql
+from wristlab.sources import samples
 
 KEYS = {
     "period_stats": ["id"],
@@ -134,3 +136,27 @@ def test_quantiles_of_one_large_group_with_ties(spark):
     got = {r["q"]: r["value"] for r in exact_quantiles(rows, ["k"], "v", probs, spread="block").collect()}
     want = np.quantile([r["v"] for r in rows.collect()], probs)
     assert sorted(got) == probs and all(close(got[q], float(w)) for q, w in zip(probs, want))
+
+
+# Jobs that drop or count repeated samples, which a task holds in memory.
+BOUNDED = ["coverage", "sample_time", "wear_stats"]
+
+
+@pytest.mark.parametrize("name", BOUNDED)
+def test_more_samples_fill_more_tasks(spark, monkeypatch, name):
+    """Rows are shuffled into parts of bounded size, and the result is the same."""
+    parts = []
+
+    def counted(df, *keys):
+        out = session.spread(df, *keys)
+        parts.append(out.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return out
+
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    for module in (samples, series_jobs):
+        monkeypatch.setattr(module, "spread", counted)
+    root = data_root("sf0.001")
+    df = getattr(series_jobs, name)(spark, root)
+    names, rows = duck(root, reference_sql(name))
+    assert_same_rows(df, names, rows, key=KEYS[name], rel=1e-6)
+    assert parts and max(parts) < 1000   # of about 4,000; a block of steps is never divided
