@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_root, duck
 from wristlab import session
+from wristlab.operators import series
 from wristlab.plans import series_jobs
 from wristlab.plans.reference import reference_sql
 from wristlab.sources import samples
@@ -139,7 +140,7 @@ def test_quantiles_of_one_large_group_with_ties(spark):
 
 
 # Jobs that drop or count repeated samples, which a task holds in memory.
-BOUNDED = ["coverage", "sample_time", "wear_stats"]
+BOUNDED = ["coverage", "duplicate_samples", "sample_time", "wear_stats"]
 
 
 @pytest.mark.parametrize("name", BOUNDED)
@@ -153,7 +154,7 @@ def test_more_samples_fill_more_tasks(spark, monkeypatch, name):
         return out
 
     monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
-    for module in (samples, series_jobs):
+    for module in (samples, series, series_jobs):
         monkeypatch.setattr(module, "spread", counted)
     root = data_root("sf0.001")
     df = getattr(series_jobs, name)(spark, root)
