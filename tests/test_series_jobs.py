@@ -140,7 +140,9 @@ def test_quantiles_of_one_large_group_with_ties(spark):
 
 
 # Jobs that drop or count repeated samples, which a task holds in memory.
-BOUNDED = ["coverage", "duplicate_samples", "sample_time", "wear_stats"]
+BOUNDED = [
+    "coverage", "duplicate_samples", "sample_time", "wear_stats", "peaks_per_day",
+]
 
 
 @pytest.mark.parametrize("name", BOUNDED)
