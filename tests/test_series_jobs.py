@@ -142,7 +142,7 @@ def test_quantiles_of_one_large_group_with_ties(spark):
 # Jobs that drop or count repeated samples, which a task holds in memory.
 BOUNDED = [
     "coverage", "duplicate_samples", "sample_time", "wear_stats", "peaks_per_day", "monthly_distance",
-    "direction_changes", "sustained_activity", "cohort_activity_summary", "daily_distance",
+    "direction_changes", "sustained_activity", "cohort_activity_summary", "daily_distance", "weekday_regularity",
 ]
 
 
