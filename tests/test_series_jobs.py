@@ -143,7 +143,7 @@ def test_quantiles_of_one_large_group_with_ties(spark):
 BOUNDED = [
     "coverage", "duplicate_samples", "sample_time", "wear_stats", "peaks_per_day", "monthly_distance",
     "direction_changes", "sustained_activity", "cohort_activity_summary", "daily_distance", "weekday_regularity",
-    "longest_wear_streak", "intensity_shares", "quantile_entropy",
+    "longest_wear_streak", "intensity_shares", "quantile_entropy", "activity_threshold",
 ]
 
 
