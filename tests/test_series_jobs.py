@@ -165,3 +165,12 @@ def test_more_samples_fill_more_tasks(spark, monkeypatch, name):
     names, rows = duck(root, reference_sql(name))
     assert_same_rows(df, names, rows, key=KEYS[name], rel=1e-6)
     assert parts and max(parts) < 1000   # of about 4,000; a block of steps is never divided
+
+
+def test_a_recording_without_gaps_fills_no_task(spark):
+    from wristlab.sources.samples import SAMPLE_COLUMNS, chunked_samples
+    dense = spark.range(1_200_000).select(*[
+        F.format_string("%08d", F.col("id") % 1).alias(c) if c == "id" else F.col("id").alias(c) if c == "step" else F.lit(0).alias(c) for c in SAMPLE_COLUMNS])
+    sizes = chunked_samples(dense).groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert sizes[1] == 1_200_000
+    assert sizes[0] <= 600_000
