@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -21,6 +20,7 @@ from wristlab.llm.words import number_words, text_blocks
 
 DIMENSIONS = 32
 BLOCK = 512
+BLOCK_CHARS = 1_000_000   # of text that a task splits at a time, for which it needs some 30 MB
 REPEAT = " repeat "
 
 
@@ -111,6 +111,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame, per_label: int = 1000, max
     return model
 
 
+def scores_by_block(texts: pa.Array, model: QualityModel, k: int) -> np.ndarray:
+    """The model's scores of all texts, of which it gets about BLOCK_CHARS characters at a time."""
+    return np.concatenate([np.empty(0), *(model.scores(texts[a:b], k) for a, b in text_blocks(texts, BLOCK_CHARS))])
+
+
 def score_quality(docs: DataFrame, model: QualityModel, k: int = 15) -> DataFrame:
     """Add column quality_score: the share of good labels among the `k` nearest, weighted by similarity.
 
@@ -118,10 +123,5 @@ def score_quality(docs: DataFrame, model: QualityModel, k: int = 15) -> DataFram
     the sample.  A column of that name is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        column = pa.array(texts, pa.large_string(), from_pandas=True)
-        return pd.Series(np.concatenate([np.empty(0), *(shared.value.scores(column[a:b], k) for a, b in text_blocks(column))]))
-
+    score = F.arrow_udf(lambda texts: pa.array(scores_by_block(texts, shared.value, k)), "double")
     return docs.withColumn("quality_score", score("text"))
