@@ -174,3 +174,19 @@ def test_a_recording_without_gaps_fills_no_task(spark):
     sizes = chunked_samples(dense).groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
     assert sizes[1] == 1_200_000
     assert sizes[0] <= 600_000
+
+
+def test_feature_aggregates_are_compiled(spark):
+    """A plan marks compiled steps with a star; Spark leaves out those with too many fields."""
+    rows = spark.range(40).select(
+        F.lit("a").alias("id"), F.col("id").alias("step"), F.lit(1).alias("weekday"), F.lit(0).alias("non_wear"), F.lit(2).alias("relative_day"),
+        (F.col("id") * 720_000_000_000).alias("time_of_day"), F.lit(1).alias("quarter"),
+        *[(F.col("id") % 7).cast("float").alias(c) for c in ("x", "y", "z", "enmo", "anglez", "light", "battery")])
+    worn = session.materialize(series.in_step_order(samples.worn_samples(rows).select(*series.FEATURE_INPUTS)))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = series.subject_features(worn)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    steps = [line.strip(" :+-|") for line in plan.splitlines() if " HashAggregate(" in line]
+    assert steps and all(step.startswith("*(") for step in steps)
