@@ -6,6 +6,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,11 @@ def _signed(x: int) -> int:
     return x - (1 << 64) if x >> 63 else x
 
 
+def fingerprints(texts: pa.Array, shingle: int = 3) -> pa.Array:
+    """The SimHash of every text as a signed number; one text at a time is copied out of the column."""
+    return pa.array((_signed(simhash(t.as_py(), shingle)) for t in texts), pa.int64())
+
+
 def _keyed(prints: DataFrame, masks: list[int]) -> DataFrame:
     """One row per fingerprint and mask: (print, mask, bucket), where the bucket hashes the masked bits."""
     mask = F.explode(F.array(*[F.lit(_signed(m)) for m in masks])).alias("mask")
@@ -125,10 +131,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 3, id
     component has no id.  Copies share a fingerprint, so links are sought
     between distinct fingerprints only.
     """
-    @F.pandas_udf("long")
-    def fingerprint(texts: pd.Series) -> pd.Series:
-        return pd.Series([_signed(simhash(t, shingle)) for t in texts], dtype="int64")
-
+    fingerprint = F.arrow_udf(lambda texts: fingerprints(texts, shingle), "long")
     rows = docs.select(F.col(id_column).alias("id"), fingerprint(F.col(text_column)).alias("print")).checkpoint()
     prints = rows.groupBy("print").agg(F.min("id").alias("first")).checkpoint()
     roots = connected_components(fingerprint_links(prints.select("print"), radius))
