@@ -1,19 +1,27 @@
 """Main text of web pages.
 
-Markup names the article on most pages.  Where it doesn't, a block is main text
-if it isn't made of long word strings that many pages of the same host repeat.
+Markup names the candidates: the blocks of the article, or all outside menus and
+other furniture if no article is marked.  Of these, blocks made of long word
+strings that many pages of the same host repeat are furniture too.  A suffix
+array over the pages of a host finds such strings.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wristlab.session import materialize
+
 #: Elements that never hold main text.
 ASIDE = frozenset("head title script style noscript template nav footer aside form button select option textarea "
                   "iframe object canvas svg audio video dialog menu".split())
@@ -32,7 +40,11 @@ BESIDE = frozenset("area bar block body bottom box btn button buttons col column
                    "inner item items left link links list main module outer page primary right secondary section site slot "
                    "thread top wrap wrapper".split())
 COMMENTS = frozenset(("comment", "comments", "disqus", "respond"))
-BLOCKS_OF_PAGE = "array<struct<text:string,main:boolean>>"
+PART_CHARS = 6_000_000   # of html of a host whose texts one suffix array covers
+#: A string in marked articles is furniture on this many distinct pages and this share of the host; on fewer it may be a quotation.
+ARTICLE_PAGES, ARTICLE_SHARE = 5, 0.8
+PAGE = pa.struct({"texts": pa.list_(pa.string()), "named": pa.bool_(), "content": pa.int64()})
+PLACES = "host string, part long, content long, block int, first int, string long, pages long"
 
 
 def _names_furniture(name: str) -> bool:
@@ -134,57 +146,151 @@ def page_blocks(html: str | None) -> list[dict]:
     return [{"text": b["text"], "main": b["main"]} for b in plain or article or reader.blocks]
 
 
+def read_pages(html: pa.Array) -> pa.Array:
+    """The texts of the blocks of every page, whether markup names them as its article, and a hash of both."""
+    def read(page: str | None) -> dict:
+        blocks = page_blocks(page)
+        texts, named = [b["text"] for b in blocks], any(b["main"] for b in blocks)
+        digest = xxhash.xxh64_digest("\n".join(texts).encode("utf-8", "surrogatepass"), seed=named)
+        return {"texts": texts, "named": named, "content": int.from_bytes(digest, "big", signed=True)}
+    return pa.array((read(h.as_py()) for h in html), PAGE)
+
+
+def pages_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(host, parts, content, texts) of pages given with their html; empty ones are left out, copies within a task passed on once."""
+    seen = set()
+    for batch in batches:
+        pages, fresh = read_pages(batch["html"]), []
+        sizes = pc.list_value_length(pages.field("texts")).to_pylist()
+        for i, key in enumerate(zip(batch["host"].to_pylist(), pages.field("content").to_pylist())):
+            if sizes[i] and key not in seen:
+                seen.add(key)
+                fresh.append(i)
+        at = pa.array(fresh, pa.int64())
+        yield pa.RecordBatch.from_arrays([c.take(at) for c in (batch["host"], batch["parts"], pages.field("content"), pages.field("texts"))],
+                                         ["host", "parts", "content", "texts"])
+
+
+def suffix_order(tokens: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffix array of `tokens`, which are numbers below their count, and where in it the first `words` tokens differ from those of the suffix before.
+
+    Suffixes are ordered by their first `words` tokens, by prefix doubling:
+    ranks of two shorter strings that lie or overlap in a longer one order that one.
+    """
+    ranks, size = tokens + 1, 1
+    while True:
+        step = min(size, words - size)
+        later = np.zeros_like(ranks)
+        later[:max(len(ranks) - step, 0)] = ranks[step:]
+        keys = ranks * (len(ranks) + 1) + later
+        order = np.argsort(keys, kind="stable")
+        differs = np.diff(keys[order], prepend=-1) != 0
+        size += step
+        if size >= words:
+            return order, differs
+        ranks[order] = np.cumsum(differs)
+
+
+def repeats_in_part(pages: pa.Table, words: int, pages_needed: int, share: float) -> pa.Table:
+    """The places where strings of `words` words begin that enough of these distinct pages of a host hold."""
+    texts = pages["texts"].combine_chunks()
+    blocks = pc.list_value_length(texts).to_numpy(zero_copy_only=False)
+    split = pc.split_pattern(texts.flatten(), " ")
+    sizes = pc.list_value_length(split).to_numpy(zero_copy_only=False)
+    coded = split.flatten().dictionary_encode()
+    tokens, page = coded.indices.to_numpy(zero_copy_only=False), np.repeat(np.arange(len(blocks)), blocks)
+    block, begins = np.arange(len(page)) - np.repeat(np.cumsum(blocks) - blocks, blocks), np.cumsum(sizes) - sizes
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+
+    order, differs = suffix_order(tokens.astype(np.int64), words)
+    run = np.cumsum(differs) - 1
+    whole = order + words <= (begins + sizes)[owner[order]]  # the string ends within its block
+    order, run = order[whole], run[whole]
+    holders = np.unique(run * len(blocks) + page[owner[order]]) // len(blocks)
+    count = np.bincount(holders, minlength=len(differs))
+    often = count[run] >= max(pages_needed, share * len(blocks))
+    order, run = order[often], run[often]
+
+    _, first, which = np.unique(run, return_index=True, return_inverse=True)
+    strings = [xxhash.xxh64_intdigest(" ".join(coded.dictionary.take(pa.array(tokens[at:at + words])).to_pylist()))
+               for at in order[first].tolist()]
+    at = owner[order]
+    return pa.table({
+        "host": pages["host"].take(pa.array(page[at])), "part": pages["part"].take(pa.array(page[at])),
+        "content": pages["content"].take(pa.array(page[at])), "block": pa.array(block[at], pa.int32()),
+        "first": pa.array(order - begins[at], pa.int32()),
+        "string": pa.array(np.array(strings, np.uint64).view(np.int64)[which]), "pages": pa.array(count[run], pa.int64())})
+
+
 def repeated_strings(pages: DataFrame, words: int = 8, pages_needed: int = 2, share: float = 0.3) -> DataFrame:
-    """(page, block, first): where strings of `words` words begin that many distinct pages of a host hold.
-
-    They are at least `pages_needed` and `share` of the host's distinct pages.
-    Takes (host, page, content, block, tokens); pages of equal content are
-    copies and count once, so that they don't repeat each other.  The strings that begin at every place
-    are the suffixes of the host's token stream, cut to the length that
-    matters.  Equal ones meet by their hash, which does what sorting the
-    suffixes does, without gathering a host in one task.
+    """(host, content, block, first, pages, share): where strings of `words` words begin that many distinct pages of a host hold.
+
+    They are on at least `pages_needed` and `share` of the host's distinct pages; the result says on how many.
+    Takes (host, parts, content, texts); pages of equal content are copies and count
+    once, so that they don't repeat each other.  The pages of a host are dealt
+    out at random into `parts` parts with a suffix array each.  If there are several, each
+    reports the strings on half the share of its pages, and the host's count is the sum over them.
+    """
+    dealt = pages.withColumn("part", F.pmod("content", F.col("parts"))).repartition("host", "part")
+    distinct = dealt.dropDuplicates(["host", "part", "content"])
+
+    def search(part: pa.Table) -> pa.Table:
+        alone, size = part["parts"][0].as_py() == 1, part.slice(0, 1).select(["host", "part"])
+        found = repeats_in_part(part, words, pages_needed if alone else 1, share if alone else share / 2)
+        # a row without a string tells how many pages the part has
+        return pa.concat_tables([found, size.append_column("pages", pa.array([len(part)], pa.int64()))], promote_options="default")
+
+    found = materialize(distinct.groupBy("host", "part").applyInArrow(search, PLACES))
+    hosts = found.where("string is null").groupBy("host").agg(F.sum("pages").alias("distinct_pages"))
+    places = found.where("string is not null")
+    often = places.select("host", "part", "string", "pages").distinct().groupBy("host", "string").agg(F.sum("pages").alias("pages")).join(
+        hosts, "host").select("host", "string", "pages", (F.col("pages") / F.col("distinct_pages")).alias("share")).where(
+        (F.col("pages") >= pages_needed) & (F.col("share") >= share))
+    return places.drop("pages").join(often, ["host", "string"]).select("host", "content", "block", "first", "pages", "share")
+
+
+def own_text(texts: list[str], named: bool, places: list[dict], words: int) -> str:
+    """The text of a page without the blocks that consist of the repeated strings of `words` words at `places`.
+
+    Few words of such a block's own stay; a block with more than a quarter of its own words stays whole.
+    In a marked article only strings on most pages count; if it would lose over half of its words, it is a version of others and stays whole.
     """
-    suffixes = pages.where(F.size("tokens") >= words).select("host", "page", "content", "block", F.posexplode(F.transform(
-        F.sequence(F.lit(1), F.size("tokens") - words + 1),
-        lambda i: F.xxhash64(F.slice("tokens", i, words)))).alias("first", "suffix"))
-    once = suffixes.select("host", "suffix", "content").distinct()
-    several = once.groupBy("host", "suffix").count().where(F.col("count") >= pages_needed)
-    hosts = pages.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("distinct_pages"))
-    often = several.join(hosts, "host").where(F.col("count") >= share * F.col("distinct_pages")).select("host", "suffix")
-    return suffixes.join(often, ["host", "suffix"]).select("page", "block", "first")
+    split, repeated = [t.split(" ") for t in texts], [set() for _ in texts]
+    for p in places:
+        if not named or (p["pages"] >= ARTICLE_PAGES and p["share"] >= ARTICLE_SHARE):
+            repeated[p["block"]].update(range(p["first"], p["first"] + words))
+    left = [[w for i, w in enumerate(ws) if i not in r] for ws, r in zip(split, repeated)]
+    left = [own if 4 * len(own) <= len(ws) else ws for own, ws in zip(left, split)]
+    if named and 2 * sum(map(len, left)) < sum(map(len, split)):
+        left = split
+    return "\n".join(" ".join(ws) for ws in left if ws)
 
 
 def extract_main_text(pages: DataFrame, words: int = 8) -> DataFrame:
     """Replace html by text and n_chars (code points).
 
     Blocks are joined by a line feed; white space inside them is one space.
-    The text is that inside article or main elements, if the page has any.
-    Otherwise blocks that consist of strings of `words` words that many
+    The candidates are the blocks inside article or main elements, if the page has any.
+    Those that consist of strings of `words` words that many
     distinct pages of the host hold are left out, but for the few words of
     their own; a block with more than a quarter of its own words stays whole.
+    In marked articles most pages of the host must hold them, as less may be
+    a quotation, and an article that is mostly repeated stays whole.
     A null or empty page has an empty text.  Columns named text or n_chars are
     replaced; all others stay.
     """
     kept = [c for c in pages.columns if c not in ("html", "text", "n_chars")]
-    read = F.arrow_udf(lambda html: pa.array([page_blocks(h) for h in html.to_pylist()], pa.list_(
-        pa.struct({"text": pa.string(), "main": pa.bool_()}))), BLOCKS_OF_PAGE)
-    rows = pages.select(F.struct(*kept).alias("row"), read("html").alias("blocks"),
-                        F.monotonically_increasing_id().alias("page")).checkpoint()
     host = F.lower(F.coalesce(F.regexp_extract("row.url", r"^[^:/]+://([^/:?#]+)", 1), F.lit("")))
-    named = F.exists("blocks", lambda b: b["main"])
-    unnamed = rows.where(~named)
-    content = F.xxhash64("blocks").alias("content")
-    blocks = unnamed.select(host.alias("host"), "page", content, F.posexplode("blocks").alias("block", "b")).select(
-        "host", "page", "content", "block", F.split("b.text", " ").alias("tokens"))
-    covered = repeated_strings(blocks, words).groupBy("page", "block").agg(F.collect_set("first").alias("firsts"))
-    within = lambda i: F.exists(F.sequence(i - (words - 1), i), lambda j: F.array_contains("firsts", j))
-    left = F.filter("tokens", lambda _, i: ~within(i))
-    cut = blocks.join(covered, ["page", "block"]).select("page", "block", "tokens", left.alias("left")).where(
-        4 * F.size("left") <= F.size("tokens")).select("page", "block", F.concat_ws(" ", "left").alias("text"))
-    cuts = cut.groupBy("page").agg(F.map_from_entries(F.collect_list(F.struct("block", "text"))).alias("cuts"))
-    whole = F.transform("blocks", lambda b, i: F.coalesce(F.element_at("cuts", i), b["text"]))
-    joined = lambda texts: F.array_join(F.filter(texts, lambda t: t != ""), "\n").alias("text")
-    # texts that markup names are whole already and stay where they are
-    found = rows.where(named).select("row", joined(F.col("blocks.text"))).union(
-        unnamed.join(cuts, "page", "left").select("row", joined(whole)))
-    return found.select("row.*", "text").withColumn("n_chars", F.char_length("text").cast("long"))
+    rows = pages.select(F.struct(*kept).alias("row"), "html").withColumn("host", host)
+    hosts = materialize(rows.groupBy("host").agg(F.greatest(F.ceil(F.sum(F.length("html")) / PART_CHARS), F.lit(1)).alias("parts")))
+    once = rows.join(hosts, "host").select("host", "parts", "html").mapInArrow(
+        pages_once, "host string, parts long, content long, texts array<string>")
+    places = materialize(repeated_strings(once, words).groupBy("host", "content").agg(
+        F.collect_list(F.struct("block", "first", "pages", "share")).alias("places")))
+    # pages are read again here, which is cheaper than to keep a copy of all texts meanwhile
+    read = F.arrow_udf(lambda html: read_pages(html), "texts array<string>, named boolean, content long")
+    cut = F.arrow_udf(lambda *columns: pa.array([None if page[0] is None else own_text(*page, words) for page in zip(
+        *(c.to_pylist() for c in columns))], pa.string()), "string")
+    found = rows.select("row", "host", read("html").alias("page")).select("row", "host", "page.*").join(places, ["host", "content"], "left")
+    text = F.coalesce(cut(F.when(F.col("places").isNotNull(), F.col("texts")), "named", "places"), F.array_join("texts", "\n"))
+    return found.select("row", text.alias("text")).select("row.*", "text").withColumn("n_chars", F.char_length("text").cast("long"))
