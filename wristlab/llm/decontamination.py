@@ -27,6 +27,7 @@ MIN_COVERAGE = 0.8
 BREAK = 0
 #: The filter has 2^27 bits (16 MB) at any size of the benchmark: 2^21 numbers of 64 bits.
 FILTER_NUMBERS = 1 << 21
+BLOCK_CHARS = 1_000_000   # of text whose words a task hashes at a time
 LEAK_COLUMNS = ("item_id", "coverage", "tiles")
 
 
@@ -220,7 +221,7 @@ def leaking_texts(docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MA
     bits = context.broadcast(_seed_filter(places))
 
     parts = F.arrow_udf(lambda texts: pa.concat_arrays(
-        [_shared_parts(texts[a:b], sizes, bits.value) for a, b in text_blocks(texts) or [(0, 0)]]),
+        [_shared_parts(texts[a:b], sizes, bits.value) for a, b in text_blocks(texts, BLOCK_CHARS) or [(0, 0)]]),
         f"seeds {numbers}, words {numbers}")
     shared = materialize(docs.select(F.md5("text").alias("text_id"), parts("text").alias("part")).select("text_id", "part.*")
                          .where(F.size("seeds") > 0).dropDuplicates(["text_id"]))
