@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, data_root, duck
 from wristlab.plans import streaming_jobs
 from wristlab.plans.reference import reference_sql
-from wristlab.sources.tables import read_table
+from wristlab.session import shared_copy
+from wristlab.sources import landing
+from wristlab.sources.tables import WRIST_SAMPLES_SCHEMA, read_table
 from wristlab.streaming import samples as stream
 
 
@@ -101,3 +103,34 @@ def test_ingest_writes_few_files_per_subject(spark):
     clean = stream.read_clean_table(spark, table)
     assert clean.count() == 4000
     assert len(clean.inputFiles()) <= 40 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_odd_rows_in_a_new_and_a_filled_table(spark, tmp_path):
+    """Copies count once, negative zeros are plain ones, and readings that differ under one key all stay."""
+    # Rows made up for the test.
+    base = dict(id="4e000123", step=1, x=0.1, y=0.2, z=0.9, enmo=0.5, anglez=10.0, non_wear=0, light=5.0,
+                battery=4000.0, time_of_day=0, weekday=1, quarter=1, relative_day=1)
+    first = [base, base, dict(base, light=float("nan")), dict(base, light=None), dict(base, step=2, anglez=-0.0),
+             dict(base, step=2, anglez=0.0), dict(base, step=None), dict(base, id=None), dict(base, step=9, weekday=8)]
+    later = [base, dict(base, step=3, enmo=-0.0), dict(base, step=3, enmo=0.0), dict(base, step=9, weekday=8)]
+    table, quarantine, ckpt = (str(tmp_path / name) for name in ("clean", "quarantine", "ckpt"))
+    seen = []
+    for rows in (first, later):
+        spark.createDataFrame(rows, WRIST_SAMPLES_SCHEMA).write.mode("append").parquet(str(tmp_path / "source"))
+        stream.ingest_samples(spark, str(tmp_path / "source"), table, quarantine, ckpt)
+        seen.append(sorted(map(str, stream.read_clean_table(spark, table).select("id", "step", "enmo", "anglez", "light").collect())))
+    row = "Row(id={}, step={}, enmo={}, anglez={}, light={})".format
+    new = [row("'4e000123'", 1, 0.5, 10.0, 5.0), row("'4e000123'", 1, 0.5, 10.0, None), row("'4e000123'", 2, 0.5, 0.0, 5.0),
+           row("'4e000123'", None, 0.5, 10.0, 5.0), row(None, 1, 0.5, 10.0, 5.0)]
+    assert seen == [sorted(new), sorted([*new, row("'4e000123'", 3, 0.0, 10.0, 5.0)])]
+    assert spark.read.parquet(quarantine).count() == 2
+
+
+def test_a_new_table_takes_one_shuffle_and_no_copy(spark, tmp_path, monkeypatch):
+    copies = []
+    monkeypatch.setattr(landing, "shared_copy", lambda rows: copies.append(rows) or shared_copy(rows))
+    table, quarantine, ckpt = (str(tmp_path / name) for name in ("clean", "quarantine", "ckpt"))
+    stream.ingest_samples(spark, streaming_jobs.sample_source(data_root("odd")), table, quarantine, ckpt)
+    assert not copies
+    clean, _ = landing.split_samples(read_table(spark, data_root("odd"), "wrist_samples"), ranged=True)
+    assert clean._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1

incremental_sample_ingest: fill a new table with one shuffle

Symptom: the first batch was counted, cleaned, saved as a temporary copy, and that copy was counted, sampled and shuffled again.
Evidence: on 4.2 million samples the job read 29.4 million rows and shuffled 440 MB.
Fix: valid rows are counted while the invalid ones are saved, and go straight into the ranges they are written in; repeats are dropped there by the sort that the write needs anyway. Batches for a table that has rows already are still joined with it and ranged from a copy.
Effect: at 1 GB of input CPU 1264 -> 1170 s, shuffle 4.76 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 4.20 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 84 -> 42 MB; at 6 GB of input CPU 5393 -> 4408 s, shuffle 30.95 -> 12.45 GB, spill 0.00 -> 0.00 GB, read 40.99 -> 25.20 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1118 -> 1048 s, shuffle 4.76 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 4.20 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 84 -> 42 MB.

@@ -65,18 +65,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
 
 
-def parts_for(df: DataFrame) -> int:
-    """How many parts of at most about ROWS_PER_TASK rows `df` fills, which is counted for it."""
-    return max(1, math.ceil(df.count() / ROWS_PER_TASK))
+def parts_for(df: DataFrame, n_rows: int | None = None) -> int:
+    """How many parts of at most about ROWS_PER_TASK rows `df` fills, which is counted unless `n_rows` is known."""
+    return max(1, math.ceil((df.count() if n_rows is None else n_rows) / ROWS_PER_TASK))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame, *keys: str, n_rows: int | None = None) -> DataFrame:
     """`df` shuffled by `keys` into parts whose number grows with its rows.
 
     Spark merges shuffled parts up to a size on disk, which is many times
     larger in the memory of a task that groups or sorts them; it leaves a given number as it is.
     """
-    parts = parts_for(df)
+    parts = parts_for(df, n_rows)
     return df.repartition(*keys) if parts == 1 else df.repartition(max(parts, df.sparkSession.sparkContext.defaultParallelism), *keys)
 
 

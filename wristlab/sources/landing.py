@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wristlab.session import ensure_checkpoint_dir, parts_for, shared_copy, spread
 from wristlab.sources import snapshots
 from wristlab.sources.samples import typed_samples
+from wristlab.sources.tables import SAMPLE_FLOAT_COLUMNS
 
 NS_PER_DAY = 86_400_000_000_000
 
@@ -44,25 +46,56 @@ def with_reason(typed: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
-def split_samples(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine): distinct valid rows, and invalid rows with their reason."""
+def split_samples(raw: DataFrame, save_invalid: Callable[[DataFrame], None] | None = None,
+                  ranged: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantine): distinct valid rows, and invalid rows with their reason.
+
+    If `save_invalid` is given, it must write the invalid rows it is called with;
+    the same pass then counts the valid ones, which otherwise takes a pass of its own.
+    With `ranged`, clean rows lie in the ranges that `write_clean` needs;
+    without it they are hashed by (id, step), ready for a join.
+    """
     checked = with_reason(typed_samples(raw))
-    clean = spread(checked.where(F.col("reason").isNull()).drop("reason"), "id", "step").distinct()
-    quarantine = checked.where(F.col("reason").isNotNull())
-    return clean, quarantine
+    valid, invalid = F.col("reason").isNull(), F.col("reason").isNotNull()
+    n_valid = None
+    if save_invalid:
+        seen = Observation()
+        save_invalid(checked.observe(seen, F.count_if(valid).alias("valid")).where(invalid))
+        n_valid = seen.get["valid"]
+    rows = checked.where(valid).drop("reason")
+    parted = _in_ranges(rows, n_rows=n_valid) if ranged else spread(rows, "id", "step", n_rows=n_valid)
+    return _once(parted), checked.where(invalid)
+
+
+def _once(rows: DataFrame) -> DataFrame:
+    """The distinct rows, with 0.0 for -0.0, of samples whose copies lie in one part.
+
+    They come sorted by (id, step), so that the join or write after it needs no
+    sort of its own; hash tables for `distinct` would take memory besides that sort.
+    """
+    plain = rows.withColumns({c: F.col(c) + F.lit(0.0) for c in SAMPLE_FLOAT_COLUMNS})
+    copies = Window.partitionBy(*rows.columns).orderBy("step")
+    return plain.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") == 1).drop("copy")
+
+
+def _in_ranges(rows: DataFrame, partitions: int | None = None, n_rows: int | None = None) -> DataFrame:
+    """`rows` in ranges of (id, step): a large subject is written by several tasks, and each task touches few subject folders."""
+    n = partitions or max(parts_for(rows, n_rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionByRange(n, "id", "step")
 
 
-def write_clean(clean: DataFrame, path: str, partitions: int | None = None, mode: str = "overwrite") -> None:
+def write_clean(clean: DataFrame, path: str, partitions: int | None = None, mode: str = "overwrite",
+                ranged: bool = False) -> None:
     """Overwrite the clean table, partitioned by subject, or add to it with `mode` "append".
 
-    Rows are range-partitioned by (id, step) first, so one large subject is
-    written by several tasks while each task touches few subject folders.
-    The ranges are drawn from a copy, so that the rows are cleaned once.
+    Rows that are not `ranged` by `split_samples` are put in ranges here.  These
+    are drawn from a copy, so that the rows are cleaned once.
     """
+    if ranged:
+        clean.write.mode(mode).partitionBy("id").parquet(path)
+        return
     with shared_copy(clean) as rows:
-        n = partitions or max(parts_for(rows), int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        (rows.repartitionByRange(n, "id", "step")
-         .write.mode(mode).partitionBy("id").parquet(path))
+        _in_ranges(rows, partitions).write.mode(mode).partitionBy("id").parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

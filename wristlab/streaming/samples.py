@@ -61,12 +61,16 @@ def ingest_samples(spark: SparkSession, source: str, table: str, quarantine: str
     returns when done; otherwise the running query is returned.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        clean, bad = split_samples(batch)
-        (bad.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
-        existing = read_clean_table(batch.sparkSession, table).select("id", "step")
-        new = clean.join(existing, ["id", "step"], "left_anti")
-        write_clean(new, table, mode="append")
+        def save_invalid(bad: DataFrame) -> None:
+            (bad.withColumn("batch_id", F.lit(batch_id))
+             .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
+
+        new_table = saved_table(batch.sparkSession, table) is None
+        clean, _ = split_samples(batch, save_invalid, ranged=new_table)
+        if not new_table:
+            existing = read_clean_table(batch.sparkSession, table).select("id", "step")
+            clean = clean.join(existing, ["id", "step"], "left_anti")
+        write_clean(clean, table, mode="append", ranged=new_table)
 
     writer = (sample_stream(spark, source, files_per_batch).writeStream
               .foreachBatch(merge).option("checkpointLocation", checkpoint))
