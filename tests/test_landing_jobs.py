@@ -11,8 +11,9 @@ from conftest import assert_same_rows, data_root, duck
 from wristlab.operators.reconciliation import reconcile_subjects
 from wristlab.plans import landing_jobs, series_jobs
 from wristlab.plans.reference import reference_sql
+from wristlab.session import shared_copy
 from wristlab.sources import landing, snapshots
-from wristlab.sources.tables import read_table
+from wristlab.sources.tables import WRIST_SAMPLES_SCHEMA, read_table
 
 
 def fresh(name):
@@ -52,6 +53,23 @@ def test_clean_samples_matches_sql_and_reruns(spark, scale):
                                             "NOT LIKE '%nan%'")[1][0][0] == raw
 
 
+def test_clean_samples_are_written_without_a_copy(spark, tmp_path, monkeypatch):
+    copies = []
+    monkeypatch.setattr(landing, "shared_copy", lambda rows: copies.append(rows) or shared_copy(rows))
+    # Rows made up for the test: copies, zeros of both signs, other readings under the same key, and one invalid row.
+    base = dict(id="00731946", step=1, x=0.1, y=0.2, z=0.9, enmo=0.0, anglez=10.0, non_wear=0, light=5.0,
+                battery=4000.0, time_of_day=0, weekday=1, quarter=1, relative_day=-3)
+    rows = [base, base, dict(base, enmo=-0.0), dict(base, light=None), dict(base, light=float("nan")), dict(base, step=None),
+            dict(base, id=None), dict(base, weekday=8)]
+    spark.createDataFrame(rows, WRIST_SAMPLES_SCHEMA).write.parquet(str(tmp_path / "wrist_samples.parquet"))
+    clean = landing_jobs.clean_samples(spark, str(tmp_path), str(tmp_path / "clean"), str(tmp_path / "bad"))
+    assert sorted(map(str, clean.select("id", "step", "enmo", "light").collect())) == [
+        "Row(id='00731946', step=1, enmo=0.0, light=5.0)", "Row(id='00731946', step=1, enmo=0.0, light=None)",
+        "Row(id='00731946', step=None, enmo=0.0, light=5.0)", "Row(id=None, step=1, enmo=0.0, light=5.0)"]
+    assert [r["reason"] for r in spark.read.parquet(str(tmp_path / "bad")).collect()] == ["weekday outside 1-7"]
+    assert not copies
+
+
 def test_validation_reasons(spark):
     # Rows made up for the test: one valid sample and one breaking each rule.
     base = dict(id="00731946", step=1, x=0.1, y=0.2, z=0.9, enmo=0.0, anglez=10.0, non_wear=0, light=5.0,

clean_samples: write the table with one shuffle and no copy

Symptom: cleaned samples were saved as a temporary copy, which was then counted, sampled and shuffled a second time.
Evidence: on 4.2 million samples the job read 29.4 million rows and shuffled 438 MB.
Fix: rows are shuffled once, into the ranges they are written in, and valid rows are counted while the invalid ones are saved.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1054 -> 893 s, shuffle 4.76 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 4.20 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 84 -> 42 MB; at 6 GB of input CPU 4807 -> 3638 s, shuffle 30.95 -> 12.45 GB, spill 0.00 -> 0.00 GB, read 39.25 -> 25.20 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1029 -> 858 s, shuffle 4.76 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 4.20 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 84 -> 42 MB.

@@ -28,9 +28,9 @@ def clean_samples(spark: SparkSession, root: str, out: str | None = None,
     """
     out = out or landing.scratch_path(spark, "clean_samples")
     quarantine = quarantine or landing.scratch_path(spark, "quarantine")
-    clean, bad = landing.split_samples(load_samples(spark, root))
-    bad.write.mode("overwrite").parquet(quarantine)
-    landing.write_clean(clean, out)
+    clean, _ = landing.split_samples(
+        load_samples(spark, root), lambda bad: bad.write.mode("overwrite").parquet(quarantine), ranged=True)
+    landing.write_clean(clean, out, ranged=True)
     return read_clean(spark, out)
 
 
