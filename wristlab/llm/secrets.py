op10_document_secrets: search each text once for each pattern

Symptom: finding secrets took far more CPU than one search of the texts.
Evidence: the plan held the pattern searches 16 times, one of them inside a loop over 31 steps; on texts with a long string, placing the matches took about 28 times as long as finding them.
Fix: matches are found once, in a column of their own. Only texts with a name such as "password" are searched for assigned secrets, and only those with a long string for access and hex keys.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1044 -> 294 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 85 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8478 -> 1664 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 198 -> 46 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 194 -> 162 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ASSIGN = (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+NAMES = ("password", "passwd", "secret", "token", "api_key", "apikey")
+ASSIGN = rf"""(?i:({"|".join(NAMES)}))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"  # 20 characters or more
 HEX = r"[0-9a-f]{24,}"
 KINDS = ("assign", "access", "hex", "entropy")
@@ -25,15 +28,22 @@ ALLOWED = (
     r"^(?:sha256-[A-Za-z0-9+/]{43}=|sha384-[A-Za-z0-9+/]{64}|sha512-[A-Za-z0-9+/]{86}==)$")
 
 
-def _found(text: Column, pattern: str) -> Column:
-    """All leftmost matches as (start, end, match), in code points with the end exclusive."""
-    matches, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+def _matches(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+
+
+def _found(text: Column, pattern: str, matches: str) -> Column:
+    """All leftmost matches as (start, end, match), in code points with the end exclusive; null if there are none.
+
+    `matches` names the column that holds them: steps below use it many times, and would each search the text again.
+    """
+    matches, gaps = F.col(matches), F.split(text, pattern, -1)
     lengths = F.zip_with(matches, F.slice(gaps, 1, F.size(matches)), lambda m, g: F.char_length(m) + F.char_length(g))
     # Running sums by doubling: after the step of 2^k, every place holds the sum of the last 2^(k+1) lengths.
     steps = F.filter(F.array(*[F.lit(1 << k) for k in range(31)]), lambda step: step < F.size(matches))
     ends = F.aggregate(steps, lengths, lambda sums, step: F.transform(
         sums, lambda x, i: x + F.coalesce(F.get(sums, i - step), F.lit(0))))
-    return F.when(text.rlike(pattern), F.zip_with(ends, matches, lambda end, m: F.struct(
+    return F.when(F.size(matches) > 0, F.zip_with(ends, matches, lambda end, m: F.struct(
         (end - F.char_length(m)).alias("start"), end.alias("end"), m.alias("match"))))
 
 
@@ -105,7 +115,13 @@ def find_secrets(docs: DataFrame, text_column: str = "text", window: int = 20) -
     have none.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    rows = docs.withColumns({f"__{kind}": _found(text, pattern) for kind, pattern in
+    # Most texts hold neither a name nor a long string, and without a long string there is no access key or hex key.
+    lower = F.lower(text)
+    named = reduce(or_, [lower.contains(name) for name in NAMES])
+    rows = docs.withColumns({"__assign": F.when(named, _matches(text, ASSIGN)), "__entropy": _matches(text, CANDIDATE)})
+    long = F.size("__entropy") > 0
+    rows = rows.withColumns({"__access": F.when(long, _matches(text, ACCESS)), "__hex": F.when(long, _matches(text, HEX))})
+    rows = rows.withColumns({f"__{kind}": _found(text, pattern, f"__{kind}") for kind, pattern in
                              zip(KINDS, (ASSIGN, ACCESS, HEX, CANDIDATE))})
     none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
     kept = {"assign": F.filter("__assign", lambda x: F.char_length(F.regexp_extract(x["match"], ASSIGN, 2)) >= 6),
